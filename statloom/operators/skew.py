@@ -11,7 +11,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.session import ROWS_PER_TASK, SKEW_MIN_BYTES, estimated_bytes, setting
+from statloom.session import ROWS_PER_TASK, SKEW_MIN_BYTES, input_bytes, setting
 
 # Bounds the broadcast list of hot keys. A key that misses the list holds less than one in this many
 # rows, and is joined without being split.
@@ -34,8 +34,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], row_weight: int = 1) -> DataF
 
 
 def is_large(rows: DataFrame) -> bool:
-    """Whether the planner expects enough data to make looking for hot keys worth a pass."""
-    return estimated_bytes(rows) >= setting(rows.sparkSession, SKEW_MIN_BYTES)
+    """Whether there is enough input to make looking for hot keys worth a pass."""
+    return input_bytes(rows) >= setting(rows.sparkSession, SKEW_MIN_BYTES)
 
 
 def has_hot_keys(rows: DataFrame, keys: Sequence[str], row_weight: int = 1) -> bool:

@@ -306,13 +306,17 @@ def _usage_rows(labelled: DataFrame, country: str, agency: str) -> DataFrame:
 
 def weather_daily(documents: DataFrame, cities: DataFrame) -> Feed:
     """Daily weather of the listed cities. Days after the fetch are forecasts, and are left out."""
+    return parsed_weather(parse_documents(documents, DAILY), cities)
+
+
+def parsed_weather(parsed: DataFrame, cities: DataFrame) -> Feed:
+    """The weather feed from documents that are already parsed."""
     places = cities.selectExpr("city AS subject", "city", "country_code")
-    daily = documents.where(has_codes(kind=DAILY.kinds))
-    located = salted_join(daily, places, ["subject"], "left", row_weight=ROWS_PER_DOCUMENT)
-    parsed = reject_unless(parse_documents(located, DAILY), F.isnotnull("city"), "unknown_city")
+    located = salted_join(parsed, places, ["subject"], "left", row_weight=ROWS_PER_DOCUMENT)
+    checked = reject_unless(located, F.isnotnull("city"), "unknown_city")
     first_day = F.lit(f"{FIRST_YEAR}-01-01").cast("date")
     rows = (
-        daily_rows(parsed, WEATHER_VARIABLES)
+        daily_rows(checked, WEATHER_VARIABLES)
         .where(valid_date("date").between(first_day, local_date("fetched_at")))
         .selectExpr(
             "date",
@@ -328,7 +332,7 @@ def weather_daily(documents: DataFrame, cities: DataFrame) -> Feed:
     return Feed(
         "raw_weather_daily",
         rows,
-        rejected_documents(parsed),
+        rejected_documents(checked),
         parsed,
         provenance=("doc_id", "day_position"),
         counted_by=("city",),

@@ -15,12 +15,12 @@ MAX_CONCURRENT_STEPS = 6
 
 # A key with more rows than this is hot, and is spread over several tasks.
 ROWS_PER_TASK = "spark.statloom.skew.rowsPerTask"
-# Input smaller than this isn't searched for hot keys.
+# Input smaller than this would fit into one task anyway, and isn't searched for hot keys.
 SKEW_MIN_BYTES = "spark.statloom.skew.minBytes"
 # A merged table smaller than this is rewritten whole, and not cut into tiny partitions.
 PARTITION_MIN_BYTES = "spark.statloom.merge.partitionMinBytes"
 
-SETTINGS = {ROWS_PER_TASK: 1_000_000, SKEW_MIN_BYTES: 16 << 20, PARTITION_MIN_BYTES: 128 << 20}
+SETTINGS = {ROWS_PER_TASK: 1_000_000, SKEW_MIN_BYTES: 64 << 20, PARTITION_MIN_BYTES: 128 << 20}
 
 T = TypeVar("T")
 
@@ -41,9 +41,10 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(SETTINGS[name])))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate of the size of ``rows``, which rests on the size of their files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files and cached tables that ``rows`` are computed from. Runs no job."""
+    inputs = rows._jdf.queryExecution().withCachedData().collectLeaves()
+    return sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -4,52 +4,42 @@ They go through Hadoop's ``FileSystem``, so they work on whatever storage the se
 """
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
-class Location:
-    """A file or folder on the session's storage."""
+class Folder:
+    """A folder on the session's storage. Its methods take paths relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._spark = spark
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._storage = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._storage = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self.path}/{name}")
+    def has_file(self, file: str) -> bool:
+        """Whether a file, and not a folder, lies there."""
+        return self._storage.isFile(self._at(file))
 
-    def exists(self) -> bool:
-        """Whether anything lies here."""
-        return self._storage.exists(self._hadoop_path)
-
-    def is_folder(self) -> bool:
-        """Whether a folder lies here."""
-        return self._storage.isDirectory(self._hadoop_path)
-
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if it doesn't exist."""
-        if not self.exists():
+    def names(self, folder: str = "") -> list[str]:
+        """The sorted names in a folder; none if it doesn't exist."""
+        path = self._at(folder)
+        if not self._storage.exists(path):
             return []
-        entries = self._storage.listStatus(self._hadoop_path)
-        return sorted(entry.getPath().getName() for entry in entries)
+        return sorted(entry.getPath().getName() for entry in self._storage.listStatus(path))
 
-    def read_text(self) -> str:
+    def read_text(self, file: str) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._storage.open(self._hadoop_path)
-        try:
+        with closing(self._storage.open(self._at(file))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
-    def create_text(self, text: str) -> None:
+    def create_text(self, file: str, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all, and never replace one."""
-        draft = Location(self._spark, f"{self.path}.{uuid.uuid4().hex}.draft")
-        stream = self._storage.create(draft._hadoop_path, False)
-        try:
+        target, draft = self._at(file), self._at(f"{file}.{uuid.uuid4().hex}.draft")
+        with closing(self._storage.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
-        if self.exists() or not self._storage.rename(draft._hadoop_path, self._hadoop_path):
-            raise FileExistsError(self.path)
+        if self._storage.exists(target) or not self._storage.rename(draft, target):
+            raise FileExistsError(f"{self.path}/{file}")
+
+    def _at(self, relative: str):
+        return self._hadoop_path(f"{self.path}/{relative}")

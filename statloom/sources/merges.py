@@ -5,6 +5,7 @@ rewritten whole instead, and gets its partitions with the merge that makes it la
 batch twice changes nothing, so a job that was stopped is simply run again.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from statloom.operators.revisions import keep_latest
 from statloom.operators.skew import join_on
-from statloom.session import PARTITION_MIN_BYTES, cached, estimated_bytes, setting
+from statloom.session import PARTITION_MIN_BYTES, cached, input_bytes, setting
 from statloom.sources.warehouse import Warehouse
 
 
@@ -39,13 +40,21 @@ class KeyedTable:
             kept = self._without_keys_of(self.stored_beside(warehouse, batch), batch)
             self._rewrite(warehouse, kept.unionByName(batch))
 
-    def append_new(self, warehouse: Warehouse, batch: DataFrame) -> None:
-        """Add the batch's distinct rows whose keys aren't stored yet. Nothing is rewritten."""
-        new = self._without_keys_of(batch.distinct(), self.stored_beside(warehouse, batch))
-        warehouse.write_partitions(self.name, new, F.expr(self.partition), append=True)
+    def append_new(
+        self, warehouse: Warehouse, keys: DataFrame, complete: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Append a row for each of ``keys`` that isn't stored yet; ``complete`` derives the rows."""
+        stored = self.stored_beside(warehouse, complete(keys))
+        new = complete(self._without_keys_of(keys.distinct(), stored))
+        if warehouse.is_partitioned(self.name):
+            warehouse.write_partitions(self.name, new, F.expr(self.partition), append=True)
+        elif _is_worth_partitioning(new):
+            warehouse.write_partitions(self.name, stored.unionByName(new), F.expr(self.partition))
+        else:
+            warehouse.append(self.name, new)
 
     def stored_beside(self, warehouse: Warehouse, batch: DataFrame) -> DataFrame:
-        """The stored rows that share a partition with the batch: all, if there are no partitions."""
+        """The stored rows in the batch's partitions; all of them, if the table has none."""
         if not warehouse.has(self.name):
             return batch.limit(0)
         if not warehouse.is_partitioned(self.name):
@@ -58,8 +67,11 @@ class KeyedTable:
         return join_on(rows, keys, self.keys, "left_anti", nulls_match=True).select(*rows.columns)
 
     def _rewrite(self, warehouse: Warehouse, rows: DataFrame) -> None:
-        threshold = setting(warehouse.spark, PARTITION_MIN_BYTES)
-        if warehouse.is_partitioned(self.name) or estimated_bytes(rows) >= threshold:
+        if warehouse.is_partitioned(self.name) or _is_worth_partitioning(rows):
             warehouse.write_partitions(self.name, rows, F.expr(self.partition))
         else:
             warehouse.replace(self.name, rows)
+
+
+def _is_worth_partitioning(rows: DataFrame) -> bool:
+    return input_bytes(rows) >= setting(rows.sparkSession, PARTITION_MIN_BYTES)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statloom.session import scratch_folder
-from statloom.sources.files import Location
+from statloom.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
@@ -37,13 +37,17 @@ class _Version:
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
 
+    @property
+    def is_partitioned(self) -> bool:
+        return self.number > 0 and _WHOLE_TABLE not in self.folders
+
 
 class Warehouse:
     """A folder of tables. Without a ``root`` it is a new one in the session's shared folder."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = Location(spark, str(root or scratch_folder(spark, "warehouse")))
+        self.root = Folder(spark, str(root or scratch_folder(spark, "warehouse")))
 
     def tables(self) -> list[str]:
         """The names of all tables."""
@@ -55,8 +59,7 @@ class Warehouse:
 
     def is_partitioned(self, name: str) -> bool:
         """Whether the table exists and was last written by partition."""
-        version = self._current(name)
-        return version.number > 0 and _WHOLE_TABLE not in version.folders
+        return self._current(name).is_partitioned
 
     def folders(self, name: str) -> list[str]:
         """The data folders in use. Whatever else lies under the table's ``data`` is obsolete."""
@@ -95,6 +98,16 @@ class Warehouse:
             log.info("%s: wrote %d rows", name, n_rows)
         return n_rows
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table that has no partitions, or start one."""
+        version = self._current(name)
+        if version.is_partitioned:
+            raise ValueError(f"Table {name} is written by partition")
+        write_id = uuid.uuid4().hex
+        rows.write.parquet(self._data(name, write_id))
+        folders = [*version.folders.get(_WHOLE_TABLE, []), write_id]
+        self._publish(name, version, rows.schema, {_WHOLE_TABLE: folders})
+
     def write_partitions(
         self, name: str, rows: DataFrame, partition: Column, append: bool = False
     ) -> None:
@@ -107,13 +120,12 @@ class Warehouse:
         if append and _WHOLE_TABLE in version.folders:
             raise ValueError(f"Table {name} has no partitions to append to")
         write_id = uuid.uuid4().hex
-        target = self._data(name, write_id)
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         placed = rows.withColumn(_PART, partition).hint("rebalance", _PART)
-        placed.write.partitionBy(_PART).parquet(target)
+        placed.write.partitionBy(_PART).parquet(self._data(name, write_id))
 
         folders = {part: kept for part, kept in version.folders.items() if part != _WHOLE_TABLE}
-        for entry in Location(self.spark, target).names():
+        for entry in self.root.names(f"{name}/data/{write_id}"):
             column, _, part = entry.partition("=")
             if column == _PART:
                 kept = folders.get(part, []) if append else []
@@ -127,17 +139,17 @@ class Warehouse:
         return [self._data(name, each) for part in parts for each in version.folders.get(part, [])]
 
     def _version_files(self, name: str) -> list[str]:
-        return [each for each in (self.root / f"{name}/versions").names() if each.endswith(".json")]
+        return [each for each in self.root.names(f"{name}/versions") if each.endswith(".json")]
 
     def _current(self, name: str) -> _Version:
         files = self._version_files(name)
         if not files:
             return _Version()
-        return _Version(**json.loads((self.root / f"{name}/versions/{files[-1]}").read_text()))
+        return _Version(**json.loads(self.root.read_text(f"{name}/versions/{files[-1]}")))
 
     def _publish(
         self, name: str, previous: _Version, schema: StructType, folders: dict[str, list[str]]
     ) -> None:
         version = _Version(previous.number + 1, schema.jsonValue(), folders)
-        file = self.root / f"{name}/versions/{version.number:010d}.json"
-        file.create_text(json.dumps(vars(version)))
+        file = f"{name}/versions/{version.number:010d}.json"
+        self.root.create_text(file, json.dumps(vars(version)))

@@ -7,7 +7,6 @@ from statloom.codes import WEATHER_VARIABLES
 from statloom.decoders.cubes import CUBES, cube_cells
 from statloom.decoders.daily import DAILY
 from statloom.decoders.documents import parse_documents, rejected_documents, with_json
-from statloom.functions.labels import has_codes
 from statloom.functions.periods import local_date
 from statloom.functions.variants import member
 from statloom.plans import feeds
@@ -53,12 +52,12 @@ def stream_cube_ingest(
     job = StreamJob("cube_ingest", spark, data_dir, warehouse_dir, files_per_batch)
     stored = [*CELLS.keys, "cell_value", "doc_id", "fetched_at"]
 
-    def merge(documents: DataFrame, batch_no: int) -> None:
-        with cached(parse_documents(documents, CUBES)) as cubes:
-            CELLS.upsert(job.warehouse, cube_cells(cubes, sort_dimensions=True).select(*stored))
+    def merge(cubes: DataFrame, batch_no: int) -> None:
+        with cached(cubes):
             _quarantine(job.warehouse, CELLS, rejected_documents(cubes), batch_no)
+            CELLS.upsert(job.warehouse, cube_cells(cubes, sort_dimensions=True).select(*stored))
 
-    job.drain(job.read("landed_documents").where(has_codes(kind=CUBES.kinds)), merge)
+    job.drain(parse_documents(job.read("landed_documents"), CUBES), merge)
     return job.warehouse.register(CELLS.name)
 
 
@@ -75,14 +74,14 @@ def stream_weather_ingest(
     job = StreamJob("weather_ingest", spark, data_dir, warehouse_dir, files_per_batch)
     cities = read_table(spark, data_dir, "cities")
 
-    def merge(documents: DataFrame, batch_no: int) -> None:
-        feed = feeds.weather_daily(documents, cities)
-        with cached(feed.parsed):
+    def merge(parsed: DataFrame, batch_no: int) -> None:
+        with cached(parsed):
+            feed = feeds.parsed_weather(parsed, cities)
             days = dated_weather(feed.rows, ["country_code", *WEATHER_VARIABLES, *feed.provenance])
-            WEATHER.upsert(job.warehouse, days)
             _quarantine(job.warehouse, WEATHER, feed.rejects, batch_no)
+            WEATHER.upsert(job.warehouse, days)
 
-    job.drain(job.read("landed_documents").where(has_codes(kind=DAILY.kinds)), merge)
+    job.drain(parse_documents(job.read("landed_documents"), DAILY), merge)
     return job.warehouse.register(WEATHER.name).drop("doc_id", "day_position")
 
 

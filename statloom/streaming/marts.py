@@ -92,6 +92,12 @@ def stream_search_mart(
     """
     job = StreamJob("search_mart", spark, data_dir, warehouse_dir, files_per_batch)
     model = replace(staging.SEARCH_WEEKLY, columns=(*staging.SEARCH_WEEKLY.columns, "date"))
-    classified = marts.search_weekly(model.clean(job.read(model.source)), "ingested_at", "date")
-    job.drain(classified, lambda batch, _batch_no: SEARCH_MART.append_new(job.warehouse, batch))
+
+    def classify(raw: DataFrame) -> DataFrame:
+        return marts.search_weekly(model.clean(raw), "ingested_at", "date")
+
+    job.drain(
+        job.read(model.source).where(model.wanted),
+        lambda batch, _batch_no: SEARCH_MART.append_new(job.warehouse, batch, classify),
+    )
     return job.warehouse.register(SEARCH_MART.name).drop("date")

@@ -8,11 +8,12 @@ No job sets a watermark. Statistics are revised years later, so no row is ever t
 """
 
 import math
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statloom.sources.files import Location
+from statloom.sources.files import Folder
 from statloom.sources.tables import declared_schema, read_table, table_path
 from statloom.sources.warehouse import Warehouse
 
@@ -35,7 +36,7 @@ class StreamJob:
         self._spark = spark
         self._data_dir = data_dir
         self._files_per_batch = files_per_batch
-        self._progress = f"{self.warehouse.root.path}/streams/{name}"
+        self._progress = Folder(spark, f"{self.warehouse.root.path}/streams/{name}")
 
     def read(self, table: str) -> DataFrame:
         """An input table as a stream of its files, oldest first. Files must not change once there.
@@ -45,11 +46,9 @@ class StreamJob:
         """
         rows = read_table(self._spark, self._data_dir, table)
         folder = table_path(self._data_dir, table)
-        if not Location(self._spark, folder).is_folder():
-            parts = Warehouse(self._spark, f"{self._progress}/input")
-            if not parts.has(table):
-                parts.replace(table, rows.repartition(DEFAULT_BATCHES))
-            rows, (folder,) = parts.read(table), parts.folders(table)
+        if Folder(self._spark, folder).has_file(""):
+            folder = self._split(table, rows)
+            rows = self._spark.read.schema(rows.schema).parquet(folder)
         n_files = self._files_per_batch or math.ceil(len(rows.inputFiles()) / DEFAULT_BATCHES)
         reader = self._spark.readStream.schema(declared_schema(table))
         # By default Spark ignores files that are a week older than the newest it has seen.
@@ -62,7 +61,7 @@ class StreamJob:
         query = (
             stream.writeStream.foreachBatch(sink)
             .outputMode(mode)
-            .option("checkpointLocation", f"{self._progress}/checkpoint")
+            .option("checkpointLocation", f"{self._progress.path}/checkpoint")
             .trigger(availableNow=True)
             .start()
         )
@@ -70,3 +69,13 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
+
+    def _split(self, table: str, rows: DataFrame) -> str:
+        note = f"{table}.txt"
+        if not self._progress.has_file(note):
+            parts = f"{table}-{uuid.uuid4().hex}"
+            rows_per_file = math.ceil(rows.count() / DEFAULT_BATCHES)
+            writer = rows.write.option("maxRecordsPerFile", rows_per_file)
+            writer.parquet(f"{self._progress.path}/{parts}")
+            self._progress.create_text(note, parts)
+        return f"{self._progress.path}/{self._progress.read_text(note)}"
