@@ -2,9 +2,9 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions.measures import finite
@@ -23,20 +23,13 @@ def cluster_city_climates(spark: SparkSession, data_dir: str, n_zones: int = 4)
     ``distance`` is how far, in °C over the twelve months, a city's curve lies from its zone's mean.
     """
     profiles = materialize(_profiles(read_table(spark, data_dir, "weather_daily")), "climates")
-    points = profiles.withColumn("features", array_to_vector("profile"))
-    if profiles.isEmpty():
-        zone, centre = F.lit(None), F.col("profile")
-    else:
-        model = _best_model(points, n_zones)
-        points = model.transform(points)
-        centres = [centre.tolist() for centre in model.clusterCenters()]
-        by_warmth = sorted(range(len(centres)), key=lambda cluster: sum(centres[cluster]))
-        zone = F.array_position(F.lit(by_warmth), F.col("prediction")) - 1
-        centre = F.get(F.lit(centres), "prediction")
-    squares = F.zip_with("profile", centre, lambda own, mean: (own - mean) * (own - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return points.select(
-        "city", "annual_temp_c", zone.cast("long").alias("zone"), distance.alias("distance")
+    centres = sorted(_centres(profiles, n_zones), key=sum)
+    distances = F.array(*map(_distance_to, centres)).cast("array<double>")
+    return profiles.withColumn("distances", distances).selectExpr(
+        "city",
+        "annual_temp_c",
+        "array_position(distances, array_min(distances)) - 1 AS zone",
+        "array_min(distances) AS distance",
     )
 
 
@@ -55,11 +48,22 @@ def _profiles(raw: DataFrame) -> DataFrame:
     )
 
 
-def _best_model(points: DataFrame, n_zones: int) -> KMeansModel:
+def _centres(profiles: DataFrame, n_zones: int) -> list[list[float]]:
     """Each start runs until no centre moves, so that every centre is the mean of its cities."""
+    different = profiles.select("profile").distinct().take(n_zones + 1)
+    if len(different) <= n_zones:
+        return [row.profile for row in different]
+
+    points = profiles.select(array_to_vector("profile").alias("features"))
     starts = (
         KMeans(k=n_zones, seed=seed, tol=1e-9, maxIter=MAX_ITERATIONS, initSteps=4)
         for seed in range(N_STARTS)
     )
     models = side_by_side(points.sparkSession, (partial(start.fit, points) for start in starts))
-    return min(models, key=lambda model: model.summary.trainingCost)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
+
+
+def _distance_to(centre: list[float]) -> Column:
+    squares = (f"pow(profile[{month}] - ({mean!r}D), 2)" for month, mean in enumerate(centre))
+    return F.expr(f"sqrt({' + '.join(squares)})")
