@@ -11,7 +11,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions.variants import parse_json_strictly
+from statloom.functions import variants as V
 
 SOUND = "sound"
 EMPTY = "empty"
@@ -38,7 +38,7 @@ def with_json(documents: DataFrame) -> DataFrame:
     # JSON allows a key to be repeated, and the last one counts. Spark has no option for this but
     # the session's.
     documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return _computed_once(documents, "json", parse_json_strictly(F.col("body")))
+    return _computed_once(documents, "json", V.parse_json_strictly(F.col("body")))
 
 
 def parse_documents(documents: DataFrame, form: Format) -> DataFrame:
@@ -54,10 +54,10 @@ def check_documents(documents: DataFrame, forms: Sequence[Format]) -> DataFrame:
     A kind that none of ``forms`` reads has the wrong shape.
     """
     counts = (
-        F.when(F.col("kind").isin(*form.kinds), form.count(_content(form.read)).cast("long"))
+        F.when(F.col("kind").isin(*form.kinds), V.bind(_content(form.read), form.count))
         for form in forms
     )
-    counted = _computed_once(with_json(documents), "n_values", F.coalesce(*counts))
+    counted = _computed_once(with_json(documents), "n_values", F.coalesce(*counts).cast("long"))
     return counted.withColumn("status", _status("n_values")).drop("json")
 
 

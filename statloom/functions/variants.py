@@ -62,7 +62,8 @@ def as_texts(value: Column) -> Column:
 def as_numbers(value: Column) -> Column:
     """A JSON list of numbers and nulls as an array of doubles."""
     holds_numbers = F.schema_of_variant(value).rlike(f"^ARRAY<{_NUMBER_OR_NULL}>$")
-    return F.when(holds_numbers, value.try_cast("array<double>"))
+    # Going through text is almost twice as fast as casting, which sets up a cast per element.
+    return F.when(holds_numbers, F.from_json(F.to_json(value), "array<double>"))
 
 
 def as_ids(value: Column) -> Column:

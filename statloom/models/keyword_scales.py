@@ -13,7 +13,7 @@ from statloom.codes import BRAND_KEYWORD
 from statloom.decoders.frames import check_frames, frame_scores
 from statloom.functions.labels import has_codes
 from statloom.operators.panel import stack_sources
-from statloom.operators.skew import salted_join
+from statloom.operators.skew import lookup_join
 from statloom.session import materialize
 from statloom.sources.tables import read_table
 
@@ -66,7 +66,7 @@ def _link(pending: DataFrame, frontier: DataFrame) -> DataFrame:
     is one row of the input, so the window is small.
     """
     frame = Window.partitionBy("frame_id")
-    return salted_join(pending, frontier.drop("hops"), _KEYWORD, "left").select(
+    return lookup_join(pending, frontier.drop("hops"), _KEYWORD, "left").select(
         "*",
         F.count("volume").over(frame).alias("n_links"),
         F.expr("sum(volume / total)").over(frame).alias("scale_sum"),

@@ -9,7 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statloom.operators.skew import salted_join
+from statloom.operators.skew import is_large, lookup_join, many_to_many_join
+from statloom.session import materialize
 
 
 def stack_sources(sources: Iterable[DataFrame]) -> DataFrame:
@@ -19,7 +20,7 @@ def stack_sources(sources: Iterable[DataFrame]) -> DataFrame:
 
 def uncovered_rows(candidates: DataFrame, covered: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The candidates whose key doesn't occur in ``covered``."""
-    return salted_join(candidates, covered.select(*keys).distinct(), keys, "left_anti")
+    return lookup_join(candidates, covered.select(*keys).distinct(), keys, "left_anti")
 
 
 def merge_by_priority(primary: DataFrame, fallback: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,12 +30,20 @@ def merge_by_priority(primary: DataFrame, fallback: DataFrame, keys: Sequence[st
 
 def align_series(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Set each left row beside every right row of its key, or beside nulls if there is none."""
-    return salted_join(left, right, keys, "left", repeats="both")
+    return many_to_many_join(left, right, keys)
 
 
 def expand_to_finer_grain(coarse: DataFrame, fine: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Repeat each key's one coarse row for all its fine rows; it comes once if there are none."""
-    return salted_join(coarse, fine, keys, "left", repeats="right")
+    """Repeat each key's one coarse row for all its fine rows; it comes once if there are none.
+
+    Spark can neither broadcast the kept side of an outer join nor split the other, so on large input
+    the matched and the unmatched rows are found separately.
+    """
+    if not is_large(fine):
+        return coarse.join(fine, list(keys), "left")
+    coarse = materialize(coarse, "coarse")
+    unmatched = coarse.join(fine.select(*keys).distinct(), list(keys), "left_anti")
+    return unmatched.unionByName(lookup_join(fine, coarse, keys, "inner"), allowMissingColumns=True)
 
 
 def roll_up(
@@ -61,7 +70,7 @@ def flag_latest(rows: DataFrame, keys: Sequence[str], period: str, flag: str) ->
     A window would pull all rows of a key into one task; an aggregate that is joined back doesn't.
     """
     latest = rows.groupBy(*keys).agg(F.max(period).alias("_latest"))
-    joined = salted_join(rows, latest, keys, "left", nulls_match=True)
+    joined = lookup_join(rows, latest, keys, "left", nulls_match=True)
     return joined.select(*rows.columns, (F.col(period) == F.col("_latest")).alias(flag))
 
 

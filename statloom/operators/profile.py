@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.operators.skew import salted_join
+from statloom.operators.skew import lookup_join
 
 
 def count_by_source(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,4 +41,4 @@ def profile_dimensions(rows: DataFrame, by: str, dimensions: Sequence[str]) -> D
         .agg(F.count("*").alias("n_rows"))
     )
     totals = rows.groupBy(by).agg(F.count("*").alias("total_rows"))
-    return salted_join(counts, totals, [by], "inner", nulls_match=True)
+    return lookup_join(counts, totals, [by], "inner", nulls_match=True)

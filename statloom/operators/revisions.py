@@ -1,13 +1,12 @@
 """Figures that are delivered more than once: picking the one that counts, and keeping history."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.operators.skew import has_hot_keys
-from statloom.operators.timeline import accumulate, with_previous
+from statloom.operators.skew import find_hot_keys
+from statloom.operators.timeline import Timeline, along_timelines
 
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -26,13 +25,16 @@ def version_history(rows: DataFrame, keys: Sequence[str], time: str, value: str)
 
     Of several values with one time the greatest counts. The last version has no end.
     """
-    split = has_hot_keys(rows, keys)
-    over_time = partial(accumulate, keys=keys, time="valid_from", split=split)
-    loads = rows.groupBy(*keys, F.col(time).alias("valid_from")).agg(F.max(value).alias(value))
-    changes = (
-        with_previous(loads, keys, "valid_from", [value], split=split)
-        .where(F.col("previous").isNull() | ~F.col("previous")[value].eqNullSafe(F.col(value)))
-        .selectExpr(*keys, "1L AS version", value, "valid_from", "valid_from AS valid_to")
-    )
-    numbered = over_time(changes, aggregates={"version": F.sum})
-    return over_time(numbered, aggregates={"valid_to": F.min}, exclusive=True, backward=True)
+
+    def versions(loaded: DataFrame, timeline: Timeline) -> DataFrame:
+        loads = loaded.groupBy(*keys, "valid_from").agg(F.max(value).alias(value))
+        changes = (
+            timeline.with_previous(loads, value)
+            .where(F.col("previous").isNull() | ~F.col("previous")[value].eqNullSafe(F.col(value)))
+            .selectExpr(*keys, "1L AS version", value, "valid_from", "valid_from AS valid_to")
+        )
+        numbered = timeline.accumulate(changes, "version", F.sum)
+        return timeline.accumulate(numbered, "valid_to", F.min, exclusive=True, backward=True)
+
+    rows = rows.withColumnRenamed(time, "valid_from")
+    return along_timelines(rows, keys, "valid_from", find_hot_keys(rows, keys), versions)

@@ -3,6 +3,9 @@
 The raw tables have few distinct keys (a handful of countries, one much reloaded city), so hot keys
 are the rule. Adaptive execution can't be left to deal with them: it doesn't split the optional
 side of an outer join, nor a join whose other side comes straight from an aggregation.
+
+On large input these functions run a job to find out which plan to build. On small input they run
+none, and give the plain join.
 """
 
 from collections.abc import Sequence
@@ -11,26 +14,16 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.session import ROWS_PER_TASK, SKEW_MIN_BYTES, input_bytes, setting
+from statloom.session import ROWS_PER_TASK, SKEW_MIN_BYTES, input_bytes, materialize, setting
 
-# Bounds the broadcast list of hot keys. A key that misses the list holds less than one in this many
-# rows, and is joined without being split.
+# Bounds the list of hot keys, which is broadcast. A key that misses the list holds less than one in
+# this many rows, and is handled without being split.
 MAX_HOT_KEYS = 10_000
 
+# A lookup is broadcast if it takes at most this much Parquet, and has no more rows than one task.
+MAX_BROADCAST_BYTES = 16 << 20
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], row_weight: int = 1) -> DataFrame:
-    """The keys with more rows than one task should take, and the ``slices`` that each needs.
-
-    ``row_weight`` says how many ordinary rows one of these stands for, as a document does.
-    """
-    budget = max(1, setting(rows.sparkSession, ROWS_PER_TASK) // row_weight)
-    return (
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / budget).alias("slices"))
-        .where(F.col("slices") > 1)
-        .orderBy(F.desc("slices"), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
+JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
 
 
 def is_large(rows: DataFrame) -> bool:
@@ -38,54 +31,30 @@ def is_large(rows: DataFrame) -> bool:
     return input_bytes(rows) >= setting(rows.sparkSession, SKEW_MIN_BYTES)
 
 
-def has_hot_keys(rows: DataFrame, keys: Sequence[str], row_weight: int = 1) -> bool:
-    """Whether any key has more rows than one task should take. Runs a job on large input."""
-    return is_large(rows) and not hot_keys(rows, keys, row_weight).isEmpty()
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_weight: int = 1) -> DataFrame | None:
+    """The keys with more rows than one task should take and the ``slices`` each needs, if any.
 
-
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: Literal["inner", "left", "left_semi", "left_anti"],
-    repeats: Literal["left", "right", "both"] = "left",
-    nulls_match: bool = False,
-    row_weight: int = 1,
-) -> DataFrame:
-    """The same rows as ``left.join(right, keys, how)``, with hot keys spread over many tasks.
-
-    ``repeats`` names the side on which a key can be hot. That side's rows of a hot key are dealt
-    into slices, and the other side's rows of that key are copied to every slice. Ordinary keys are
-    neither split nor copied. With ``nulls_match``, null keys equal each other.
+    ``row_weight`` says how many ordinary rows one of these stands for, as a document does.
     """
-    if repeats != "left" and how in ("left_semi", "left_anti"):
-        raise ValueError(f"Reduce the right side of a {how} join to its distinct keys")
-    if not nulls_match:
-        right = right.dropna(subset=list(keys))
-    hot = {
-        side: hot_keys(rows, keys, row_weight)
-        for side, rows in (("left", left), ("right", right))
-        if repeats in (side, "both") and is_large(rows)
-    }
-    if "left" in hot:
-        left = _deal(left, hot["left"], keys, "_left_slice")
-        right = _copy(right, hot["left"], keys, "_left_slice").drop("slices")
-    if "right" in hot:
-        right = _deal(right, hot["right"], keys, "_right_slice").withColumn("_found", F.lit(True))
-        left = _copy(left, hot["right"], keys, "_right_slice")
-
-    slices = [f"_{side}_slice" for side in hot]
-    joined = join_on(left, right, [*keys, *slices], how, nulls_match)
-    if "right" in hot:
-        # A copied row has partners in some slice, so a copy that found none is no unmatched row.
-        joined = joined.where(F.col("_found") | (F.col("slices") == 1)).drop("_found", "slices")
-    return joined.drop(*slices)
+    if not is_large(rows):
+        return None
+    spark = rows.sparkSession
+    per_task = max(1, setting(spark, ROWS_PER_TASK) // row_weight)
+    hot = (
+        rows.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / per_task).alias("slices"))
+        .where("slices > 1")
+        .orderBy(F.desc("slices"))
+        .limit(MAX_HOT_KEYS)
+        .toArrow()
+    )
+    return F.broadcast(spark.createDataFrame(hot)) if hot.num_rows else None
 
 
 def join_on(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: JoinKind, nulls_match: bool = False
 ) -> DataFrame:
-    """Join on equally named ``keys``, which come first and once; nulls may equal each other."""
+    """A plain join on equally named ``keys``, in which nulls may be made to equal each other."""
     if not nulls_match:
         return left.join(right, list(keys), how)
     twins = {key: f"_other_{key}" for key in keys}
@@ -94,18 +63,67 @@ def join_on(
     return joined.select(*keys, *(name for name in joined.columns if name not in keys))
 
 
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: JoinKind,
+    nulls_match: bool = False,
+    row_weight: int = 1,
+) -> DataFrame:
+    """Join rows to a table with one row per key.
+
+    Spark can't tell the size of an aggregate in advance, and would shuffle all ``rows`` to meet it.
+    The lookup is therefore written and measured first. It is broadcast if it is small, and if not,
+    the hot keys are salted.
+    """
+    if not is_large(rows):
+        return join_on(rows, lookup, keys, how, nulls_match)
+    lookup = materialize(lookup, "lookup")
+    max_rows = setting(rows.sparkSession, ROWS_PER_TASK)
+    if input_bytes(lookup) <= MAX_BROADCAST_BYTES and lookup.count() <= max_rows:
+        return join_on(rows, F.broadcast(lookup), keys, how, nulls_match)
+    hot = find_hot_keys(rows, keys, row_weight)
+    if hot is None:
+        return join_on(rows, lookup, keys, how, nulls_match)
+    dealt, copied = _deal(rows, hot, keys, "_slice"), _copy(lookup, hot, keys, "_slice")
+    return join_on(dealt, copied, [*keys, "_slice"], how, nulls_match).drop("_slice", "slices")
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which a key can be hot on either side, or on both.
+
+    One side's rows of a hot key are dealt into slices, and the other side's rows of that key are
+    copied to every slice. Ordinary keys are neither split nor copied.
+    """
+    right = right.dropna(subset=list(keys))
+    hot_left, hot_right = find_hot_keys(left, keys), find_hot_keys(right, keys)
+    slices = []
+    if hot_left is not None:
+        left, right = _deal(left, hot_left, keys, "_left"), _copy(right, hot_left, keys, "_left")
+        right = right.drop("slices")
+        slices.append("_left")
+    if hot_right is None:
+        return left.join(right, [*keys, *slices], "left").drop(*slices)
+
+    left, right = _copy(left, hot_right, keys, "_right"), _deal(right, hot_right, keys, "_right")
+    slices.append("_right")
+    joined = left.join(right.withColumn("_found", F.lit(True)), [*keys, *slices], "left")
+    # A copied row has partners in some slice, so a copy that found none is no unmatched row.
+    return joined.where("_found OR slices = 1").drop("_found", "slices", *slices)
+
+
 def _with_slices(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return join_on(rows, F.broadcast(hot), keys, "left", nulls_match=True).fillna({"slices": 1})
+    return join_on(rows, hot, keys, "left", nulls_match=True).fillna({"slices": 1})
 
 
 def _deal(rows: DataFrame, hot: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     # The partition id separates identical rows. Unlike a random number, the salt comes out the same
     # when a lost task is run again and meets its rows in another order.
-    plain = [column for column, kind in rows.dtypes if "<" not in kind]
-    salt = F.xxhash64(F.spark_partition_id(), *plain)
+    flat_columns = [column for column, kind in rows.dtypes if "<" not in kind]
+    salt = F.xxhash64(F.spark_partition_id(), *flat_columns)
     return _with_slices(rows, hot, keys).withColumn(name, F.pmod(salt, "slices")).drop("slices")
 
 
 def _copy(rows: DataFrame, hot: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    return _with_slices(rows, hot, keys).withColumn(name, every_slice)
+    return _with_slices(rows, hot, keys).withColumn(name, F.expr("explode(sequence(0, slices - 1))"))

@@ -1,69 +1,88 @@
 """Looking back or ahead among a key's rows in order of time.
 
 A key's loads have no natural bound, so a plain window over them may put any number of rows into one
-task. With ``split``, each minute of a key is a window of its own, and only one summary row per
+task. For a hot key, each minute is therefore a window of its own, and only one summary row per
 minute is carried across.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statloom.operators.skew import has_hot_keys
+from statloom.operators.skew import find_hot_keys, join_on
 
 
-def accumulate(
+@dataclass(frozen=True)
+class Timeline:
+    """Each key's rows in the order of column ``time``, which must not be null."""
+
+    keys: Sequence[str]
+    time: str
+    by_minute: bool = False
+
+    def accumulate(
+        self,
+        rows: DataFrame,
+        column: str,
+        total: Callable[[str], Column],
+        exclusive: bool = False,
+        backward: bool = False,
+    ) -> DataFrame:
+        """Replace ``column`` by its running ``total``: ``F.sum``, ``F.min`` or ``F.max``.
+
+        It covers the key's rows up to the row's time, or from it on if ``backward``. ``exclusive``
+        leaves the row itself out, and needs times that are unique within a key.
+        """
+        direction = F.desc_nulls_first if backward else F.asc_nulls_first
+
+        def running(groups: Sequence[str], order: str, without_own: bool) -> Column:
+            window = Window.partitionBy(*groups).orderBy(direction(order))
+            if without_own:
+                window = window.rowsBetween(Window.unboundedPreceding, -1)
+            return total(column).over(window)
+
+        if not self.by_minute:
+            return rows.withColumn(column, running(self.keys, self.time, exclusive))
+
+        rows = rows.withColumn("_minute", F.floor(F.unix_seconds(self.time) / 60))
+        carried_in = (
+            rows.groupBy(*self.keys, "_minute")
+            .agg(total(column).alias(column))
+            .withColumn(column, running(self.keys, "_minute", without_own=True))
+        )
+        # A carried row has no time, so it comes first in its minute and counts for all the others.
+        return (
+            rows.unionByName(carried_in, allowMissingColumns=True)
+            .withColumn(column, running([*self.keys, "_minute"], self.time, exclusive))
+            .dropna(subset=[self.time])
+            .drop("_minute")
+        )
+
+    def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add ``previous``: the time and ``columns`` of the key's row before, if there is one."""
+        marked = rows.withColumn("previous", F.struct(self.time, *columns))
+        return self.accumulate(marked, "previous", F.max, exclusive=True)
+
+
+def along_timelines(
     rows: DataFrame,
     keys: Sequence[str],
     time: str,
-    aggregates: Mapping[str, Callable[[str], Column]],
-    *,
-    split: bool,
-    exclusive: bool = False,
-    backward: bool = False,
+    hot: DataFrame | None,
+    work: Callable[[DataFrame, Timeline], DataFrame],
 ) -> DataFrame:
-    """Replace each column named in ``aggregates`` by its running ``sum``, ``min`` or ``max``.
-
-    The aggregate covers the key's rows up to the row's ``time``, or from it on if ``backward``.
-    ``exclusive`` leaves the row itself out, and needs times that are unique within a key. Rows
-    without a time are dropped.
-    """
-    direction = F.desc_nulls_first if backward else F.asc_nulls_first
-
-    def running(groups: Sequence[str], order: str, without_own: bool) -> dict[str, Column]:
-        window = Window.partitionBy(*groups).orderBy(direction(order))
-        if without_own:
-            window = window.rowsBetween(Window.unboundedPreceding, -1)
-        return {name: total(name).over(window) for name, total in aggregates.items()}
-
-    rows = rows.dropna(subset=[time])
-    if not split:
-        return rows.withColumns(running(keys, time, exclusive))
-
-    rows = rows.withColumn("_minute", F.floor(F.unix_seconds(time) / 60))
-    carried_in = (
-        rows.groupBy(*keys, "_minute")
-        .agg(*(total(name).alias(name) for name, total in aggregates.items()))
-        .withColumns(running(keys, "_minute", without_own=True))
-    )
-    # A carried row has no time, so it comes first in its minute and counts for all the others.
-    return (
-        rows.unionByName(carried_in, allowMissingColumns=True)
-        .withColumns(running([*keys, "_minute"], time, exclusive))
-        .dropna(subset=[time])
-        .drop("_minute")
+    """Do ``work`` on the rows of ordinary keys with plain windows, and on ``hot`` ones by minute."""
+    if hot is None:
+        return work(rows, Timeline(keys, time))
+    ordinary = join_on(rows, hot, keys, "left_anti", nulls_match=True)
+    crowded = join_on(rows, hot, keys, "left_semi", nulls_match=True)
+    return work(ordinary, Timeline(keys, time)).unionByName(
+        work(crowded, Timeline(keys, time, by_minute=True))
     )
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str], *, split: bool
-) -> DataFrame:
-    """Add ``previous``: ``time`` and ``columns`` of the key's row before, or null for its first."""
-    marked = rows.withColumn("previous", F.struct(time, *columns))
-    return accumulate(marked, keys, time, {"previous": F.max}, split=split, exclusive=True)
-
-
 def as_of_join(
     moments: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, value: str
 ) -> DataFrame:
@@ -74,6 +93,12 @@ def as_of_join(
     """
     facts = facts.dropna(subset=list(keys))
     known = facts.select(*keys, time, F.struct(time, value).alias("_fact"))
-    timeline = moments.withColumn("_asks", F.lit(True)).unionByName(known, allowMissingColumns=True)
-    answered = accumulate(timeline, keys, time, {"_fact": F.max}, split=has_hot_keys(facts, keys))
+    hot = find_hot_keys(facts, keys)
+    if hot is not None:
+        # Facts of one instant can't be cut apart by time, so they are reduced to the one that counts.
+        known = known.groupBy(*keys, time).agg(F.max("_fact").alias("_fact"))
+    both = moments.withColumn("_asks", F.lit(True)).unionByName(known, allowMissingColumns=True)
+    answered = along_timelines(
+        both, keys, time, hot, lambda rows, timeline: timeline.accumulate(rows, "_fact", F.max)
+    )
     return answered.where("_asks").select(*moments.columns, F.col("_fact")[value].alias(value))

@@ -15,8 +15,8 @@ from statloom.operators.profile import count_by_source, profile_dimensions
 from statloom.operators.reshape import period_columns
 from statloom.operators.revisions import version_history
 from statloom.operators.series import monthly_rows
-from statloom.operators.skew import has_hot_keys
-from statloom.operators.timeline import with_previous
+from statloom.operators.skew import find_hot_keys
+from statloom.operators.timeline import Timeline, along_timelines
 from statloom.sources.tables import BULK_DIMENSIONS, read_bulk_series, read_table
 
 log = logging.getLogger(__name__)
@@ -103,12 +103,14 @@ def diff_bulk_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     series = ["dataset", *BULK_DIMENSIONS, "geo"]
     periods = period_columns(bulk.columns)
     greatest = ", ".join(f"max({rules.nan_to_null(rules.quoted(name))})" for name in periods)
-    downloads = bulk.groupBy(*series, "fetched_at").agg(
-        F.expr(f"CAST(array({greatest}) AS ARRAY<DOUBLE>) AS cells")
-    )
-    split = has_hot_keys(bulk, series, row_weight=len(periods) + 1)
+    cells = F.expr(f"CAST(array({greatest}) AS ARRAY<DOUBLE>) AS cells")
+
+    def beside_previous(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.with_previous(rows.groupBy(*series, "fetched_at").agg(cells), "cells")
+
+    hot = find_hot_keys(bulk, series, row_weight=len(periods) + 1)
     return (
-        with_previous(downloads, series, "fetched_at", ["cells"], split=split)
+        along_timelines(bulk, series, "fetched_at", hot, beside_previous)
         .where("previous IS NOT NULL")
         .selectExpr("*", "previous.cells AS old", "cells AS new")
         .selectExpr("*", "filter(arrays_zip(old, new), c -> NOT c.old <=> c.new) AS changes")

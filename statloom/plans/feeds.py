@@ -1,7 +1,7 @@
 """What each provider's landed responses contribute to a raw table.
 
 A feed decodes its input and keeps the series that were asked for. It removes no repeats: every
-fetch stays, with its time as ``ingested_at``. Nothing here reads or writes; ``loads`` does that.
+fetch stays, with its time as ``ingested_at``. Reading and storing tables is left to ``loads``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,7 +18,7 @@ from statloom.codes import (
     WEATHER_MEASURES,
     WEATHER_VARIABLES,
 )
-from statloom.decoders.catalogs import LISTING, METADATA, resolve_selection
+from statloom.decoders.catalogs import CATALOGS, resolve_selection
 from statloom.decoders.cubes import (
     ANY_CODE,
     CUBES,
@@ -41,7 +41,8 @@ from statloom.functions.labels import has_codes, is_tracked_keyword, recode
 from statloom.functions.periods import local_date, normalize_period, valid_date, valid_year
 from statloom.operators.panel import stack_sources
 from statloom.operators.reshape import unpivot_periods
-from statloom.operators.skew import salted_join
+from statloom.operators.skew import lookup_join
+from statloom.session import materialize
 
 # Eurostat's datasets, and the codes of the series taken from them.
 RETAIL_DATASET = "sts_trtu_m"
@@ -84,6 +85,7 @@ WEEKLY_TIMEFRAME = "2020-01-01 2025-12-31"
 REGIONAL_TIMEFRAME = "2025-01-01 2025-12-31"
 
 _INGESTED_AT = "fetched_at AS ingested_at"
+_SELECTED = {variable: f"selected_{variable}" for variable in FINNISH_PREFERRED_CODES}
 _FRAME_IDENTITY = ("frame_id", "country_code", "keywords", "fetched_at")
 
 
@@ -184,25 +186,25 @@ def confidence_norway(documents: DataFrame) -> Feed:
 
 def national_retail(documents: DataFrame) -> Feed:
     """The retail index of the four national offices. A bad response costs only its own rows."""
-    cubes = parse_documents(_of(documents, *OFFICE_DATASETS.values()), CUBES)
-    listings, metadata = finnish_catalogue(documents)
-    selection = resolve_selection(listings, metadata, FINNISH_PREFERRED_CODES)
-    rows = stack_sources(
-        [
-            swedish_retail(cubes),
-            norwegian_retail(cubes),
-            danish_retail(cubes),
-            finnish_retail(cubes, selection),
-        ]
+    catalogs = materialize(finnish_catalogs(documents), "catalogs")
+    selection = resolve_selection(catalogs, FINNISH_PREFERRED_CODES)
+    requests = lookup_join(
+        _of(documents, *OFFICE_DATASETS.values()),
+        selection.withColumnsRenamed({"table_id": "subject", **_SELECTED}),
+        ["run_id", "subject"],
+        "left",
+        row_weight=ROWS_PER_DOCUMENT,
     )
-    rejected = stack_sources(map(rejected_documents, [cubes, listings, metadata]))
+    cubes = parse_documents(requests, CUBES)
+    offices = (swedish_retail, norwegian_retail, danish_retail, finnish_retail)
+    rows = stack_sources(office(cubes) for office in offices)
+    rejected = stack_sources(map(rejected_documents, [cubes, catalogs]))
     return Feed("raw_national_retail", rows, rejected, cubes, counted_by=("source",))
 
 
-def finnish_catalogue(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+def finnish_catalogs(documents: DataFrame) -> DataFrame:
     """The parsed listings and table metadata of Finland's retail statistics."""
-    finnish = _of(documents, OFFICE_DATASETS["FI"])
-    return parse_documents(finnish, LISTING), parse_documents(finnish, METADATA)
+    return parse_documents(_of(documents, OFFICE_DATASETS["FI"]), CATALOGS)
 
 
 def swedish_retail(cubes: DataFrame) -> DataFrame:
@@ -222,18 +224,10 @@ def danish_retail(cubes: DataFrame) -> DataFrame:
     return _office_rows(cubes, "DK", DANISH_RETAIL_SERIES, "Tid")
 
 
-def finnish_retail(cubes: DataFrame, selection: DataFrame) -> DataFrame:
-    """Finland's index: the cells of the table and codes that each cube's run selected."""
-    chosen = {variable: f"chosen_{variable}" for variable in FINNISH_PREFERRED_CODES}
-    requested = salted_join(
-        _of(cubes, OFFICE_DATASETS["FI"]),
-        selection.withColumnsRenamed({"table_id": "subject", **chosen}),
-        ["run_id", "subject"],
-        "inner",
-        row_weight=ROWS_PER_DOCUMENT,
-    )
-    series = {variable: F.col(column) for variable, column in chosen.items()}
-    return _office_rows(requested, "FI", series, "Kuukausi")
+def finnish_retail(cubes: DataFrame) -> DataFrame:
+    """Finland's index, from cubes that carry the codes which their run selected for their table."""
+    series = {variable: F.col(column) for variable, column in _SELECTED.items()}
+    return _office_rows(cubes, "FI", series, "Kuukausi")
 
 
 def _office_rows(cubes: DataFrame, country: str, series: Mapping, time: str) -> DataFrame:
@@ -306,14 +300,15 @@ def _usage_rows(labelled: DataFrame, country: str, agency: str) -> DataFrame:
 
 def weather_daily(documents: DataFrame, cities: DataFrame) -> Feed:
     """Daily weather of the listed cities. Days after the fetch are forecasts, and are left out."""
-    return parsed_weather(parse_documents(documents, DAILY), cities)
-
-
-def parsed_weather(parsed: DataFrame, cities: DataFrame) -> Feed:
-    """The weather feed from documents that are already parsed."""
-    places = cities.selectExpr("city AS subject", "city", "country_code")
-    located = salted_join(parsed, places, ["subject"], "left", row_weight=ROWS_PER_DOCUMENT)
-    checked = reject_unless(located, F.isnotnull("city"), "unknown_city")
+    located = lookup_join(
+        documents.where(has_codes(kind=DAILY.kinds)),
+        cities.selectExpr("city AS subject", "city", "country_code"),
+        ["subject"],
+        "left",
+        row_weight=ROWS_PER_DOCUMENT,
+    )
+    parsed = parse_documents(located, DAILY)
+    checked = reject_unless(parsed, F.isnotnull("city"), "unknown_city")
     first_day = F.lit(f"{FIRST_YEAR}-01-01").cast("date")
     rows = (
         daily_rows(checked, WEATHER_VARIABLES)

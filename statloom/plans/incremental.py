@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from statloom.codes import WEATHER_VARIABLES
 from statloom.functions.periods import date_parts, valid_date
 from statloom.operators.revisions import keep_latest
-from statloom.operators.skew import salted_join
+from statloom.operators.skew import lookup_join
 from statloom.plans.figures import dated_weather
 from statloom.sources.merges import KeyedTable
 from statloom.sources.tables import read_table
@@ -71,7 +71,7 @@ def refresh_weather_months(
         CITY_MONTHS.overwrite(warehouse, _city_months(earlier, refreshed=False))
 
     touched = _loaded_between(days, since, None).select(*CITY_MONTHS.keys).distinct()
-    affected = salted_join(days, touched, CITY_MONTHS.keys, "left_semi")
+    affected = lookup_join(days, touched, CITY_MONTHS.keys, "left_semi")
     CITY_MONTHS.overwrite(warehouse, _city_months(affected, refreshed=True))
     return warehouse.register(CITY_MONTHS.name)
 

@@ -3,21 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.decoders.catalogs import LISTING, METADATA, resolve_selection
+from statloom.decoders.catalogs import CATALOGS, resolve_selection
 from statloom.decoders.cubes import CUBES, DENSE_CUBES, SPARSE_CUBES, cube_cells
 from statloom.decoders.daily import DAILY, daily_readings
 from statloom.decoders.documents import SOUND, check_documents, parse_documents
 from statloom.decoders.frames import check_frames, frame_scores
 from statloom.decoders.sdmx import SDMX, sdmx_observations
 from statloom.operators.reshape import unpivot_periods
-from statloom.operators.skew import salted_join
-from statloom.plans.feeds import FINNISH_PREFERRED_CODES, finnish_catalogue
+from statloom.operators.skew import lookup_join
+from statloom.plans.feeds import FINNISH_PREFERRED_CODES, finnish_catalogs
 from statloom.session import materialize, scratch_folder
 from statloom.sources.landing import scan_bundles, write_bundles
 from statloom.sources.tables import BULK_DIMENSIONS, read_bulk_series, read_table
 from statloom.sources.warehouse import Warehouse
 
-FORMATS = (CUBES, SDMX, DAILY, LISTING, METADATA)
+FORMATS = (CUBES, SDMX, DAILY, CATALOGS)
 QUARANTINE = "quarantined_documents"
 LAST_GOOD = "last_good_documents"
 
@@ -75,7 +75,7 @@ def last_good_responses(
     arrivals = materialize(checked, "arrivals")
     good = arrivals.where("n_values > 0").groupBy(*_REQUEST).agg(F.max("arrival").alias("good"))
     report = (
-        salted_join(arrivals, good, _REQUEST, "left", nulls_match=True)
+        lookup_join(arrivals, good, _REQUEST, "left", nulls_match=True)
         .groupBy(*_REQUEST, "good.doc_id", "good.fetched_at")
         .agg(
             F.count("*").alias("n_documents"),
@@ -122,9 +122,9 @@ def decode_daily_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_table_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the Finnish retail table and codes that each collection run selects."""
-    listings, metadata = finnish_catalogue(_documents(spark, data_dir))
+    catalogs = finnish_catalogs(_documents(spark, data_dir))
     return (
-        resolve_selection(listings, metadata, FINNISH_PREFERRED_CODES)
+        resolve_selection(catalogs, FINNISH_PREFERRED_CODES)
         .unpivot(["run_id", "table_id"], list(FINNISH_PREFERRED_CODES), "variable", "code")
         .dropna(subset="code")
         .select("run_id", "variable", "table_id", "code")

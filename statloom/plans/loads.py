@@ -15,7 +15,7 @@ from statloom.operators.panel import stack_sources
 from statloom.operators.profile import count_by_source
 from statloom.plans import feeds
 from statloom.plans.steps import StepsFailed, attempt_all, describe
-from statloom.session import cached, side_by_side
+from statloom.session import cached
 from statloom.sources.tables import read_bulk_series, read_table
 from statloom.sources.warehouse import Warehouse
 
@@ -24,16 +24,17 @@ LOAD_REPORT = "load_report"
 
 def store_feed(feed: feeds.Feed, warehouse: Warehouse) -> DataFrame:
     """Write a feed's rows, rejects and counts, and return the raw table as it then stands."""
-    rows = feed.rows.drop(*feed.provenance)
-    writes = [partial(warehouse.replace, feed.table, rows, feed.keep_if_empty)]
-    if feed.rejects is not None:
-        writes.append(partial(warehouse.replace, f"{feed.table}_rejects", feed.rejects))
-    if feed.counted_by:
-        counts = count_by_source(feed.rows, feed.counted_by)
-        writes.append(partial(warehouse.replace, f"{feed.table}_counts", counts))
     with nullcontext() if feed.parsed is None else cached(feed.parsed):
-        side_by_side(warehouse.spark, writes)
-    return warehouse.register(feed.table)
+        if feed.rejects is not None:
+            warehouse.replace(f"{feed.table}_rejects", feed.rejects)
+        n_rows = warehouse.replace(feed.table, feed.rows.drop(*feed.provenance), feed.keep_if_empty)
+        stored = warehouse.register(feed.table)
+        if feed.counted_by:
+            # Reading a column back is cheaper than decoding the rows again.
+            tells_all = n_rows > 0 and set(feed.counted_by) <= set(stored.columns)
+            counts = count_by_source(stored if tells_all else feed.rows, feed.counted_by)
+            warehouse.replace(f"{feed.table}_counts", counts)
+    return stored
 
 
 def load_retail_trade(

@@ -9,7 +9,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from statloom.sources.tables import BULK_DIMENSIONS, SCHEMAS
 
@@ -52,6 +54,13 @@ def write_table(folder: Path, name: str, rows: list[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(filled, schema), file)
 
 
+def local_table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small DataFrame from DDL and tuples, handed to Spark without starting Python workers."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    named = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, fields))
+
+
 def read_rows(data_dir: str, name: str) -> list[dict]:
     """An input table as a list of dicts."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()

@@ -9,7 +9,7 @@ from statloom.decoders.documents import parse_documents
 from statloom.plans import landed
 from tests import plain_decoders as plain
 from tests.odd_documents import CASES, DOCUMENTS
-from tests.support import assert_rows, at, cube, document, read_rows, rows_of
+from tests.support import assert_rows, at, cube, document, local_table, read_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -19,7 +19,7 @@ def decoded(rough_dir):
 
 def parsed_cubes(spark, documents):
     rows = [(each["doc_id"], each["kind"], each["body"]) for each in documents]
-    return parse_documents(spark.createDataFrame(rows, "doc_id long, kind string, body string"), CUBES)
+    return parse_documents(local_table(spark, "doc_id long, kind string, body string", rows), CUBES)
 
 
 def coordinates(codes):

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from statloom.functions import holidays, labels, periods, rules
-from tests.support import at, rows_of
+from tests.support import at, local_table, rows_of
 
 
 @pytest.fixture
@@ -16,7 +16,7 @@ def apply(spark):
 
     def evaluate(expression, values, kind="string"):
         column = F.expr(expression) if isinstance(expression, str) else expression
-        table = spark.createDataFrame([(value,) for value in values], f"x {kind}")
+        table = local_table(spark, f"x {kind}", zip(values))
         return [result for (result,) in rows_of(table.select(column))]
 
     return evaluate

@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,15 +11,15 @@ from statloom import session
 from statloom.operators import panel, reshape
 from statloom.operators.profile import count_by_source, profile_dimensions
 from statloom.operators.revisions import keep_latest, version_history
-from statloom.operators.skew import join_on, salted_join
+from statloom.operators.skew import join_on, lookup_join, many_to_many_join
 from statloom.operators.timeline import as_of_join
-from tests.support import LOADED, NAN, assert_rows, rows_of
+from tests.support import LOADED, NAN, assert_rows, local_table, rows_of
 
 
 @pytest.fixture
 def table(spark):
     """Make a table from its schema and rows."""
-    return lambda schema, rows: spark.createDataFrame(rows, schema)
+    return partial(local_table, spark)
 
 
 @pytest.fixture(params=["plain", "split"])
@@ -31,33 +32,56 @@ def seconds_later(seconds):
     return LOADED + timedelta(seconds=seconds)
 
 
-@pytest.mark.parametrize("nulls_match", [False, True])
-@pytest.mark.parametrize(
-    ("how", "repeats"),
-    [
-        ("left", "left"),
-        ("left", "right"),
-        ("left", "both"),
-        ("inner", "both"),
-        ("left_semi", "left"),
-        ("left_anti", "left"),
-    ],
-)
-def test_salting_changes_no_row(table, as_if_large, how, repeats, nulls_match):
-    left_keys = ["both"] * 7 + ["left"] * 9 + ["right", "cold", "alone"] + ["lost"] * 5 + [None] * 5
-    right_keys = ["both"] * 8 + ["right"] * 9 + ["left", "cold", "extra"] + [None] * 6
-    left = table("key string, a int", [(key, n % 3) for n, key in enumerate(left_keys)])
-    right = table("key string, b int", [(key, n % 2 or None) for n, key in enumerate(right_keys)])
-    expected = join_on(left, right, ["key"], how, nulls_match)
-    joined = salted_join(left, right, ["key"], how, repeats, nulls_match)
+@pytest.fixture
+def left(table):
+    keys = ["both"] * 7 + ["left"] * 9 + ["right", "cold", "alone"] + ["lost"] * 5 + [None] * 5
+    return table("key string, a int", [(key, n % 3) for n, key in enumerate(keys)])
+
+
+@pytest.fixture
+def right(table):
+    keys = ["both"] * 8 + ["right"] * 9 + ["left", "cold", "extra"] + [None] * 6
+    return table("key string, b int", [(key, n % 2 or None) for n, key in enumerate(keys)])
+
+
+def assert_same_join(joined, expected):
     assert joined.columns == expected.columns
     assert_rows(joined, rows_of(expected))
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("nulls_match", [False, True])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_a_lookup_changes_no_row(left, right, as_if_large, how, nulls_match):
+    lookup = right.groupBy("key").count()
+    joined = lookup_join(left, lookup, ["key"], how, nulls_match)
+    assert "_slice" in plan_of(joined)
+    assert_same_join(joined, join_on(left, lookup, ["key"], how, nulls_match))
+
+
+def test_a_lookup_that_proves_small_spares_the_shuffle(left, right, as_if_large, configure):
+    configure({session.ROWS_PER_TASK: 6})
+    lookup = right.groupBy("key").count()
+    joined = lookup_join(left, lookup, ["key"], "left")
+    assert "hashpartitioning" not in plan_of(joined)
+    assert_same_join(joined, left.join(lookup, "key", "left"))
+
+
+@pytest.mark.parametrize("left_repeats", [False, True])
+@pytest.mark.parametrize("right_repeats", [False, True])
+def test_salting_either_side_changes_no_row(left, right, as_if_large, left_repeats, right_repeats):
+    left = left if left_repeats else left.groupBy("key").agg(F.max("a").alias("a"))
+    right = right if right_repeats else right.groupBy("key").agg(F.max("b").alias("b"))
+    assert_same_join(many_to_many_join(left, right, ["key"]), left.join(right, "key", "left"))
+
+
 def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, as_if_large, configure):
     configure({session.ROWS_PER_TASK: 100, "spark.sql.adaptive.enabled": False})
     rows = spark.range(0, 30_000, numPartitions=40).selectExpr("if(id % 2 = 0, 0, id) AS key")
-    joined = salted_join(rows, rows.distinct(), ["key"], "inner")
+    joined = lookup_join(rows, rows.distinct(), ["key"], "inner")
     per_task = [n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(per_task) == 30_000
     assert max(per_task) < 7_500
