@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from statloom.codes import EUROSTAT_CONFIDENCE, MONTHLY_SURVEYS
 from statloom.functions.labels import has_codes
 from statloom.functions.periods import period_of, year_of
 from statloom.operators import series
@@ -12,8 +13,6 @@ from statloom.plans import figures
 from statloom.plans.figures import PLACE, PLACE_MONTH
 from statloom.sources.tables import read_table
 
-PREFERRED_SURVEY = "confidence"
-FALLBACK_SURVEY = "confidence_oecd"
 MIN_PAIRS = 3
 
 
@@ -36,7 +35,7 @@ def confidence_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     ``z_score`` within its own provider's series for the place.
     """
     surveys = read_table(spark, data_dir, "consumer_surveys")
-    both = surveys.where(has_codes(survey=[PREFERRED_SURVEY, FALLBACK_SURVEY]))
+    both = surveys.where(has_codes(survey=MONTHLY_SURVEYS))
     current = figures.reported_months(series.current_figures(both, "pct_value", [*PLACE, "survey"]))
 
     value, own_series = F.col("pct_value"), Window.partitionBy(*PLACE, "survey")
@@ -44,7 +43,7 @@ def confidence_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     z_score = F.try_divide(value - F.avg(value).over(own_series), F.stddev(value).over(own_series))
     # One shuffle by place serves both the scores and the choice between the providers.
     scored = current.repartition(*PLACE).withColumns(
-        {"z_score": F.when(varies, z_score), "is_preferred": has_codes(survey=PREFERRED_SURVEY)}
+        {"z_score": F.when(varies, z_score), "is_preferred": has_codes(survey=EUROSTAT_CONFIDENCE)}
     )
     return keep_latest(scored, PLACE_MONTH, ["is_preferred"]).select(
         *PLACE, period_of(), "survey", value.alias("confidence_value"), "z_score"
@@ -59,7 +58,8 @@ def confidence_as_of_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     retail = series.monthly_rows(read_table(spark, data_dir, "national_retail"), "index_value")
     surveys = read_table(spark, data_dir, "consumer_surveys")
-    confidence = series.monthly_rows(surveys.where(has_codes(survey=PREFERRED_SURVEY)), "pct_value")
+    answers = surveys.where(has_codes(survey=EUROSTAT_CONFIDENCE))
+    confidence = series.monthly_rows(answers, "pct_value")
 
     releases = _latest_known_months(retail, confidence)
     loads = confidence.withColumnsRenamed({"month_no": "known_month", "ingested_at": "released_at"})

@@ -30,19 +30,14 @@ def retail_index_spliced(spark: SparkSession, data_dir: str) -> DataFrame:
     ``link_factor`` is the ratio of their sums over the ``n_overlap`` months that both cover.
     """
 
-    def current(is_source: Column) -> Column:
-        return F.max(F.when(is_source, F.struct("ingested_at", "retail_index", "data_source")))
-
     def sum_in_overlap(source: str) -> Column:
         return F.sum(F.when(in_overlap, F.col(source)["retail_index"])).over(whole_series)
 
-    is_national, whole_series = F.col("is_national"), Window.partitionBy(*PLACE)
+    whole_series = Window.partitionBy(*PLACE)
     in_overlap = F.expr("own IS NOT NULL AND fallback IS NOT NULL")
     spliced = F.expr("coalesce(own.retail_index, fallback.retail_index * coalesce(link_factor, 1))")
     return (
-        figures.reported_months(figures.read_retail_candidates(spark, data_dir))
-        .groupBy(*PLACE_MONTH)
-        .agg(current(is_national).alias("own"), current(~is_national).alias("fallback"))
+        _both_sources(spark, data_dir)
         .select(
             "*",
             F.count_if(in_overlap).over(whole_series).alias("n_overlap"),
@@ -59,6 +54,46 @@ def retail_index_spliced(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reconcile_retail_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how well Eurostat's series tracks each national one that it stands in for.
+
+    Their bases differ, so their yearly growth is compared. A gap is the national growth minus
+    Eurostat's, in percentage points; ``worst_period`` is the month of the widest.
+    """
+
+    def growth(source: str) -> Column:
+        index = F.col(source)["retail_index"]
+        return F.try_divide(index, series.months_ago(index, 12, PLACE))
+
+    return (
+        _both_sources(spark, data_dir)
+        .withColumn("gap", 100 * (growth("own") - growth("fallback")))
+        .where("gap IS NOT NULL")
+        .groupBy(*PLACE)
+        .agg(
+            F.count("*").alias("n_months"),
+            F.avg("gap").alias("mean_gap_pp"),
+            F.expr("avg(abs(gap)) AS mean_abs_gap_pp"),
+            F.expr("max(abs(gap)) AS max_abs_gap_pp"),
+            F.max_by(period_of(), F.expr("struct(abs(gap), month_no)")).alias("worst_period"),
+        )
+    )
+
+
+def _both_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each place's ``own`` and ``fallback`` current figure per reported month, side by side."""
+    figure = F.struct("ingested_at", "retail_index", "data_source")
+    is_national = F.col("is_national")
+    return (
+        figures.reported_months(figures.read_retail_candidates(spark, data_dir))
+        .groupBy(*PLACE_MONTH)
+        .agg(
+            F.max(F.when(is_national, figure)).alias("own"),
+            F.max(F.when(~is_national, figure)).alias("fallback"),
+        )
+    )
+
+
 def retail_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the runs of months missing inside each national series, and how many Eurostat has.
 

@@ -103,7 +103,7 @@ def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     return (
         _listed_terms(spark, data_dir)
-        .groupBy("country_code", month_of_date("week").alias("month_no"))
+        .groupBy("country_code", month_of_date("week"))
         .agg(F.count("*").alias("n"), F.hll_sketch_agg("term", HLL_LOG_BUCKETS).alias("terms"))
         .withColumn("period", F.explode(F.array(period_of(), F.lit("all"))))
         .groupBy("country_code", "period")

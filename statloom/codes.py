@@ -12,6 +12,11 @@ HEADLINE_SERIES = {"indic_bt": "VOL_SLS", "nace_r2": "G47", "s_adj": "NSA", "uni
 RETAIL_DIMENSIONS = tuple(HEADLINE_SERIES)
 FALLBACK_SOURCE = "Eurostat"
 
+# The two providers' consumer confidence, as the table of consumer surveys names them.
+EUROSTAT_CONFIDENCE = "confidence"
+OECD_CONFIDENCE = "confidence_oecd"
+MONTHLY_SURVEYS = (EUROSTAT_CONFIDENCE, OECD_CONFIDENCE)
+
 # The daily variables of the weather provider.
 WEATHER_MEASURES = (
     "temperature_2m_mean",

@@ -15,20 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.decoders.documents import Format, sound
+from statloom.functions import rules
 from statloom.functions import variants as V
-from statloom.functions.labels import Wanted, is_wanted
-
-ANY_CODE = None
+from statloom.functions.labels import Wanted, has_codes
 
 _PARTS = "struct<id:variant,size:variant,dimension:map<string,variant>,value:variant>"
 _LARGEST_OFFSET = 2**63 - 1
 
 
 def _read_cube(json: Column) -> Column:
-    parts = V.bind(
-        F.try_variant_get(json, "$.dataset", _PARTS),
-        lambda inner: F.when(inner["dimension"].isNotNull(), inner).otherwise(json.try_cast(_PARTS)),
-    )
+    def unwrapped(inner: Column) -> Column:
+        return F.when(inner["dimension"].isNotNull(), inner).otherwise(json.try_cast(_PARTS))
+
+    parts = V.bind(F.try_variant_get(json, "$.dataset", _PARTS), unwrapped)
     listed = V.bind(
         parts, lambda cube: F.struct(_axes(cube).alias("axes"), _values(cube).alias("values"))
     )
@@ -137,8 +136,11 @@ def cube_cells(cubes: DataFrame, sort_dimensions: bool = False) -> DataFrame:
         return axis.withField("codes", labels)
 
     def located(axes: Column, cell: Column) -> Column:
-        labels = F.transform(axes, lambda axis: _code_at(axis, cell["cell_offset"]))
-        return cell.withField("coordinates", F.array_join(labels, "|"))
+        def label(axis: Column) -> Column:
+            steps = F.call_function("div", cell["cell_offset"], axis["stride"])
+            return axis["codes"][steps % F.size(axis["codes"])]
+
+        return cell.withField("coordinates", F.array_join(F.transform(axes, label), "|"))
 
     ordered = F.sort_array("content.axes") if sort_dimensions else F.col("content.axes")
     cells = V.bind(
@@ -148,22 +150,25 @@ def cube_cells(cubes: DataFrame, sort_dimensions: bool = False) -> DataFrame:
     return sound(cubes).select("*", F.inline(cells)).drop("content")
 
 
-def slice_cubes(cubes: DataFrame, selection: Mapping[str, Wanted | None]) -> DataFrame:
+def slice_cubes(cubes: DataFrame, selection: Mapping[str, Wanted]) -> DataFrame:
     """The selected cells of the sound cubes: ``cell_value`` and a column per named dimension.
 
     ``selection`` gives each dimension a code, several codes, a column that holds each cube's code,
     or ``ANY_CODE``. A cube that lacks one of the dimensions gives nothing. The other columns of
     ``cubes`` pass through.
     """
-    cubes = sound(cubes)
-    axes = {f"_axis_{at}": name for at, name in enumerate(selection)}
-    codes = {name: _code_at(F.col(axis), F.col("cell_offset")) for axis, name in axes.items()}
+    axes = {name: f"_axis_{at}" for at, name in enumerate(selection)}
+    codes = {
+        name: F.expr(f"get({axis}.codes, int(cell_offset DIV {axis}.stride % size({axis}.codes)))")
+        for name, axis in axes.items()
+    }
     return (
-        cubes.withColumns({axis: _selected(name, selection[name]) for axis, name in axes.items()})
-        .select("*", F.inline("content.cells"))
+        sound(cubes)
+        .withColumns({axis: _axis(name) for name, axis in axes.items()})
+        .selectExpr("*", "inline(content.cells)")
         .withColumns(codes)
-        .drop("content", "cell_offset", *axes)
-        .dropna(subset=[f"`{name}`" for name in selection])
+        .where(has_codes(**selection))
+        .drop("content", "cell_offset", *axes.values())
     )
 
 
@@ -173,18 +178,5 @@ def first_code(dimension: str) -> Column:
 
 
 def _axis(name: str) -> Column:
-    return F.get("content.axes", F.array_position("content.axes.name", name).cast("int") - 1)
-
-
-def _selected(name: str, wanted: Wanted | None) -> Column:
-    """The named axis with null for each unwanted code, so that codes are compared once per cube."""
-    axis = _axis(name)
-    if wanted is ANY_CODE:
-        return axis
-    kept = F.transform(axis["codes"], lambda code: F.when(is_wanted(code, wanted), code))
-    return axis.withField("codes", kept)
-
-
-def _code_at(axis: Column, offset: Column) -> Column:
-    steps = F.call_function("div", offset, axis["stride"])
-    return F.get(axis["codes"], (steps % F.array_size(axis["codes"])).cast("int"))
+    position = f"int(array_position(content.axes.name, {rules.literal(name)}))"
+    return F.expr(f"get(content.axes, {position} - 1)")

@@ -1,7 +1,7 @@
 """Parsing landed JSON documents, whatever their format.
 
 A document is a row with a ``kind`` and a ``body``. Parsing adds a ``status`` and, if the document
-is sound, its typed ``content``. It runs in the JVM, needs no shuffle, and never fails on a bad body.
+is sound, its typed ``content``. It runs in the JVM, and never fails on a bad body.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions import variants as V
+from statloom.operators.skew import is_large
 
 SOUND = "sound"
 EMPTY = "empty"
@@ -38,6 +39,9 @@ def with_json(documents: DataFrame) -> DataFrame:
     # JSON allows a key to be repeated, and the last one counts. Spark has no option for this but
     # the session's.
     documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if not documents.isStreaming and not is_large(documents):
+        # A few megabytes of Parquet make one task, but hold enough JSON to keep every core busy.
+        documents = documents.repartition(documents.sparkSession.sparkContext.defaultParallelism)
     return _computed_once(documents, "json", V.parse_json_strictly(F.col("body")))
 
 

@@ -8,18 +8,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from statloom import codes
+from statloom.functions import rules
 
-Wanted = str | Column | Collection[str]
+ANY_CODE = None
 
-
-def is_wanted(code: Column, wanted: Wanted) -> Column:
-    """Whether ``code`` equals one code or column, or is among several codes."""
-    return code == wanted if isinstance(wanted, str | Column) else code.isin(*wanted)
+Wanted = str | Collection[str] | Column | None
 
 
 def has_codes(**wanted: Wanted) -> Column:
-    """Whether each named column holds a wanted code, as in ``has_codes(geo=["SE"], unit="I15")``."""
-    return reduce(and_, (is_wanted(F.col(name), choice) for name, choice in wanted.items()))
+    """Whether each named column holds a wanted code, as in ``has_codes(geo=["SE"], unit="I15")``.
+
+    What is wanted is one code, any of several, whatever another column holds, or ``ANY_CODE``.
+    """
+
+    def holds(column: str, choice: Wanted) -> Column:
+        if choice is ANY_CODE:
+            return F.isnotnull(column)
+        if isinstance(choice, Column):
+            return F.col(column) == choice
+        return F.expr(rules.is_one_of(column, [choice] if isinstance(choice, str) else choice))
+
+    return reduce(and_, (holds(rules.quoted(name), choice) for name, choice in wanted.items()))
 
 
 def recode(
@@ -47,7 +56,7 @@ def search_type(keyword: Column) -> Column:
     return recode(keyword, {codes.BRAND_KEYWORD: "ZYN Brand"}, default="Category Search")
 
 
-def is_tracked_keyword(country: Column, keyword: Column) -> Column:
-    """Whether ``keyword`` is on the list that is tracked in ``country``."""
+def has_tracked_keyword() -> Column:
+    """Whether a row's ``keyword`` is on the list that is tracked in its ``country_code``."""
     lists = codes.TRACKED_KEYWORDS.items()
-    return reduce(or_, ((country == code) & keyword.isin(*tracked) for code, tracked in lists))
+    return reduce(or_, (has_codes(country_code=code, keyword=tracked) for code, tracked in lists))

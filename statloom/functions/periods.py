@@ -30,10 +30,7 @@ def normalize_period(column: str) -> Column:
 
 def valid_month(column: str) -> Column:
     """The month number that the named column writes as ``YYYY-MM`` or ``YYYYMmm``, else null."""
-    is_month = F.expr(rules.matches(rules.quoted(column), r"\d{4}[-M](0[1-9]|1[0-2])"))
-    year = F.substring(column, 1, 4).try_cast("int")
-    month = F.substring(column, 6, 2).try_cast("int")
-    return F.when(is_month, year * 12 + month - 1)
+    return F.expr(rules.valid_month(rules.quoted(column)))
 
 
 def january(year: int) -> int:
@@ -41,9 +38,9 @@ def january(year: int) -> int:
     return year * 12
 
 
-def month_of_date(day: Column | str) -> Column:
-    """The month number of a date."""
-    return F.year(day) * 12 + F.month(day) - 1
+def month_of_date(day: str) -> Column:
+    """Column ``month_no``: the month number of a date."""
+    return F.expr(f"year({day}) * 12 + month({day}) - 1 AS month_no")
 
 
 def year_of(month_no: str = "month_no") -> Column:
@@ -62,9 +59,9 @@ def period_of(month_no: str = "month_no") -> Column:
     return F.expr(f"concat(lpad({year}, 4, '0'), '-', lpad({month}, 2, '0')) AS period")
 
 
-def date_parts(day: Column | str) -> list[Column]:
+def date_parts(day: str) -> list[Column]:
     """The ``year`` and ``month`` columns of a date."""
-    return [F.year(day).cast("long").alias("year"), F.month(day).cast("long").alias("month")]
+    return [F.expr(column) for column in rules.date_parts(day)]
 
 
 def local_date(instant: Column | str, utc_offset_hours: int = 1) -> Column:

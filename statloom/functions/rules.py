@@ -14,10 +14,15 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """``text`` as a string literal, whatever characters it holds."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\044") + "'"
+
+
 def is_one_of(text: str, codes: Iterable[str]) -> str:
-    """Whether ``text`` is exactly one of ``codes``, which must hold no quote or backslash."""
-    listed = ", ".join(f"'{code}'" for code in codes)
-    return f"{text} IN ({listed})"
+    """Whether ``text`` is exactly one of ``codes``."""
+    listed = ", ".join(map(literal, codes))
+    return f"{text} IN ({listed})" if listed else "false"
 
 
 def matches(text: str, pattern: str) -> str:
@@ -46,6 +51,13 @@ def valid_year(text: str) -> str:
     return _number(text, r"\d{4}")
 
 
+def valid_month(text: str) -> str:
+    """The months since January of year 0 that are written ``YYYY-MM`` or ``YYYYMmm``, else null."""
+    year, month = (f"try_cast(substr({text}, {place}) AS INT)" for place in ("1, 4", "6, 2"))
+    written_out = matches(text, r"\d{4}[-M](0[1-9]|1[0-2])")
+    return f"CASE WHEN {written_out} THEN {year} * 12 + {month} - 1 END"
+
+
 def normalize_period(period: str) -> str:
     """``period`` in Eurostat's spelling: ``2020M03`` becomes ``2020-03``."""
     return f"replace({period}, 'M', '-')"
@@ -61,14 +73,9 @@ def period_month(period: str) -> str:
     return _number(f"right({period}, 2)", r"\d+")
 
 
-def calendar_year(day: str) -> str:
-    """The year of a date, as a long."""
-    return f"CAST(year({day}) AS BIGINT)"
-
-
-def calendar_month(day: str) -> str:
-    """The month of a date, from 1 to 12, as a long."""
-    return f"CAST(month({day}) AS BIGINT)"
+def date_parts(day: str) -> tuple[str, str]:
+    """The ``year`` and ``month`` columns of a date, as longs."""
+    return f"bigint(year({day})) AS year", f"bigint(month({day})) AS month"
 
 
 def sunday_week(day: str) -> str:

@@ -38,11 +38,6 @@ def member(value: Column, path: str) -> Column:
     return F.try_variant_get(value, path, "variant")
 
 
-def as_list(value: Column) -> Column:
-    """A JSON list as an array of variants."""
-    return value.try_cast("array<variant>")
-
-
 def as_object(value: Column) -> Column:
     """A JSON object as a map of variants."""
     return value.try_cast("map<string,variant>")

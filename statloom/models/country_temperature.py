@@ -34,7 +34,7 @@ def balance_country_temperature(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def balanced_levels(city_months: DataFrame) -> DataFrame:
-    """The exact least-squares ``level_c`` of each country and month, from cities' ``avg_temp_c``."""
+    """The exact ``level_c`` of each country and month, from its cities' ``avg_temp_c``."""
     return (
         city_months.groupBy("country_code", "city")
         .agg(F.collect_list(F.struct("month_no", "avg_temp_c")).alias("months"))
@@ -55,7 +55,8 @@ def _equation_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """
     for batch in batches:
         for country, cities in batch.groupby("country_code"):
-            months, month_at = np.unique(np.concatenate(cities.month_no.values), return_inverse=True)
+            observed = np.concatenate(cities.month_no.values)
+            months, month_at = np.unique(observed, return_inverse=True)
             city_at = np.repeat(np.arange(len(cities)), cities.month_no.map(len))
             seen, temps = np.zeros((2, len(cities), len(months)))
             seen[city_at, month_at] = 1

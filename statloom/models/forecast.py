@@ -41,7 +41,8 @@ def forecast_year(figures: DataFrame, year: int) -> DataFrame:
     """
     start, whole_series = january(year), Window.partitionBy(*PLACE)
     n_changes = F.count("yearly_change").over(whole_series)
-    drift = F.median("yearly_change").over(whole_series) * n_changes / (n_changes + DRIFT_HALF_WEIGHT)
+    belief = n_changes / (n_changes + DRIFT_HALF_WEIGHT)
+    drift = belief * F.median("yearly_change").over(whole_series)
     history = (
         figures.where(f"month_no < {start}")
         .withColumns({"y": log_index(), "age": start - F.col("month_no")})

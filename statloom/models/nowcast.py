@@ -115,6 +115,7 @@ def _fit(examples: DataFrame, inputs: list[str]) -> Column:
     if examples.isEmpty():
         return F.lit(0.0)
     assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(examples)
-    model = LinearRegression(labelCol="growth", regParam=RIDGE_PENALTY, solver="normal").fit(assembled)
-    terms = (F.col(name) * float(weight) for name, weight in zip(inputs, model.coefficients))
-    return sum(terms, F.lit(model.intercept))
+    ridge = LinearRegression(labelCol="growth", regParam=RIDGE_PENALTY, solver="normal")
+    model = ridge.fit(assembled)
+    weights = zip(inputs, model.coefficients.toArray().tolist(), strict=True)
+    return sum((F.col(name) * weight for name, weight in weights), F.lit(model.intercept))

@@ -38,7 +38,7 @@ def impute_weather_codes(spark: SparkSession, data_dir: str, year: int = 2025) -
     """Predict the weather code of the days that lack one and, as a test, of all from ``year`` on.
 
     The model learns only from coded days before ``year``. Those are first counted per cell of a
-    fixed grid, so the decision tree is fitted on a small weighted table however many days there are.
+    fixed grid, so the decision tree is fitted on a small weighted table however many there are.
     """
     days = current_weather(read_table(spark, data_dir, "weather_daily"), WEATHER_VARIABLES)
     positions = (_position(*axis).alias(name) for name, axis in _GRID.items())

@@ -36,8 +36,8 @@ def align_series(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
 def expand_to_finer_grain(coarse: DataFrame, fine: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Repeat each key's one coarse row for all its fine rows; it comes once if there are none.
 
-    Spark can neither broadcast the kept side of an outer join nor split the other, so on large input
-    the matched and the unmatched rows are found separately.
+    Spark can neither broadcast the kept side of an outer join nor split the other. On large
+    input, the matched and the unmatched rows are therefore found separately.
     """
     if not is_large(fine):
         return coarse.join(fine, list(keys), "left")

@@ -126,4 +126,5 @@ def _deal(rows: DataFrame, hot: DataFrame, keys: Sequence[str], name: str) -> Da
 
 
 def _copy(rows: DataFrame, hot: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    return _with_slices(rows, hot, keys).withColumn(name, F.expr("explode(sequence(0, slices - 1))"))
+    every_slice = F.expr("explode(sequence(0, slices - 1))")
+    return _with_slices(rows, hot, keys).withColumn(name, every_slice)

@@ -73,7 +73,7 @@ def along_timelines(
     hot: DataFrame | None,
     work: Callable[[DataFrame, Timeline], DataFrame],
 ) -> DataFrame:
-    """Do ``work`` on the rows of ordinary keys with plain windows, and on ``hot`` ones by minute."""
+    """Do ``work`` on ordinary keys with plain windows, and on ``hot`` ones by minute."""
     if hot is None:
         return work(rows, Timeline(keys, time))
     ordinary = join_on(rows, hot, keys, "left_anti", nulls_match=True)
@@ -95,7 +95,7 @@ def as_of_join(
     known = facts.select(*keys, time, F.struct(time, value).alias("_fact"))
     hot = find_hot_keys(facts, keys)
     if hot is not None:
-        # Facts of one instant can't be cut apart by time, so they are reduced to the one that counts.
+        # Facts of one instant can't be cut apart by time, so only the one that counts is kept.
         known = known.groupBy(*keys, time).agg(F.max("_fact").alias("_fact"))
     both = moments.withColumn("_asks", F.lit(True)).unionByName(known, allowMissingColumns=True)
     answered = along_timelines(

@@ -3,11 +3,12 @@
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statloom.codes import RETAIL_DIMENSIONS
+from statloom.codes import MONTHLY_SURVEYS, RETAIL_DIMENSIONS, WEATHER_MEASURES
 from statloom.functions import rules
+from statloom.functions.labels import has_codes
 from statloom.functions.measures import is_present
 from statloom.functions.periods import period_of, valid_date, valid_month
 from statloom.operators.panel import stack_sources
@@ -15,8 +16,10 @@ from statloom.operators.profile import count_by_source, profile_dimensions
 from statloom.operators.reshape import period_columns
 from statloom.operators.revisions import version_history
 from statloom.operators.series import monthly_rows
-from statloom.operators.skew import find_hot_keys
+from statloom.operators.skew import find_hot_keys, lookup_join
 from statloom.operators.timeline import Timeline, along_timelines
+from statloom.plans import figures
+from statloom.session import materialize
 from statloom.sources.tables import BULK_DIMENSIONS, read_bulk_series, read_table
 
 log = logging.getLogger(__name__)
@@ -85,6 +88,61 @@ def audit_raw_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audit_source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each place's monthly series lags behind the newest month of its feed.
+
+    A load that succeeds says nothing about a series that its provider has stopped updating.
+    """
+    retail = figures.read_retail_candidates(spark, data_dir).withColumn(
+        "feed", F.expr("if(is_national, 'national_retail', 'retail_trade')")
+    )
+    surveys = read_table(spark, data_dir, "consumer_surveys").withColumnRenamed("survey", "feed")
+    confidence = monthly_rows(surveys.where(has_codes(feed=MONTHLY_SURVEYS)), "pct_value")
+    places = (
+        retail.unionByName(confidence, allowMissingColumns=True)
+        .groupBy("feed", "country_code")
+        .agg(F.max("month_no").alias("month_no"), F.max("ingested_at").alias("last_ingested_at"))
+    )
+    places = materialize(places, "freshness")
+    newest = places.groupBy("feed").agg(F.max("month_no").alias("newest"))
+    return lookup_join(places, newest, ["feed"], "inner").select(
+        "feed",
+        "country_code",
+        period_of().alias("latest_period"),
+        F.expr("bigint(newest - month_no) AS months_behind"),
+        "last_ingested_at",
+    )
+
+
+def audit_weather_plausibility(
+    spark: SparkSession, data_dir: str, spike_c: float = 15.0
+) -> DataFrame:
+    """List the current weather rows that can't be true, once for each ``problem`` that they have.
+
+    A spike is a mean temperature that lies ``spike_c`` above both neighbouring days, or below both.
+    """
+    days = Window.partitionBy("city").orderBy(F.unix_date("date"))
+    mean, low, high = (f"temperature_2m_{kind}" for kind in ("mean", "min", "max"))
+
+    def rise_over(offset: int) -> Column:
+        return F.col(mean) - F.max(mean).over(days.rangeBetween(offset, offset))
+
+    problems = {
+        "minimum_above_maximum": f"{low} > {high}",
+        "mean_outside_range": f"{mean} NOT BETWEEN {low} AND {high}",
+        "negative_amount": "least(precipitation_sum, snowfall_sum, wind_speed_10m_max) < 0",
+        "temperature_spike": f"before * after > 0 AND least(abs(before), abs(after)) > {spike_c}",
+    }
+    listed = ", ".join(f"'{problem}', {holds}" for problem, holds in problems.items())
+    return (
+        figures.current_weather(read_table(spark, data_dir, "weather_daily"), WEATHER_MEASURES)
+        .withColumns({"before": rise_over(-1), "after": rise_over(1)})
+        .selectExpr("*", f"stack({len(problems)}, {listed}) AS (problem, holds)")
+        .where("holds")
+        .select("city", "date", "problem", *WEATHER_MEASURES, "ingested_at")
+    )
+
+
 def retail_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every version of each national retail figure, with the time during which it held."""
     loads = monthly_rows(read_table(spark, data_dir, "national_retail"), "index_value")

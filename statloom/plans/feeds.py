@@ -19,14 +19,7 @@ from statloom.codes import (
     WEATHER_VARIABLES,
 )
 from statloom.decoders.catalogs import CATALOGS, resolve_selection
-from statloom.decoders.cubes import (
-    ANY_CODE,
-    CUBES,
-    DENSE_CUBES,
-    SPARSE_CUBES,
-    first_code,
-    slice_cubes,
-)
+from statloom.decoders.cubes import CUBES, DENSE_CUBES, SPARSE_CUBES, first_code, slice_cubes
 from statloom.decoders.daily import DAILY, daily_rows
 from statloom.decoders.documents import (
     ROWS_PER_DOCUMENT,
@@ -37,7 +30,7 @@ from statloom.decoders.documents import (
 )
 from statloom.decoders.frames import check_frames, frame_scores
 from statloom.decoders.sdmx import SDMX, sdmx_observations
-from statloom.functions.labels import has_codes, is_tracked_keyword, recode
+from statloom.functions.labels import ANY_CODE, has_codes, has_tracked_keyword, recode
 from statloom.functions.periods import local_date, normalize_period, valid_date, valid_year
 from statloom.operators.panel import stack_sources
 from statloom.operators.reshape import unpivot_periods
@@ -338,7 +331,8 @@ def search_weekly(frames: DataFrame) -> Feed:
     """Weekly search interest in each country's tracked keywords."""
     checked = check_frames(frames.where(has_codes(kind="weekly", timeframe=WEEKLY_TIMEFRAME)))
     rows = (
-        _tracked_scores(checked)
+        frame_scores(checked)
+        .where(has_tracked_keyword())
         .withColumn("date", valid_date("label").cast("timestamp_ntz"))
         .selectExpr("date", "keyword", "search_interest", "country_code", _INGESTED_AT)
     )
@@ -354,16 +348,14 @@ def search_regional(frames: DataFrame) -> Feed:
     """
     checked = check_frames(frames.where(has_codes(kind="regional", timeframe=REGIONAL_TIMEFRAME)))
     checked = reject_unless(checked, F.array_size("keywords") == 1, "several_keywords")
-    rows = _tracked_scores(checked).selectExpr(
-        "label AS region", "search_interest", "country_code", "keyword", _INGESTED_AT
+    rows = (
+        frame_scores(checked)
+        .where(has_tracked_keyword())
+        .selectExpr("label AS region", "search_interest", "country_code", "keyword", _INGESTED_AT)
     )
     rejected = rejects(checked, *_FRAME_IDENTITY)
     return Feed("raw_search_regional", rows, rejected, counted_by=("country_code", "keyword"))
 
 
-def _tracked_scores(checked: DataFrame) -> DataFrame:
-    return frame_scores(checked).where(is_tracked_keyword(F.col("country_code"), F.col("keyword")))
-
-
 def _of(documents: DataFrame, *datasets: str) -> DataFrame:
     return documents.where(has_codes(dataset=datasets))

@@ -107,7 +107,7 @@ def monthly_temperatures(raw: DataFrame, *also_by: str) -> DataFrame:
     days = current_weather(raw, [*also_by, "temperature_2m_mean"])
     months = roll_up(
         days.where("temperature_2m_mean IS NOT NULL"),
-        [*also_by, "city", month_of_date("date").alias("month_no")],
+        [*also_by, "city", month_of_date("date")],
         means={"avg_temp_c": "temperature_2m_mean"},
         count="n_days",
     )
@@ -121,7 +121,7 @@ def area_weather(raw: DataFrame, cities: DataFrame) -> DataFrame:
     """
     city_months = roll_up(
         current_weather(raw, ["temperature_2m_mean", "precipitation_sum"]),
-        ["city", month_of_date("date").alias("month_no")],
+        ["city", month_of_date("date")],
         means={"temp_c": "temperature_2m_mean"},
         sums={"precipitation_mm": "precipitation_sum"},
     )

@@ -31,24 +31,23 @@ class Mart:
     order: tuple[str, ...] = ()
 
     def store(self, warehouse: Warehouse, *inputs: DataFrame) -> DataFrame:
-        """Rebuild the table from the rows of its inputs, and return it.
-
-        Files have no order, so the sort applies to what is returned and costs the write nothing.
-        """
+        """Rebuild the table from the rows of its inputs, and return it."""
         warehouse.replace(self.name, self.combine(*inputs))
-        stored = warehouse.register(self.name)
-        return panel.order_panel(stored, self.order) if self.order else stored
+        return warehouse.register(self.name)
 
     def build(self, warehouse: Warehouse, data_dir: str) -> DataFrame:
-        """Rebuild the table from the raw tables, after any mart that it reads."""
+        """Rebuild the table from the raw tables, after any mart that it reads; return it sorted."""
 
         def rows_of(model: StagingModel | Mart) -> DataFrame:
             if isinstance(model, StagingModel):
                 return model.read(warehouse.spark, data_dir)
-            model.build(warehouse, data_dir)
-            return warehouse.read(model.name)
+            return model.store(warehouse, *map(rows_of, model.inputs))
+
+        return self.in_order(rows_of(self))
 
-        return self.store(warehouse, *map(rows_of, self.inputs))
+    def in_order(self, stored: DataFrame) -> DataFrame:
+        """The rows as they are presented. Files have no order, so a write pays for no sort."""
+        return panel.order_panel(stored, self.order) if self.order else stored
 
 
 def retail_index(national: DataFrame, eurostat: DataFrame) -> DataFrame:
@@ -169,6 +168,17 @@ NICOTINE_PROFILES = Mart(
 SEARCH_WEEKLY = Mart("mart_search_weekly", search_weekly, (staging.SEARCH_WEEKLY,))
 SEARCH_REGIONAL = Mart("mart_search_regional", search_regional, (staging.SEARCH_REGIONAL,))
 
+# Each mart comes after those that it reads.
+MARTS = (
+    RETAIL_INDEX,
+    CONSUMER_TRENDS,
+    CONSUMER_BEHAVIOR,
+    WEATHER_RETAIL,
+    NICOTINE_PROFILES,
+    SEARCH_WEEKLY,
+    SEARCH_REGIONAL,
+)
+
 
 def mart_retail_index(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None

@@ -4,7 +4,7 @@ Unlike a plain load, a refresh lets a later fetch replace an earlier one. Its ma
 figure per key, and landing a response twice changes nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions.periods import normalize_period
+from statloom.operators.panel import stack_sources
 from statloom.operators.revisions import keep_latest
 from statloom.plans import feeds, marts, staging
 from statloom.plans.loads import store_feed
@@ -26,55 +27,107 @@ def refresh_weather_retail(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Refresh the retail index and weather marts from landed responses, and return the latter."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    documents = read_table(spark, data_dir, "landed_documents")
-    downloads = feeds.retail_trade(read_bulk_series(spark, data_dir))
-    offices = feeds.national_retail(documents)
-    offices = replace(offices, rows=offices.rows.withColumn("period", normalize_period("period")))
-    days = feeds.weather_daily(documents, read_table(spark, data_dir, "cities"))
-
-    eurostat, national, weather = _store_feeds(
-        warehouse,
-        _latest(downloads, _FIGURE, ties=["index_value"]),
-        _latest(offices, _FIGURE, ties=["index_value"]),
-        _latest(days, ["city", "date"], ties=days.provenance),
-    )
-    marts.RETAIL_INDEX.store(
-        warehouse, staging.NATIONAL_RETAIL.clean(national), staging.RETAIL_TRADE.clean(eurostat)
-    )
-    return marts.WEATHER_RETAIL.store(
-        warehouse, staging.WEATHER_DAILY.clean(weather), warehouse.read(marts.RETAIL_INDEX.name)
-    )
+    return _Refresh(spark, data_dir, warehouse_dir).run(marts.RETAIL_INDEX, marts.WEATHER_RETAIL)
 
 
 def refresh_consumer_marts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Refresh both consumer marts from landed responses, and return the one on behaviour."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    documents = read_table(spark, data_dir, "landed_documents")
-    bulk = read_bulk_series(spark, data_dir)
-
-    shares, balances, retail = _store_feeds(
-        warehouse,
-        _latest(feeds.buying_online(documents), ["vintage", *_FIGURE], ties=["pct_value"]),
-        _latest(feeds.consumer_confidence(documents), _FIGURE, ties=["pct_value"]),
-        _latest(feeds.retail_trade(bulk), _FIGURE, ties=["index_value"]),
-    )
-    shares = shares.withColumn("period", F.lpad("period", 4, "0"))
-    buying_online = staging.BUYING_ONLINE.clean(_as_survey(shares, "buying_online"))
-    confidence = staging.CONSUMER_CONFIDENCE.clean(_as_survey(balances, "confidence"))
-    marts.CONSUMER_TRENDS.store(warehouse, staging.RETAIL_TRADE.clean(retail), confidence)
-    return marts.CONSUMER_BEHAVIOR.store(warehouse, buying_online, confidence)
+    refresh = _Refresh(spark, data_dir, warehouse_dir)
+    return refresh.run(marts.CONSUMER_TRENDS, marts.CONSUMER_BEHAVIOR)
 
 
-def _latest(feed: feeds.Feed, keys: Sequence[str], ties: Sequence[str]) -> feeds.Feed:
-    return replace(feed, rows=keep_latest(feed.rows, keys, ["ingested_at", *ties]))
+def refresh_nicotine_profiles(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Refresh the nicotine mart from both countries' landed cubes, and return it."""
+    return _Refresh(spark, data_dir, warehouse_dir).run(marts.NICOTINE_PROFILES)
 
 
-def _store_feeds(warehouse: Warehouse, *wanted: feeds.Feed) -> list[DataFrame]:
-    return side_by_side(warehouse.spark, (partial(store_feed, feed, warehouse) for feed in wanted))
+def refresh_search_marts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Refresh both search marts from landed frames, and return the weekly one."""
+    return _Refresh(spark, data_dir, warehouse_dir).run(marts.SEARCH_REGIONAL, marts.SEARCH_WEEKLY)
+
+
+def refresh_all_marts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Refresh all seven marts from landed input, and report the rows that each then holds."""
+    refresh = _Refresh(spark, data_dir, warehouse_dir)
+    refresh.run(*marts.MARTS)
+    return stack_sources(
+        refresh.warehouse.read(mart.name).selectExpr(f"'{mart.name}' AS mart", "count(*) row_count")
+        for mart in marts.MARTS
+    )
 
 
-def _as_survey(rows: DataFrame, survey: str) -> DataFrame:
-    return rows.withColumn("survey", F.lit(survey))
+class _Refresh:
+    """Loads the raw tables behind some marts, and then builds those."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, warehouse_dir: str | None):
+        self.warehouse = Warehouse(spark, warehouse_dir)
+        self._spark = spark
+        self._data_dir = data_dir
+
+    def run(self, *wanted: marts.Mart) -> DataFrame:
+        """Store the marts in the order given, and return the last."""
+        loaders = {
+            staging.RETAIL_TRADE: self._retail_trade,
+            staging.NATIONAL_RETAIL: self._national_retail,
+            staging.WEATHER_DAILY: self._weather,
+            staging.BUYING_ONLINE: self._buying_online,
+            staging.CONSUMER_CONFIDENCE: self._confidence,
+            staging.NICOTINE_DEMOGRAPHICS: self._nicotine,
+            staging.SEARCH_WEEKLY: partial(self._search, feeds.search_weekly, "date"),
+            staging.SEARCH_REGIONAL: partial(self._search, feeds.search_regional, "region"),
+        }
+        models = [model for model in loaders if any(model in mart.inputs for mart in wanted)]
+        raw_tables = side_by_side(self._spark, (loaders[model] for model in models))
+        rows = {model: model.clean(raw) for model, raw in zip(models, raw_tables, strict=True)}
+        for mart in wanted:
+            rows[mart] = mart.store(self.warehouse, *(rows[model] for model in mart.inputs))
+        return wanted[-1].in_order(rows[wanted[-1]])
+
+    def _retail_trade(self) -> DataFrame:
+        feed = feeds.retail_trade(read_bulk_series(self._spark, self._data_dir))
+        return self._store_latest(feed, _FIGURE, "index_value")
+
+    def _national_retail(self) -> DataFrame:
+        feed = feeds.national_retail(self._read("landed_documents"))
+        respelt = feed.rows.withColumn("period", normalize_period("period"))
+        return self._store_latest(replace(feed, rows=respelt), _FIGURE, "index_value")
+
+    def _weather(self) -> DataFrame:
+        feed = feeds.weather_daily(self._read("landed_documents"), self._read("cities"))
+        return self._store_latest(feed, ["city", "date"], *feed.provenance)
+
+    def _buying_online(self) -> DataFrame:
+        feed = feeds.buying_online(self._read("landed_documents"))
+        raw = self._store_latest(feed, ["vintage", *_FIGURE], "pct_value")
+        year_as_text = F.lpad("period", 4, "0")
+        return raw.withColumns({"survey": F.lit("buying_online"), "period": year_as_text})
+
+    def _confidence(self) -> DataFrame:
+        feed = feeds.consumer_confidence(self._read("landed_documents"))
+        raw = self._store_latest(feed, _FIGURE, "pct_value")
+        return raw.withColumn("survey", F.lit("confidence"))
+
+    def _nicotine(self) -> DataFrame:
+        documents = self._read("landed_documents")
+        keys = ["year", "age_group", "gender", "product"]
+        both = feeds.nicotine_sweden(documents), feeds.nicotine_norway(documents)
+        return stack_sources(self._store_latest(feed, keys, "pct_users") for feed in both)
+
+    def _search(self, feed_of: Callable[[DataFrame], feeds.Feed], label: str) -> DataFrame:
+        feed = feed_of(self._read("search_frames"))
+        return self._store_latest(feed, ["country_code", "keyword", label], "search_interest")
+
+    def _read(self, table: str) -> DataFrame:
+        return read_table(self._spark, self._data_dir, table)
+
+    def _store_latest(self, feed: feeds.Feed, keys: Sequence[str], *ties: str) -> DataFrame:
+        latest = keep_latest(feed.rows, keys, ["ingested_at", *ties])
+        return store_feed(replace(feed, rows=latest), self.warehouse)

@@ -1,6 +1,7 @@
 WITH cells AS (
-    SELECT struct_pack(dataset, freq, indic_bt, indic_is, indic, nace_r2, size_emp, s_adj, unit, geo)
-               AS series,
+    SELECT struct_pack(
+               dataset, freq, indic_bt, indic_is, indic, nace_r2, size_emp, s_adj, unit, geo
+           ) AS series,
            fetched_at, heading, max(if(isnan(cell), NULL, cell)) AS cell
     FROM bulk_series UNPIVOT INCLUDE NULLS (cell FOR heading IN (COLUMNS('^p[0-9]{4}')))
     GROUP BY ALL

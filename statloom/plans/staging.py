@@ -71,10 +71,6 @@ def _surveyed(survey: str) -> str:
     return f"survey = '{survey}' AND {_reported('pct_value')}"
 
 
-def _calendar(day: str) -> tuple[str, str]:
-    return f"{rules.calendar_year(day)} AS year", f"{rules.calendar_month(day)} AS month"
-
-
 _IN_COUNTRIES = rules.is_one_of("country_code", COUNTRIES)
 _YEAR = f"{rules.period_year('period')} AS year"
 _MONTH = f"{rules.period_month('period')} AS month"
@@ -180,7 +176,7 @@ WEATHER_DAILY = StagingModel(
         "country_code",
         *(f"{rules.nan_to_null(measure)} AS {name}" for measure, name in WEATHER_NAMES.items()),
         "weathercode",
-        *_calendar("try_cast(date AS DATE)"),
+        *rules.date_parts("try_cast(date AS DATE)"),
         "ingested_at",
     ),
 )
@@ -196,7 +192,7 @@ SEARCH_TOP_TERMS = StagingModel(
         "lower(term) AS term",
         "rank",
         "score",
-        *_calendar("try_cast(week AS DATE)"),
+        *rules.date_parts("try_cast(week AS DATE)"),
         "ingested_at",
     ),
 )
@@ -208,7 +204,7 @@ SEARCH_WEEKLY = StagingModel(
     columns=(
         "country_code",
         "CAST(date AS DATE) AS week_start",
-        *_calendar("date"),
+        *rules.date_parts("date"),
         f"{rules.sunday_week('date')} AS week_of_year",
         "keyword",
         "search_interest",

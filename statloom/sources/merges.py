@@ -43,7 +43,7 @@ class KeyedTable:
     def append_new(
         self, warehouse: Warehouse, keys: DataFrame, complete: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Append a row for each of ``keys`` that isn't stored yet; ``complete`` derives the rows."""
+        """Append the ``keys`` that aren't stored yet, made into whole rows by ``complete``."""
         stored = self.stored_beside(warehouse, complete(keys))
         new = complete(self._without_keys_of(keys.distinct(), stored))
         if warehouse.is_partitioned(self.name):

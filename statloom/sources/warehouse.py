@@ -48,14 +48,15 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = Folder(spark, str(root or scratch_folder(spark, "warehouse")))
+        self._seen: dict[str, _Version] = {}
 
     def tables(self) -> list[str]:
         """The names of all tables."""
-        return [name for name in self.root.names() if self.has(name)]
+        return sorted(filter(self.has, self.root.names()))
 
     def has(self, name: str) -> bool:
         """Whether a write to table ``name`` has ever completed."""
-        return bool(self._version_files(name))
+        return self._current(name).number > 0
 
     def is_partitioned(self, name: str) -> bool:
         """Whether the table exists and was last written by partition."""
@@ -138,18 +139,22 @@ class Warehouse:
     def _paths(self, name: str, version: _Version, parts: Iterable[str]) -> list[str]:
         return [self._data(name, each) for part in parts for each in version.folders.get(part, [])]
 
-    def _version_files(self, name: str) -> list[str]:
-        return [each for each in self.root.names(f"{name}/versions") if each.endswith(".json")]
-
     def _current(self, name: str) -> _Version:
-        files = self._version_files(name)
-        if not files:
-            return _Version()
-        return _Version(**json.loads(self.root.read_text(f"{name}/versions/{files[-1]}")))
+        """The newest version. The folder is listed only if another writer may have added one."""
+        seen = self._seen.get(name)
+        if seen is None or self.root.has_file(_version_file(name, seen.number + 1)):
+            files = [file for file in self.root.names(f"{name}/versions") if file.endswith(".json")]
+            text = self.root.read_text(f"{name}/versions/{files[-1]}") if files else "{}"
+            self._seen[name] = _Version(**json.loads(text))
+        return self._seen[name]
 
     def _publish(
         self, name: str, previous: _Version, schema: StructType, folders: dict[str, list[str]]
     ) -> None:
         version = _Version(previous.number + 1, schema.jsonValue(), folders)
-        file = f"{name}/versions/{version.number:010d}.json"
-        self.root.create_text(file, json.dumps(vars(version)))
+        self.root.create_text(_version_file(name, version.number), json.dumps(vars(version)))
+        self._seen[name] = version
+
+
+def _version_file(table: str, number: int) -> str:
+    return f"{table}/versions/{number:010d}.json"

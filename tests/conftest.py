@@ -11,6 +11,8 @@ from statloom.sources.warehouse import Warehouse
 from tests.rough_tables import write_rough_tables
 from tests.support import write_table
 
+_JVM_FOR_SHORT_JOBS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,6 +25,9 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(folder / "catalog"))
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.driver.memory", "2g")
+        .config("spark.driver.extraJavaOptions", _JVM_FOR_SHORT_JOBS)
+        .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

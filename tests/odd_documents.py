@@ -80,7 +80,7 @@ CASES = {
     "negative offset": ("sparse", _dense(value={"-1": 1}), "wrong_shape", None),
     "empty offset": ("sparse", _dense(value={"": 1, "1": 1}), "wrong_shape", None),
     "text cell": ("sparse", _dense(value={"0": "1"}), "wrong_shape", None),
-    "sdmx": ("sdmx", sdmx({"0:0": {"0": [None], "1": [100.5, "x"]}, "1:0": {"0": [9]}}), "sound", 2),
+    "sdmx": ("sdmx", sdmx({"0:0": {"0": [None], "1": [1.5, "x"]}, "1:0": {"0": [9]}}), "sound", 2),
     "no series": ("sdmx", sdmx({}), "sound", 0),
     "no observations": ("sdmx", sdmx({"0:0": {}}), "sound", 0),
     "stray series": ("sdmx", sdmx({"0:0": {"0": [1]}, "2:0": {}}), "wrong_shape", None),

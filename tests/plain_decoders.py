@@ -166,7 +166,8 @@ def selections(decoded):
     """Each run's table and the code of each of its variables."""
     by_id = sorted(decoded, key=lambda each: each["doc_id"])
     listings = {each["run_id"]: each["content"] for each in sound(by_id, ["listing"], "vkm")}
-    metadata = {(m["run_id"], m["subject"]): m["content"] for m in sound(by_id, ["metadata"], "vkm")}
+    described = sound(by_id, ["metadata"], "vkm")
+    metadata = {(each["run_id"], each["subject"]): each["content"] for each in described}
     for run, tables in listings.items():
         for variable, offered in dict(metadata.get((run, *tables[:1]), [])).items():
             if variable in ("Toimiala", "Muuttuja", "Tiedot"):

@@ -26,12 +26,14 @@ _ALWAYS_FILLED = {
 }
 _WITH_UNIQUE_IDS = {"landed_documents", "search_frames", "cities"}
 _BAD_DAYS = ["2020-1-1", "2020-01-01 ", "2020-01-01\n", "2023-02-29", "0000-01-01", "2020-01-1T"]
+_BAD_MONTHS = ["2020-13", "2020M00", "2020-01\n", "٢٠٢٠-01", "7", "20", "+202-01", "2020-1", "2020"]
 _BAD_TEXT = {
-    "period": ["2020-13", "2020M00", "2020-01\n", "٢٠٢٠-01", "7", "20", "+202-01", "2020-1", "2020"],
+    "period": _BAD_MONTHS,
     "date": _BAD_DAYS,
     "week": _BAD_DAYS,
     "age_group": ["34-25", "10-99", "16-", "5-9", "29-30", "85-90"],
 }
+_SCORES = ("search_interest", "score")
 _DAMAGED_SHARE = 0.02
 
 
@@ -68,5 +70,8 @@ def _spoilt(row: dict, filled: set[str], dice: random.Random) -> dict:
 
 def _rival(row: dict) -> dict:
     """The same key and load time with other figures."""
-    is_figure = {c: isinstance(v, float) or c in ("search_interest", "score") for c, v in row.items()}
-    return {c: v + 1 if is_figure[c] and v is not None else v for c, v in row.items()}
+    return row | {
+        column: value + 1
+        for column, value in row.items()
+        if isinstance(value, float) or (isinstance(value, int) and column in _SCORES)
+    }

@@ -27,7 +27,7 @@ def test_a_report_takes_its_options_and_is_stored_under_its_name(small_dir, ware
 
 def test_times_without_a_zone_are_utc(tables, warehouse):
     loads = {"before": at("2024-02-29 23:59"), "after": at("2024-03-01 00:00")}
-    rows = [{"city": city, "date": "2020-01-01", "ingested_at": time} for city, time in loads.items()]
+    rows = [{"city": city, "date": "2020-01-01", "ingested_at": loads[city]} for city in loads]
     folders = ["--data", tables(weather_daily=rows), "--warehouse", warehouse.root.path]
     assert main(["refresh_weather_months", *folders, "--since", "2024-03-01"]) == 0
     months = warehouse.read("weather_city_months").select("city", "refreshed")

@@ -4,8 +4,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from statloom.decoders.cubes import ANY_CODE, CUBES, cube_cells, first_code, slice_cubes
+from statloom.decoders.cubes import CUBES, cube_cells, first_code, slice_cubes
 from statloom.decoders.documents import parse_documents
+from statloom.functions.labels import ANY_CODE
 from statloom.plans import landed
 from tests import plain_decoders as plain
 from tests.odd_documents import CASES, DOCUMENTS
@@ -27,7 +28,8 @@ def coordinates(codes):
 
 
 def test_odd_documents_get_their_status_and_bad_ones_are_quarantined(spark, tables, warehouse):
-    report = landed.validate_documents(spark, tables(landed_documents=DOCUMENTS), warehouse.root.path)
+    data_dir = tables(landed_documents=DOCUMENTS)
+    report = landed.validate_documents(spark, data_dir, warehouse.root.path)
     found = {name: (status, n) for _, name, _, status, n in rows_of(report)}
     assert found == {name: case[2:] for name, case in CASES.items()}
     assert_rows(
@@ -41,11 +43,11 @@ def test_odd_documents_get_their_status_and_bad_ones_are_quarantined(spark, tabl
 
 
 def test_validation(spark, rough_dir, decoded):
-    sizes = {each["doc_id"]: len(each["content"]) for each in decoded if "content" in each}
-    assert_rows(
-        landed.validate_documents(spark, rough_dir),
-        [(d["doc_id"], d["dataset"], d["kind"], d["status"], sizes.get(d["doc_id"])) for d in decoded],
-    )
+    def outcome(each):
+        n_values = len(each["content"]) if "content" in each else None
+        return each["doc_id"], each["dataset"], each["kind"], each["status"], n_values
+
+    assert_rows(landed.validate_documents(spark, rough_dir), map(outcome, decoded))
 
 
 @pytest.mark.parametrize(
@@ -152,7 +154,9 @@ def test_a_cube_may_have_more_cells_than_a_long_can_count(spark):
 
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
 @given(
-    axes=st.dictionaries(st.text(), st.lists(st.text(), min_size=1, max_size=3, unique=True), max_size=4),
+    axes=st.dictionaries(
+        st.text(), st.lists(st.text(), min_size=1, max_size=3, unique=True), max_size=4
+    ),
     values=st.lists(st.none() | st.floats(allow_nan=False, allow_infinity=False), min_size=20),
 )
 def test_both_layouts_of_a_cube_give_back_its_values_exactly(spark, axes, values):

@@ -78,7 +78,8 @@ def test_weather_sensitivity_is_the_least_squares_fit(spark, rough_dir):
     for (area, month), (temp, rain, index) in complete.items():
         before = complete.get((area, f"{int(month[:4]) - 1}{month[4:]}"))
         if before and before[2]:
-            usable[area].append((1, temp - before[0], rain - before[1], 100 * (index / before[2] - 1)))
+            growth = 100 * (index / before[2] - 1)
+            usable[area].append((1, temp - before[0], rain - before[1], growth))
 
     def fit(months):
         if len(months) < 12:
@@ -102,10 +103,11 @@ def test_inputs_that_are_constant_or_alike_give_no_coefficients(spark, tables):
         for area in rain
         for n in range(30)
     ]
+    retail = [row for area in rain for row in national_series(area, 2020, range(90, 120))]
     data_dir = tables(
         weather_daily=days,
         cities=[{"city": area, "area_code": area} for area in rain],
-        national_retail=[row for area in rain for row in national_series(area, 2020, range(90, 120))],
+        national_retail=retail,
         retail_trade=[],
     )
     fitted = weather.weather_retail_sensitivity(spark, data_dir)

@@ -25,7 +25,8 @@ def apply(spark):
 @pytest.mark.parametrize("ansi", [True, False])
 def test_only_real_days_written_in_full_are_valid(apply, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
-    bad = [None, "", "2023-02-29", "2024-2-1", "2024-02-01\n", "2024-02-01T00", "2024", "0000-01-01"]
+    bad = [None, "", "2023-02-29", "2024-2-1", "2024", "0000-01-01"]
+    bad += ["2024-02-01\n", "2024-02-01T00"]
     found = apply(periods.valid_date("x"), ["2024-02-29", *bad])
     assert found == [date(2024, 2, 29)] + [None] * len(bad)
 
@@ -54,13 +55,18 @@ def test_local_date_has_no_daylight_saving(apply):
 
 
 def test_keywords_are_classified_by_their_exact_text(apply):
-    keywords = ["nuuska", "nikotinpåsar", "ZYN", "zyn", "nikotinpåsar", None]
+    keywords = ["nuuska", "nikotinpåsar", "ZYN", "zyn", "nikotinpa\u030asar", None]
     categories = ["Snus", "Nicotine Pouches", "Nicotine Pouches", None, None, None]
     assert apply(labels.product_category(F.col("x")), keywords) == categories
     kinds = ["ZYN Brand" if keyword == "ZYN" else "Category Search" for keyword in keywords]
     assert apply(labels.search_type(F.col("x")), keywords) == kinds
 
 
+def test_codes_may_hold_any_character(apply):
+    codes = ["it's", "a\\b", "${spark.app.name}", "å\n"]
+    assert apply(labels.has_codes(x=codes), [*codes, "ab"]) == [True] * 4 + [False]
+
+
 def test_an_unknown_code_takes_the_default_or_is_an_error(apply, spark):
     assert apply(labels.recode(F.col("x"), {"1": "a"}, "b"), ["1", "9", None]) == ["a", "b", "b"]
     assert apply(labels.recode(F.col("x"), {"1": "a"}, strict=True), ["1"]) == ["a"]
@@ -69,11 +75,13 @@ def test_an_unknown_code_takes_the_default_or_is_an_error(apply, spark):
 
 
 def test_easter_including_its_extreme_and_exceptional_years(apply):
-    known = "1818-03-22 1943-04-25 1954-04-18 1981-04-19 2008-03-23 2024-03-31 2025-04-20 2049-04-18"
-    days = [date.fromisoformat(day) for day in known.split()]
+    extreme = ["1818-03-22", "1943-04-25", "2008-03-23"]
+    exceptional = ["1954-04-18", "1981-04-19", "2049-04-18"]
+    days = [date.fromisoformat(day) for day in [*extreme, *exceptional, "2024-03-31", "2025-04-20"]]
     assert apply(holidays.easter_sunday(F.col("x")), [day.year for day in days], "int") == days
 
 
 def test_easter_shopping_is_shared_between_march_and_april(apply):
     share = holidays.easter_share(F.col("x"), F.lit(date(2021, 4, 4)))
-    assert apply(share, [date(2021, month, 1) for month in (2, 3, 4, 5)], "date") == [0, 5 / 8, 3 / 8, 0]
+    first_days = [date(2021, month, 1) for month in (2, 3, 4, 5)]
+    assert apply(share, first_days, "date") == [0, 5 / 8, 3 / 8, 0]

@@ -31,9 +31,9 @@ def named(rows, *columns):
     return [dict(zip(columns, row, strict=True)) for row in rows]
 
 
-def latest(rows, value):
-    in_order = sorted(rows, key=lambda row: (row["ingested_at"], row[value]))
-    return list({(r["country_code"], r["period"].replace("M", "-")): r for r in in_order}.values())
+def latest(rows, value, keys=("country_code", "period")):
+    in_order = sorted(rows, key=lambda r: (r["ingested_at"], r[value] is not None, r[value]))
+    return list({tuple(row[key] for key in keys): row for row in in_order}.values())
 
 
 def latest_downloads(data_dir):
@@ -81,7 +81,8 @@ def test_report_describes_the_stored_tables(loaded):
 
 
 def test_rows_are_counted_per_vintage_and_in_total(loaded, decoded):
-    counts = {v: len(list(plain.buying_online(decoded, [v]))) for v in ("isoc_ec_ibuy", "isoc_ec_ib20")}
+    vintages = "isoc_ec_ibuy", "isoc_ec_ib20"
+    counts = {vintage: len(list(plain.buying_online(decoded, [vintage]))) for vintage in vintages}
     assert_rows(
         loaded.read("raw_buying_online_counts").select("vintage", "n_rows"),
         [*counts.items(), (None, sum(counts.values()))],
@@ -155,9 +156,11 @@ def test_an_unknown_load_is_refused(spark, small_dir):
 def test_weather_refresh_builds_its_marts_from_the_latest_fetches(
     spark, rough_dir, decoded, tables, warehouse
 ):
-    days = plain.weather_daily(decoded, read_rows(rough_dir, "cities"))
-    latest_days = {(day["city"], day["date"]): day for day in named(days, *SCHEMAS["weather_daily"])}
+    cities = read_rows(rough_dir, "cities")
+    days = named(plain.weather_daily(decoded, cities), *SCHEMAS["weather_daily"])
+    latest_days = {(day["city"], day["date"]): day for day in days}
     offices = named(plain.national_retail(decoded), *SCHEMAS["national_retail"])
+    offices = [{**row, "period": row["period"].replace("M", "-")} for row in offices]
     raw_dir = tables(
         retail_trade=latest_downloads(rough_dir),
         national_retail=latest(offices, "index_value"),
@@ -189,3 +192,23 @@ def test_consumer_refresh_builds_its_marts_from_the_latest_fetches(
     assert_rows(returned, duck(raw_dir, crosscheck_sql("mart_consumer_behavior")))
     trends = "mart_consumer_trends"
     assert_rows(warehouse.read(trends), duck(raw_dir, crosscheck_sql(trends)))
+
+
+def test_a_full_refresh_stores_every_mart_with_one_row_per_figure(
+    spark, rough_dir, decoded, tables, warehouse
+):
+    def scores(load, label):
+        rows = duck(rough_dir, crosscheck_sql(load)).to_pylist()
+        return latest(rows, "search_interest", ["country_code", "keyword", label])
+
+    use = [*plain.nicotine_sweden(decoded), *plain.nicotine_norway(decoded)]
+    group = ["country_code", "year", "age_group", "gender", "product"]
+    raw_dir = tables(
+        nicotine_surveys=latest(named(use, *SCHEMAS["nicotine_surveys"]), "pct_users", group),
+        search_weekly=scores("load_search_weekly", "date"),
+        search_regional=scores("load_search_regional", "region"),
+    )
+    counts = dict(rows_of(refresh.refresh_all_marts(spark, rough_dir, warehouse.root.path)))
+    assert len(counts) == 7 and all(counts.values())
+    for mart in ("mart_nicotine_profiles", "mart_search_weekly", "mart_search_regional"):
+        assert_rows(warehouse.read(mart), duck(raw_dir, crosscheck_sql(mart)))

@@ -18,15 +18,7 @@ from statloom.models.level_shifts import detect_level_shifts
 from statloom.models.nowcast import nowcast_retail_index
 from statloom.models.online_share import disaggregate_online_share
 from statloom.models.weather_codes import impute_weather_codes
-from tests.support import (
-    NAN,
-    assert_rows,
-    duck,
-    national_series,
-    period,
-    read_rows,
-    rows_of,
-)
+from tests.support import NAN, assert_rows, duck, national_series, period, read_rows, rows_of
 
 SEASON = np.log([0.88, 0.85, 0.95, 0.97, 1.02, 1.04, 1.02, 1.01, 0.98, 1.0, 1.04, 1.24])
 HEADLINE = {"indic_bt": "VOL_SLS", "nace_r2": "G47", "s_adj": "NSA", "unit": "I15"}
@@ -38,7 +30,8 @@ def current_weather(data_dir):
 
 def national_figures(data_dir):
     current = duck(data_dir, crosscheck_sql("current_figures")).to_pylist()
-    return {(r["country_code"], r["period"]): r["value"] for r in current if r["origin"] == "national"}
+    national = [row for row in current if row["origin"] == "national"]
+    return {(row["country_code"], row["period"]): row["value"] for row in national}
 
 
 def plain_logs(seed, n_years=14, noise=0.005):
@@ -82,7 +75,7 @@ def test_balanced_temperatures_are_the_penalised_least_squares_fit(spark, rough_
         observed = {key: mean(temps) for key, temps in days.items() if len(temps) >= 20}
         cities, months = Counter(key[0] for key in observed), Counter(key[1] for key in observed)
         equations = [*observed, *((city,) for city in cities)]
-        design = np.array([[name in each for name in [*months, *cities]] for each in equations], float)
+        design = [[float(name in each) for name in [*months, *cities]] for each in equations]
         solution = np.linalg.lstsq(design, [*observed.values()] + [0] * len(cities))[0].tolist()
         expected += [(country, *month, level) for month, level in zip(months.items(), solution)]
     assert_rows(balance_country_temperature(spark, rough_dir), expected)
@@ -103,7 +96,8 @@ def test_the_monthly_share_is_the_smoothest_path_with_the_yearly_means(spark, ta
         means = np.array([years == year for year in known]) / 12
         system = np.block([[steps.T @ steps, means.T], [means, np.zeros((len(known),) * 2)]])
         path = np.linalg.solve(system, [0] * len(years) + [*known.values()]).tolist()
-        expected += [(code, y, n % 12 + 1, known.get(y), path[n]) for n, y in enumerate(years.tolist())]
+        for n, year in enumerate(years.tolist()):
+            expected.append((code, year, n % 12 + 1, known.get(year), path[n]))
     odd = [{**rows[0], "period": "2021-Q1"}, {**rows[0], "country_code": None}]
     assert_rows(disaggregate_online_share(spark, tables(consumer_surveys=rows + odd)), expected)
 
@@ -130,8 +124,8 @@ def test_forecasts_are_finite_and_blind_to_the_forecast_year(spark, tables):
         *national_series("short", 2023, history[:23]),
         *national_series("ended", 2021, history),
     ]
-    forecasts = defaultdict(list)
-    for code, _, _, value in sorted(rows_of(forecast_retail_index(spark, tables(national_retail=rows)))):
+    forecasts, data_dir = defaultdict(list), tables(national_retail=rows)
+    for code, _, _, value in sorted(rows_of(forecast_retail_index(spark, data_dir))):
         forecasts[code].append(value)
     assert set(forecasts) == {"seen", "tempted", "zeros", "infinite", "januaries"}
     assert all(len(year) == 12 and np.isfinite(year).all() for year in forecasts.values())
@@ -153,7 +147,8 @@ def test_nowcasts_beat_last_years_month_and_never_look_ahead(spark, sample_dir,
     for row in retail:
         if row["index_value"] and (row["period"] or "").replace("M", "-") >= "2025-06":
             row["index_value"] *= 1.3
-    others = {name: read_rows(sample_dir, name) for name in ("consumer_surveys", "weather_daily", "cities")}
+    unchanged = "consumer_surveys", "weather_daily", "cities"
+    others = {name: read_rows(sample_dir, name) for name in unchanged}
     changed = sorted(rows_of(nowcast_retail_index(spark, tables(national_retail=retail, **others))))
     moved = {old[1] for old, new in zip(found, changed, strict=True) if abs(old[4] - new[4]) > 1e-9}
     assert min(moved) == "2025-07"
@@ -172,7 +167,8 @@ def test_weather_codes_are_learned_from_earlier_years_only(spark, rough_dir, tab
     learned = Counter(day["weathercode"] for day in days if day["date"].year < 2025)
     del learned[None]
     found = sorted(rows_of(impute_weather_codes(spark, rough_dir)))
-    assert [row[:3] for row in found] == sorted((d["city"], d["date"], d["weathercode"]) for d in asked)
+    passed_through = [(day["city"], day["date"], day["weathercode"]) for day in asked]
+    assert [row[:3] for row in found] == sorted(passed_through)
     assert {row[3] for row in found} <= set(learned)
     actual, predicted = np.array([row[2:] for row in found if row[2] is not None]).T
     assert (actual == predicted).mean() > (actual == learned.most_common(1)[0][0]).mean() + 0.35
@@ -217,7 +213,8 @@ def test_few_different_climates_each_get_a_zone(spark, tables, climates):
 def test_planted_shifts_are_found_and_spikes_are_not(spark, tables):
     months = np.arange(168)
     logs = {f"steady {seed}": plain_logs(seed, noise=0.012) for seed in range(20)}
-    logs["up and down"] = plain_logs(20) + np.log(1.1) * (months >= 50) + np.log(0.8) * (months >= 131)
+    two_shifts = np.log(1.1) * (months >= 50) + np.log(0.8) * (months >= 131)
+    logs["up and down"] = plain_logs(20) + two_shifts
     logs["spike"] = plain_logs(21) + 0.4 * (months == 70)
     logs["after a gap"] = np.where(abs(months - 90) < 3, NAN, plain_logs(22) + 0.15 * (months > 90))
     logs["late office"] = np.where(months < 100, NAN, plain_logs(23) + np.log(1.2))

@@ -15,6 +15,8 @@ from statloom.operators.skew import join_on, lookup_join, many_to_many_join
 from statloom.operators.timeline import as_of_join
 from tests.support import LOADED, NAN, assert_rows, local_table, rows_of
 
+TIMED_VALUES = "key string, at timestamp, value int"
+
 
 @pytest.fixture
 def table(spark):
@@ -155,7 +157,7 @@ def test_version_history(table, either_plan):
         ends = [start for _, start in changes[1:]] + [None]
         expected += [(key, n + 1, *change, ends[n]) for n, change in enumerate(changes)]
 
-    rows = table("key string, at timestamp, value int", [(k, seconds_later(s), v) for k, s, v in loads])
+    rows = table(TIMED_VALUES, [(key, seconds_later(s), value) for key, s, value in loads])
     assert_rows(version_history(rows, ["key"], "at", "value"), expected)
 
 
@@ -170,7 +172,7 @@ def test_as_of_join(table, either_plan):
 
     joined = as_of_join(
         table("key string, at timestamp", [(key, seconds_later(s)) for key, s in moments]),
-        table("key string, at timestamp, value int", [(k, seconds_later(s), v) for k, s, v in facts]),
+        table(TIMED_VALUES, [(key, seconds_later(s), value) for key, s, value in facts]),
         ["key"],
         "at",
         "value",

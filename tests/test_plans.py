@@ -20,7 +20,7 @@ def whole_plans(configure):
 
 
 @pytest.mark.parametrize("job", [name for name in JOBS if name.startswith("decode_")])
-def test_decoders_parse_each_body_once_in_the_jvm_without_a_shuffle(spark, small_dir, job):
+def test_bodies_are_parsed_once_in_the_jvm_without_a_shuffle(spark, small_dir, as_if_large, job):
     plan = plan_of(spark, small_dir, job)
     assert plan.count("parseJson") == 1
     assert "EqualTo(kind," in plan
@@ -67,4 +67,9 @@ def test_every_job_runs_on_empty_tables(spark, tables):
     data_dir = tables(bulk_series=[], **dict.fromkeys(SCHEMAS, []))
     counts = side_by_side(spark, (partial(count_rows, job) for job in JOBS.values()))
     reports = {name: n for name, n in zip(JOBS, counts, strict=True) if n}
-    assert reports == {"run_all_loads": 12, "build_warehouse": 18, "audit_load_counts": 4}
+    assert reports == {
+        "run_all_loads": 12,
+        "build_warehouse": 18,
+        "refresh_all_marts": 7,
+        "audit_load_counts": 4,
+    }

@@ -32,9 +32,9 @@ def test_an_absent_table_or_column_is_named(spark, tmp_path):
 
 
 def test_bundles_give_back_every_document_unchanged(spark, tables, tmp_path):
-    bodies = [None, "", " \n", "a\r\nb\rc  \t", "﻿😀\0\\u0041", "x" * 2_000_000]
-    fetched_at = at("2025-01-01 00:00:00.000001")
-    documents = [document(n, "dense", b, "07129", fetched_at=fetched_at) for n, b in enumerate(bodies)]
+    bodies = [None, "", " \n", "a\r\nb\rc\u2028 \t", "\ufeff😀\0\\u0041", "x" * 2_000_000]
+    tags = {"dataset": "07129", "fetched_at": at("2025-01-01 00:00:00.000001")}
+    documents = [document(n, "dense", body, **tags) for n, body in enumerate(bodies)]
     stored = read_table(spark, tables(landed_documents=documents), "landed_documents")
     landing.write_bundles(stored, f"{tmp_path}/landing")
     assert_rows(landing.scan_bundles(spark, f"{tmp_path}/landing"), rows_of(stored))
