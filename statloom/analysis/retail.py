@@ -81,17 +81,8 @@ def reconcile_retail_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _both_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each place's ``own`` and ``fallback`` current figure per reported month, side by side."""
-    figure = F.struct("ingested_at", "retail_index", "data_source")
-    is_national = F.col("is_national")
-    return (
-        figures.reported_months(figures.read_retail_candidates(spark, data_dir))
-        .groupBy(*PLACE_MONTH)
-        .agg(
-            F.max(F.when(is_national, figure)).alias("own"),
-            F.max(F.when(~is_national, figure)).alias("fallback"),
-        )
-    )
+    candidates = figures.read_retail_candidates(spark, data_dir)
+    return figures.retail_by_source(figures.reported_months(candidates))
 
 
 def retail_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

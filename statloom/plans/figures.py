@@ -8,6 +8,7 @@ area, each on its own.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statloom.codes import FALLBACK_SOURCE, FIRST_YEAR, HEADLINE_SERIES, WEATHER_MEASURES
 from statloom.functions.labels import has_codes
@@ -51,6 +52,15 @@ def read_retail_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def retail_by_source(candidates: DataFrame) -> DataFrame:
+    """Each source's current figure per place and month, as structs ``own`` and ``fallback``."""
+    figure = "max(struct(ingested_at, retail_index, data_source))"
+    return candidates.groupBy(*PLACE_MONTH).agg(
+        F.expr(f"{figure} FILTER (WHERE is_national) AS own"),
+        F.expr(f"{figure} FILTER (WHERE NOT is_national) AS fallback"),
+    )
+
+
 def reported_months(rows: DataFrame) -> DataFrame:
     """The monthly rows from the first reported year on."""
     return rows.where(f"month_no >= {january(FIRST_YEAR)}")

@@ -25,6 +25,8 @@ from statloom.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
+ROOT_SETTING = "spark.statloom.warehouse.dir"
+
 _PART = "part"
 _WHOLE_TABLE = "all"
 
@@ -43,11 +45,15 @@ class _Version:
 
 
 class Warehouse:
-    """A folder of tables. Without a ``root`` it is a new one in the session's shared folder."""
+    """A folder of tables.
+
+    It lies at ``root``, else where ``ROOT_SETTING`` says, else in a new part of the shared folder.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = Folder(spark, str(root or scratch_folder(spark, "warehouse")))
+        root = root or spark.conf.get(ROOT_SETTING, None) or scratch_folder(spark, "warehouse")
+        self.root = Folder(spark, str(root))
         self._seen: dict[str, _Version] = {}
 
     def tables(self) -> list[str]:
@@ -96,7 +102,7 @@ class Warehouse:
             log.warning("%s: no rows arrived, so the previous table stays", name)
         else:
             self._publish(name, version, rows.schema, {_WHOLE_TABLE: [write_id]})
-            log.info("%s: wrote %d rows", name, n_rows)
+            log.info("%s: wrote %d rows in %s", name, n_rows, self.root.path)
         return n_rows
 
     def append(self, name: str, rows: DataFrame) -> None:

@@ -41,6 +41,20 @@ def plain_logs(seed, n_years=14, noise=0.005):
     return np.log(100) + 0.002 * months + np.tile(SEASON, n_years) + jitter
 
 
+def retail_tables(tables, national_logs, eurostat_logs):
+    """Both retail tables, from the logarithms of each place's series since 2012."""
+
+    def rows(logs, **tags):
+        return [
+            {"country_code": code, "period": period(month_no), "index_value": value, **tags}
+            for code, series in logs.items()
+            for month_no, value in enumerate(np.exp(series), start=2012 * 12)
+        ]
+
+    national, eurostat = rows(national_logs, source="SCB"), rows(eurostat_logs, **HEADLINE)
+    return tables(national_retail=national, retail_trade=eurostat)
+
+
 def test_keyword_scales_follow_every_pair_of_frame_and_link(spark, rough_dir):
     timeframes = {f["frame_id"]: f["timeframe"] for f in read_rows(rough_dir, "search_frames")}
     frames = defaultdict(Counter)
@@ -218,12 +232,8 @@ def test_planted_shifts_are_found_and_spikes_are_not(spark, tables):
     logs["spike"] = plain_logs(21) + 0.4 * (months == 70)
     logs["after a gap"] = np.where(abs(months - 90) < 3, NAN, plain_logs(22) + 0.15 * (months > 90))
     logs["late office"] = np.where(months < 100, NAN, plain_logs(23) + np.log(1.2))
-    national = [row for code, y in logs.items() for row in national_series(code, 2012, np.exp(y))]
-    eurostat = national_series("late office", 2012, np.exp(plain_logs(23)), **HEADLINE)
-    for row in eurostat:
-        del row["source"]
-
-    shifts = detect_level_shifts(spark, tables(national_retail=national, retail_trade=eurostat))
+    data_dir = retail_tables(tables, logs, {"late office": plain_logs(23)})
+    shifts = detect_level_shifts(spark, data_dir)
     found = rows_of(shifts.select("origin", "country_code", "period", "cause", "shift_pct"))
     assert sorted(found) == [
         ("merged", "late office", "2020-05", "source_change", pytest.approx(20, abs=2)),
@@ -233,6 +243,18 @@ def test_planted_shifts_are_found_and_spikes_are_not(spark, tables):
     ]
 
 
+def test_the_second_source_tells_a_new_base_from_a_real_slump(spark, tables):
+    economy, later = plain_logs(24, noise=0.012), np.arange(168) >= 99
+    national = {"slump": economy - 0.3 * later, "office": economy + 0.05 * later, "other": economy}
+    eurostat = {"slump": economy - 0.3 * later, "office": economy, "other": economy - 0.1 * later}
+    shifts = detect_level_shifts(spark, retail_tables(tables, national, eurostat))
+    found = rows_of(shifts.select("origin", "country_code", "period", "evidence", "shift_pct"))
+    assert sorted(found) == [
+        ("eurostat", "other", "2020-04", "source_ratio", pytest.approx(-9.5, abs=0.1)),
+        ("national", "office", "2020-04", "source_ratio", pytest.approx(5.1, abs=0.1)),
+    ]
+
+
 def test_planted_calendar_effects_outliers_and_drift_are_removed(spark, tables):
     months = [(year, month) for year in range(2012, 2026) for month in range(1, 13)]
     saturdays = np.array([sum(week[5] > 0 for week in calendar.monthcalendar(*m)) for m in months])

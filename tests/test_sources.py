@@ -9,7 +9,7 @@ from statloom import session
 from statloom.sources import landing
 from statloom.sources.merges import KeyedTable
 from statloom.sources.tables import InputError, read_table
-from statloom.sources.warehouse import Warehouse
+from statloom.sources.warehouse import ROOT_SETTING, Warehouse
 from tests.support import assert_rows, at, document, rows_of
 
 FIGURES = KeyedTable("figures", keys=("key",), partition="key DIV 10", order=("load",))
@@ -63,6 +63,12 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     assert Warehouse(spark).root.path.startswith(session.shared_folder(spark))
 
 
+def test_jobs_share_the_warehouse_that_the_session_names(spark, configure, warehouse):
+    configure({ROOT_SETTING: warehouse.root.path})
+    Warehouse(spark).replace("t", spark.range(2))
+    assert warehouse.read("t").count() == 2
+
+
 def test_replacing_changes_rows_and_schema_but_not_an_earlier_read(spark, warehouse):
     assert warehouse.replace("t", spark.range(3)) == 3
     earlier = warehouse.read("t")
