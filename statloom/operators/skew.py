@@ -38,17 +38,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_weight: int = 1) ->
     """
     if not is_large(rows):
         return None
-    spark = rows.sparkSession
-    per_task = max(1, setting(spark, ROWS_PER_TASK) // row_weight)
-    hot = (
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / per_task).alias("slices"))
-        .where("slices > 1")
-        .orderBy(F.desc("slices"))
-        .limit(MAX_HOT_KEYS)
-        .toArrow()
-    )
-    return F.broadcast(spark.createDataFrame(hot)) if hot.num_rows else None
+    per_task = max(1, setting(rows.sparkSession, ROWS_PER_TASK) // row_weight)
+    return _hottest(rows.groupBy(*keys).agg(F.ceil(F.count("*") / per_task).alias("slices")))
 
 
 def join_on(
@@ -91,26 +82,40 @@ def lookup_join(
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join in which a key can be hot on either side, or on both.
+    """A left join in which both sides repeat keys, so that a key is hot by its result rows.
 
-    One side's rows of a hot key are dealt into slices, and the other side's rows of that key are
-    copied to every slice. Ordinary keys are neither split nor copied.
+    A hot key's result is cut into a grid of tiles, as nearly square as possible because that copies
+    the fewest rows. Each side is dealt along one edge of the grid and copied along the other.
     """
     right = right.dropna(subset=list(keys))
-    hot_left, hot_right = find_hot_keys(left, keys), find_hot_keys(right, keys)
-    slices = []
-    if hot_left is not None:
-        left, right = _deal(left, hot_left, keys, "_left"), _copy(right, hot_left, keys, "_left")
-        right = right.drop("slices")
-        slices.append("_left")
-    if hot_right is None:
-        return left.join(right, [*keys, *slices], "left").drop(*slices)
-
-    left, right = _copy(left, hot_right, keys, "_right"), _deal(right, hot_right, keys, "_right")
-    slices.append("_right")
-    joined = left.join(right.withColumn("_found", F.lit(True)), [*keys, *slices], "left")
-    # A copied row has partners in some slice, so a copy that found none is no unmatched row.
-    return joined.where("_found OR slices = 1").drop("_found", "slices", *slices)
+    grids = _grids(left, right, keys) if is_large(left) or is_large(right) else None
+    if grids is None:
+        return left.join(right, list(keys), "left")
+
+    down, across = (grids.selectExpr(*keys, f"{edge} AS slices") for edge in ("down", "across"))
+    left = _copy(_deal(left, down, keys, "_down"), across, keys, "_across")
+    right = _copy(_deal(right, across, keys, "_across"), down, keys, "_down").drop("slices")
+    joined = left.join(right.withColumn("_found", F.lit(True)), [*keys, "_down", "_across"], "left")
+    # A copied left row has partners in some tile, so a copy that found none is no unmatched row.
+    return joined.where("_found OR slices = 1").drop("_found", "slices", "_down", "_across")
+
+
+def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    per_task = setting(left.sparkSession, ROWS_PER_TASK)
+    return _hottest(
+        left.groupBy(*keys)
+        .agg(F.count("*").alias("n_left"))
+        .join(right.groupBy(*keys).agg(F.count("*").alias("n_right")), list(keys), "left")
+        .fillna({"n_right": 1})
+        .selectExpr("*", f"ceil(n_left / {per_task} * n_right) AS slices")
+        .selectExpr("*", "least(slices, ceil(sqrt(slices / n_right * n_left))) AS down")
+        .selectExpr(*keys, "slices", "down", "ceil(slices / down) AS across")
+    )
+
+
+def _hottest(sliced_keys: DataFrame) -> DataFrame | None:
+    hot = sliced_keys.where("slices > 1").orderBy(F.desc("slices")).limit(MAX_HOT_KEYS).toArrow()
+    return F.broadcast(sliced_keys.sparkSession.createDataFrame(hot)) if hot.num_rows else None
 
 
 def _with_slices(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -36,21 +36,26 @@ class StagingModel:
         return self.clean(read_table(spark, data_dir, self.source))
 
     def publish(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Publish the view, report its rejects, and return it.
+        """Define the view, and return it."""
+        self.define(spark, data_dir)
+        return spark.table(self.name)
+
+    def define(self, spark: SparkSession, data_dir: str) -> int:
+        """Define the view and that of its rejects, and report how many rows it rejects now.
 
-        The view is defined by SQL text, so every read sees the raw table's files as they then are.
+        Both are SQL text, so every read sees the raw table's files as they then are.
         """
         raw = read_table(spark, data_dir, self.source)
         create = "CREATE OR REPLACE TEMPORARY VIEW {} AS SELECT {} FROM {} WHERE {}".format
         source = table_sql(data_dir, self.source)
         spark.sql(create(self.name, ", ".join(self.columns), source, self._kept))
-        if self.malformed:
-            rejected = f"({self.wanted}) AND ({self.malformed})"
-            spark.sql(create(f"{self.name}_rejects", "*", source, rejected))
-            n_rejected = raw.where(rejected).count()
-            level = logging.WARNING if n_rejected else logging.INFO
-            log.log(level, "%s: rejected %d rows, see %s_rejects", self.name, n_rejected, self.name)
-        return spark.table(self.name)
+        if self.malformed is None:
+            return 0
+        rejected = f"({self.wanted}) AND ({self.malformed})"
+        spark.sql(create(f"{self.name}_rejects", "*", source, rejected))
+        if n_rejected := raw.where(rejected).count():
+            log.warning("%s: rejected %d rows, see %s_rejects", self.name, n_rejected, self.name)
+        return n_rejected
 
     @property
     def _kept(self) -> str:

@@ -81,7 +81,9 @@ def test_a_failure_skips_only_its_dependants_and_a_rerun_completes(spark, tables
     assert warehouse.read("mart_retail_index").count() == 7
     assert warehouse.has("mart_consumer_trends") and not warehouse.has("mart_weather_retail")
 
-    data_dir = tables(national_retail=[national("2020M01", 1.0)])
+    data_dir = tables(national_retail=[national("2020M01", 1.0), national("n/a", 1.0)])
     report = rows_of(build.build_warehouse(spark, data_dir, warehouse.root.path))
     assert len(report) == 18
     assert {model for model, _, n in report if n} == {"stg_national_retail", "mart_retail_index"}
+    rejecting = warehouse.read(build.BUILD_REPORT).where("rejected_rows > 0")
+    assert rows_of(rejecting) == [("stg_national_retail", "staging", 1, 1)]

@@ -7,9 +7,9 @@ from hypothesis import strategies as st
 from statloom.decoders.cubes import CUBES, cube_cells, first_code, slice_cubes
 from statloom.decoders.documents import parse_documents
 from statloom.functions.labels import ANY_CODE
-from statloom.plans import landed
+from statloom.plans import landed, loads
 from tests import plain_decoders as plain
-from tests.odd_documents import CASES, DOCUMENTS
+from tests.odd_documents import CASES, DOCUMENTS, sdmx
 from tests.support import assert_rows, at, cube, document, local_table, read_rows, rows_of
 
 
@@ -152,6 +152,22 @@ def test_a_cube_may_have_more_cells_than_a_long_can_count(spark):
     assert rows_of(cells) == [("a=0|b=9|c=0|d=0|e=0|f=0|g=1|h=2",)]
 
 
+def test_documents_of_several_megabytes_are_decoded_whole(spark, tables):
+    codes = [str(n) for n in range(150_000)]
+    values = list(range(len(codes)))
+    axes = {"indic": ["BS-CSMCI"], "s_adj": ["SA"], "geo": ["SE"], "time": codes}
+    data_dir = tables(
+        landed_documents=[
+            document(1, "sparse", cube(axes, dict(enumerate(values))), "ei_bsco_m"),
+            document(2, "daily", {"daily": {"time": codes, "x": values}}),
+            document(3, "sdmx", sdmx({"0:0": {code: [1] for code in codes}}, codes)),
+        ]
+    )
+    decoders = landed.decode_sparse_cubes, landed.decode_daily_arrays, landed.decode_sdmx_series
+    for job in (*decoders, loads.load_consumer_confidence):
+        assert job(spark, data_dir).toArrow().num_rows == len(codes)
+
+
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
 @given(
     axes=st.dictionaries(

@@ -31,6 +31,14 @@ def test_an_absent_table_or_column_is_named(spark, tmp_path):
         read_table(spark, str(tmp_path), "cities")
 
 
+def test_a_table_partitioned_by_dataset_keeps_its_codes_as_text(spark, tables, tmp_path):
+    data_dir = tables(landed_documents=[document(1, "dense", "{}", "07129")])
+    writer = read_table(spark, data_dir, "landed_documents").write.partitionBy("dataset")
+    writer.parquet(f"{tmp_path}/landed_documents.parquet")
+    partitioned = read_table(spark, str(tmp_path), "landed_documents")
+    assert rows_of(partitioned.select("dataset")) == [("07129",)]
+
+
 def test_bundles_give_back_every_document_unchanged(spark, tables, tmp_path):
     bodies = [None, "", " \n", "a\r\nb\rc\u2028 \t", "\ufeff😀\0\\u0041", "x" * 2_000_000]
     tags = {"dataset": "07129", "fetched_at": at("2025-01-01 00:00:00.000001")}
