@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions import variants as V
-from statloom.operators.skew import is_large
+from statloom.operators.skew import spread_if_small
 
 SOUND = "sound"
 EMPTY = "empty"
@@ -39,10 +39,7 @@ def with_json(documents: DataFrame) -> DataFrame:
     # JSON allows a key to be repeated, and the last one counts. Spark has no option for this but
     # the session's.
     documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    if not documents.isStreaming and not is_large(documents):
-        # A few megabytes of Parquet make one task, but hold enough JSON to keep every core busy.
-        documents = documents.repartition(documents.sparkSession.sparkContext.defaultParallelism)
-    return _computed_once(documents, "json", V.parse_json_strictly(F.col("body")))
+    return _computed_once(spread_if_small(documents), "json", V.parse_json_strictly(F.col("body")))
 
 
 def parse_documents(documents: DataFrame, form: Format) -> DataFrame:

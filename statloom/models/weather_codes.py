@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from statloom.codes import WEATHER_VARIABLES
 from statloom.plans.figures import current_weather
-from statloom.session import cached, materialize
+from statloom.session import materialize
 from statloom.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -45,8 +45,7 @@ def impute_weather_codes(spark: SparkSession, data_dir: str, year: int = 2025) -
     days = materialize(days.select("city", "date", "weathercode", *positions), "weather-grid")
     is_example = F.expr(f"weathercode IS NOT NULL AND date < make_date({year}, 1, 1)")
     cells = days.where(is_example).groupBy(*_GRID, "weathercode").agg(F.count("*").alias("n_days"))
-    with cached(cells):
-        predicted = _predict(cells, days.where(~is_example))
+    predicted = _predict(materialize(cells, "weather-cells"), days.where(~is_example))
     return predicted.select("city", "date", "weathercode", "predicted_code")
 
 

@@ -23,6 +23,9 @@ MAX_HOT_KEYS = 10_000
 # A lookup is broadcast if it takes at most this much Parquet, and has no more rows than one task.
 MAX_BROADCAST_BYTES = 16 << 20
 
+# By default Spark gives a task no less of a file than this.
+_SMALLEST_SPLIT = 4 << 20
+
 JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
 
 
@@ -31,6 +34,17 @@ def is_large(rows: DataFrame) -> bool:
     return input_bytes(rows) >= setting(rows.sparkSession, SKEW_MIN_BYTES)
 
 
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal rows that are costly to process to all cores, if their files would leave most idle.
+
+    Large input has splits enough, and is never shuffled for this.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or is_large(rows) or input_bytes(rows) >= cores * _SMALLEST_SPLIT / 2:
+        return rows
+    return rows.repartition(cores)
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_weight: int = 1) -> DataFrame | None:
     """The keys with more rows than one task should take and the ``slices`` each needs, if any.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from statloom.operators.revisions import keep_latest
 from statloom.operators.skew import join_on
-from statloom.session import PARTITION_MIN_BYTES, cached, input_bytes, setting
+from statloom.session import PARTITION_MIN_BYTES, input_bytes, materialize, setting
 from statloom.sources.warehouse import Warehouse
 
 
@@ -36,9 +36,11 @@ class KeyedTable:
 
     def overwrite(self, warehouse: Warehouse, batch: DataFrame) -> None:
         """Put the batch's rows, one per key, in place of whatever is stored for their keys."""
-        with cached(batch):
+        if warehouse.has(self.name):
+            batch = materialize(batch, "batch")
             kept = self._without_keys_of(self.stored_beside(warehouse, batch), batch)
-            self._rewrite(warehouse, kept.unionByName(batch))
+            batch = kept.unionByName(batch)
+        self._rewrite(warehouse, batch)
 
     def append_new(
         self, warehouse: Warehouse, keys: DataFrame, complete: Callable[[DataFrame], DataFrame]
