@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from statloom.jobs import JOBS
@@ -62,14 +62,15 @@ def _parser() -> argparse.ArgumentParser:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Offer one of a job's own parameters, typed by its annotation."""
     kind, *_ = typing.get_args(parameter.annotation) or (parameter.annotation,)
+    is_list = typing.get_origin(parameter.annotation) is Sequence
     if kind is bool:
         parsing = {"action": argparse.BooleanOptionalAction}
     else:
-        parse: Callable = _instant if kind is datetime else kind
-        is_list = typing.get_origin(parameter.annotation) is Sequence
+        parse = _instant if kind is datetime else kind
         parsing = {"type": parse, "nargs": "+" if is_list else None}
+    shown = ", ".join(map(str, parameter.default if is_list else [parameter.default])) or None
     flag = f"--{parameter.name.replace('_', '-')}"
-    command.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)
+    command.add_argument(flag, default=parameter.default, help=f"default: {shown}", **parsing)
 
 
 def _instant(text: str) -> datetime:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions import variants as V
+from statloom.functions.charset import shield, unshield
 from statloom.operators.skew import spread_if_small
 
 SOUND = "sound"
@@ -35,18 +36,24 @@ class Format:
 
 
 def with_json(documents: DataFrame) -> DataFrame:
-    """Add ``json``: the body as a variant, or null unless it is one complete JSON value."""
+    """Add ``json``: the body as a variant, or null unless it is one complete JSON value.
+
+    Text that is read from it must go through ``charset.unshield``.
+    """
     # JSON allows a key to be repeated, and the last one counts. Spark has no option for this but
     # the session's.
     documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return _computed_once(spread_if_small(documents), "json", V.parse_json_strictly(F.col("body")))
+    json = V.bind(shield(F.col("body")), V.parse_json_strictly)
+    return _computed_once(spread_if_small(documents), "json", json)
 
 
 def parse_documents(documents: DataFrame, form: Format) -> DataFrame:
     """The documents of one format, with ``status`` and ``content`` in place of the body."""
     parsed = with_json(documents.where(F.col("kind").isin(*form.kinds)))
-    read = _computed_once(parsed, "content", _content(form.read))
-    return read.withColumn("status", _status("content")).drop("body", "json")
+    read = _computed_once(parsed, "_read", _content(form.read))
+    checked = read.withColumn("status", _status("_read")).drop("body", "json")
+    content = unshield(F.col("_read"), checked.schema["_read"].dataType)
+    return _computed_once(checked, "content", content).drop("_read")
 
 
 def check_documents(documents: DataFrame, forms: Sequence[Format]) -> DataFrame:

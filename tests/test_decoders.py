@@ -1,11 +1,14 @@
 """Checking and decoding landed documents."""
 
+import json
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from statloom.decoders.cubes import CUBES, cube_cells, first_code, slice_cubes
 from statloom.decoders.documents import parse_documents
+from statloom.functions import charset
 from statloom.functions.labels import ANY_CODE
 from statloom.plans import landed, loads
 from tests import plain_decoders as plain
@@ -152,6 +155,17 @@ def test_a_cube_may_have_more_cells_than_a_long_can_count(spark):
     assert rows_of(cells) == [("a=0|b=9|c=0|d=0|e=0|f=0|g=1|h=2",)]
 
 
+@pytest.mark.parametrize("is_shielded", ["false", "true"])
+def test_text_is_the_same_whether_or_not_it_is_shielded(spark, monkeypatch, is_shielded):
+    monkeypatch.setattr(charset, "GARBLES_TEXT", f"{is_shielded} OR {charset.GARBLES_TEXT}")
+    codes = ["å", "😀", "5 % + %25 %u00e5", "\\u00e5", "\\å", '"\n']
+    body = cube({"Å": codes, "Ö": ["ö"]}, [1e-7] * len(codes))
+    texts = [json.dumps(body, ensure_ascii=False), json.dumps(body).replace("%", "\\u0025")]
+    cubes = parsed_cubes(spark, [document(1, "dense", text) for text in texts])
+    expected = [(f"Å={code}|Ö=ö", 1e-7) for code in codes]
+    assert_rows(cube_cells(cubes).select("coordinates", "cell_value"), expected * 2)
+
+
 def test_documents_of_several_megabytes_are_decoded_whole(spark, tables):
     codes = [str(n) for n in range(150_000)]
     values = list(range(len(codes)))

@@ -22,7 +22,7 @@ def whole_plans(configure):
 @pytest.mark.parametrize("job", [name for name in JOBS if name.startswith("decode_")])
 def test_bodies_are_parsed_once_in_the_jvm_without_a_shuffle(spark, small_dir, as_if_large, job):
     plan = plan_of(spark, small_dir, job)
-    assert plan.count("parseJson") == 1
+    assert plan.count("parseJson(concat(") == 1
     assert "EqualTo(kind," in plan
     assert "Exchange" not in plan and "Python" not in plan
 
