@@ -5,7 +5,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from statloom.jobs import JOBS
 from statloom.plans.steps import StepsFailed
@@ -66,7 +66,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if kind is bool:
         parsing = {"action": argparse.BooleanOptionalAction}
     else:
-        parse = _instant if kind is datetime else kind
+        parse = {datetime: _instant, date: date.fromisoformat}.get(kind, kind)
         parsing = {"type": parse, "nargs": "+" if is_list else None}
     shown = ", ".join(map(str, parameter.default if is_list else [parameter.default])) or None
     flag = f"--{parameter.name.replace('_', '-')}"

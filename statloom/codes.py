@@ -1,11 +1,14 @@
 """Provider codes and labels that more than one job relies on."""
 
+from datetime import date
+
 # The countries that the loads, staging views and marts cover.
 COUNTRY_NAMES = {"SE": "Sweden", "NO": "Norway", "DK": "Denmark", "FI": "Finland"}
 COUNTRIES = tuple(COUNTRY_NAMES)
 
 # Reporting starts with this year.
 FIRST_YEAR = 2014
+FIRST_DAY = date(FIRST_YEAR, 1, 1)
 
 # Eurostat's headline retail series: unadjusted sales volume of all retail, 2015 = 100.
 HEADLINE_SERIES = {"indic_bt": "VOL_SLS", "nace_r2": "G47", "s_adj": "NSA", "unit": "I15"}

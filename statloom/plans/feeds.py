@@ -6,13 +6,14 @@ fetch stays, with its time as ``ingested_at``. Reading and storing tables is lef
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.codes import (
     COUNTRIES,
-    FIRST_YEAR,
+    FIRST_DAY,
     HEADLINE_SERIES,
     RETAIL_DIMENSIONS,
     WEATHER_MEASURES,
@@ -291,8 +292,13 @@ def _usage_rows(labelled: DataFrame, country: str, agency: str) -> DataFrame:
     )
 
 
-def weather_daily(documents: DataFrame, cities: DataFrame) -> Feed:
-    """Daily weather of the listed cities. Days after the fetch are forecasts, and are left out."""
+def weather_daily(
+    documents: DataFrame, cities: DataFrame, start: date = FIRST_DAY, end: date | None = None
+) -> Feed:
+    """Daily weather of the listed cities from ``start`` through ``end``.
+
+    Days after a response was fetched are forecasts, and are always left out.
+    """
     located = lookup_join(
         documents.where(has_codes(kind=DAILY.kinds)),
         cities.selectExpr("city AS subject", "city", "country_code"),
@@ -302,10 +308,10 @@ def weather_daily(documents: DataFrame, cities: DataFrame) -> Feed:
     )
     parsed = parse_documents(located, DAILY)
     checked = reject_unless(parsed, F.isnotnull("city"), "unknown_city")
-    first_day = F.lit(f"{FIRST_YEAR}-01-01").cast("date")
+    last_day = F.least(local_date("fetched_at"), F.lit(end))
     rows = (
         daily_rows(checked, WEATHER_VARIABLES)
-        .where(valid_date("date").between(first_day, local_date("fetched_at")))
+        .where(valid_date("date").between(start, last_day))
         .selectExpr(
             "date",
             *WEATHER_MEASURES,

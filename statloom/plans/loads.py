@@ -6,11 +6,13 @@ Each load replaces its raw table whole and returns it. Responses that it can't u
 
 from collections.abc import Sequence
 from contextlib import nullcontext
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statloom.codes import FIRST_DAY
 from statloom.operators.panel import stack_sources
 from statloom.operators.profile import count_by_source
 from statloom.plans import feeds
@@ -110,12 +112,17 @@ def load_nicotine_norway(
 
 
 def load_weather_daily(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    start: date = FIRST_DAY,
+    end: date | None = None,
 ) -> DataFrame:
-    """Load the daily weather of all listed cities, from 2014 to the day of each fetch."""
+    """Load all listed cities' daily weather, by default from 2014 to the day of each fetch."""
     documents = read_table(spark, data_dir, "landed_documents")
     cities = read_table(spark, data_dir, "cities")
-    return store_feed(feeds.weather_daily(documents, cities), Warehouse(spark, warehouse_dir))
+    feed = feeds.weather_daily(documents, cities, start, end)
+    return store_feed(feed, Warehouse(spark, warehouse_dir))
 
 
 def load_search_weekly(

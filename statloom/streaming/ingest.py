@@ -38,6 +38,9 @@ HEALTH = KeyedTable(
     partition="year(fetch_date)",
     order=("n_documents",),
 )
+# Every state partition writes files in every batch, so this small state shouldn't get as many as
+# the cluster has shuffle partitions.
+HEALTH_STATE_PARTITIONS = 4
 
 
 def stream_cube_ingest(
@@ -97,7 +100,10 @@ def stream_feed_health(
     A fetch has failed if its body isn't JSON or is an error object. The running counts are Spark's
     streaming state, one small row per dataset and day.
     """
-    job = StreamJob("feed_health", spark, data_dir, warehouse_dir, files_per_batch)
+    warehouse = Warehouse(spark, warehouse_dir)
+    own_session = spark.newSession()
+    own_session.conf.set("spark.sql.shuffle.partitions", HEALTH_STATE_PARTITIONS)
+    job = StreamJob("feed_health", own_session, data_dir, warehouse.root.path, files_per_batch)
     has_failed = F.col("json").isNull() | member(F.col("json"), "$.error").isNotNull()
     counts = (
         with_json(job.read("landed_documents"))
@@ -112,10 +118,10 @@ def stream_feed_health(
 
     def merge(changed: DataFrame, _batch_no: int) -> None:
         with cached(changed):
-            HEALTH.upsert(job.warehouse, changed)
+            HEALTH.upsert(warehouse, changed)
 
     job.drain(counts, merge, mode="update")
-    return job.warehouse.register(HEALTH.name)
+    return warehouse.register(HEALTH.name)
 
 
 def _quarantine(warehouse: Warehouse, table: KeyedTable, rejects: DataFrame, batch_no: int) -> None:

@@ -25,7 +25,7 @@ WEATHER_MONTHS = "live_weather_monthly"
 SEARCH_MART = KeyedTable(
     "live_search_weekly",
     keys=tuple(SCHEMAS["search_weekly"]),
-    partition="unix_seconds(ingested_at) DIV (30 * 86400)",
+    partition="coalesce(unix_seconds(ingested_at), 0) DIV (30 * 86400)",
 )
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from statloom.cli import main
 from statloom.jobs import JOBS
-from tests.support import assert_rows, at
+from tests.support import assert_rows, at, document
 
 
 @pytest.fixture(autouse=True)
@@ -34,6 +34,16 @@ def test_times_without_a_zone_are_utc(tables, warehouse):
     assert_rows(months, [("before", False), ("after", True)])
 
 
+def test_weather_can_be_loaded_for_other_days(tables, warehouse):
+    body = {"daily": {"time": ["2009-12-31", "2010-01-01", "2010-01-02", "2010-01-03"]}}
+    documents = [document(1, "daily", body, subject="Oslo")]
+    data_dir = tables(cities=[{"city": "Oslo"}], landed_documents=documents)
+    folders = ["--data", data_dir, "--warehouse", warehouse.root.path]
+    assert main(["load_weather_daily", *folders, "--start=2010-01-01", "--end=2010-01-02"]) == 0
+    days = warehouse.read("raw_weather_daily").select("date")
+    assert_rows(days, [("2010-01-01",), ("2010-01-02",)])
+
+
 def test_a_failed_load_gives_a_failing_status(tmp_path):
     options = ["--only", "load_ecommerce", "load_search_weekly", "--strict"]
     assert main(["run_all_loads", "--data", str(tmp_path), *options]) == 1
