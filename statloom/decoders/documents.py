@@ -43,7 +43,7 @@ def with_json(documents: DataFrame) -> DataFrame:
     # JSON allows a key to be repeated, and the last one counts. Spark has no option for this but
     # the session's.
     documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    json = V.bind(shield(F.col("body")), V.parse_json_strictly)
+    json = V.bind(shield("body"), V.parse_json_strictly)
     return _computed_once(spread_if_small(documents), "json", json)
 
 
@@ -52,7 +52,7 @@ def parse_documents(documents: DataFrame, form: Format) -> DataFrame:
     parsed = with_json(documents.where(F.col("kind").isin(*form.kinds)))
     read = _computed_once(parsed, "_read", _content(form.read))
     checked = read.withColumn("status", _status("_read")).drop("body", "json")
-    content = unshield(F.col("_read"), checked.schema["_read"].dataType)
+    content = unshield("_read", checked.schema["_read"].dataType)
     return _computed_once(checked, "content", content).drop("_read")
 
 

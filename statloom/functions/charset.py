@@ -16,20 +16,16 @@ _UNSAFE_BYTE = "%(?=[89A-F]|25)"
 _UNSAFE_ESCAPE = r"\\u(?=0025|(?!00[0-7])\p{XDigit}{4})"
 
 
-def shield(json_text: Column) -> Column:
-    """JSON text whose non-ASCII characters and percent signs are percent-encoded, if need be."""
-    encoded = F.url_decode(F.regexp_replace(F.url_encode(json_text), _UNSAFE_BYTE, "%25"))
+def shield(column: str) -> Column:
+    """The named JSON text, with non-ASCII characters and percent signs encoded if need be."""
+    encoded = f"url_decode(regexp_replace(url_encode({column}), r'{_UNSAFE_BYTE}', '%25'))"
     # After this, every backslash starts an escape of its own.
-    unambiguous = _replace(encoded, "\\\\", "\\u005c")
-    shielded = F.regexp_replace(unambiguous, _UNSAFE_ESCAPE, "%u")
-    return F.when(F.expr(GARBLES_TEXT), shielded).otherwise(json_text)
+    unambiguous = rf"replace({encoded}, r'\\', r'\u005c')"
+    shielded = f"regexp_replace({unambiguous}, r'{_UNSAFE_ESCAPE}', '%u')"
+    return F.expr(f"if({GARBLES_TEXT}, {shielded}, {column})")
 
 
-def unshield(content: Column, kind: DataType) -> Column:
-    """A struct or array that the same task read from shielded JSON, with all its text restored."""
-    encoded = _replace(_replace(F.to_json(content), "%u", "\\u"), "+", "%2B")
-    return F.when(F.expr(GARBLES_TEXT), F.from_json(F.url_decode(encoded), kind)).otherwise(content)
-
-
-def _replace(text: Column, old: str, new: str) -> Column:
-    return F.replace(text, F.lit(old), F.lit(new))
+def unshield(column: str, kind: DataType) -> Column:
+    """The named content, read from shielded JSON in the same task, with its text restored."""
+    restored = F.expr(rf"url_decode(replace(replace(to_json({column}), '%u', r'\u'), '+', '%2B'))")
+    return F.when(F.expr(GARBLES_TEXT), F.from_json(restored, kind)).otherwise(F.col(column))

@@ -34,15 +34,15 @@ def is_large(rows: DataFrame) -> bool:
     return input_bytes(rows) >= setting(rows.sparkSession, SKEW_MIN_BYTES)
 
 
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Deal rows that are costly to process to all cores, if their files would leave most idle.
+def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that are costly to process to all cores, if their size would leave most idle.
 
-    Large input has splits enough, and is never shuffled for this.
+    Rows with equal ``keys`` stay together. Large input makes tasks enough, and is left as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or is_large(rows) or input_bytes(rows) >= cores * _SMALLEST_SPLIT / 2:
         return rows
-    return rows.repartition(cores)
+    return rows.repartition(cores, *keys)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_weight: int = 1) -> DataFrame | None:
