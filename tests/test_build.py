@@ -5,6 +5,7 @@ import pytest
 from statloom.plans import build, marts, staging
 from statloom.plans.steps import StepsFailed
 from statloom.sources.tables import InputError
+from statloom.sources.warehouse import Warehouse
 from tests.support import NAN, assert_rows, rows_of
 
 HEADLINE = {"indic_bt": "VOL_SLS", "nace_r2": "G47", "s_adj": "NSA", "unit": "I15"}
@@ -87,3 +88,11 @@ def test_a_failure_skips_only_its_dependants_and_a_rerun_completes(spark, tables
     assert {model for model, _, n in report if n} == {"stg_national_retail", "mart_retail_index"}
     rejecting = warehouse.read(build.BUILD_REPORT).where("rejected_rows > 0")
     assert rows_of(rejecting) == [("stg_national_retail", "staging", 1, 1)]
+
+
+def test_a_build_reads_its_own_marts_and_not_views_of_the_same_name(spark, tables, monkeypatch):
+    for mart in marts.MARTS:
+        spark.range(5).createOrReplaceTempView(mart.name)
+    monkeypatch.setattr(Warehouse, "register", Warehouse.read)
+    data_dir = tables(**{model.source: [] for model in staging.MODELS})
+    assert build.build_warehouse(spark, data_dir).where("row_count > 0").isEmpty()
