@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 
 from statloom.session import ROWS_PER_TASK, SKEW_MIN_BYTES, input_bytes, materialize, setting
 
-# Bounds the list of hot keys, which is broadcast. A key that misses the list holds less than one in
-# this many rows, and is handled without being split.
-MAX_HOT_KEYS = 10_000
-
 # A lookup is broadcast if it takes at most this much Parquet, and has no more rows than one task.
 MAX_BROADCAST_BYTES = 16 << 20
 
@@ -50,10 +46,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_weight: int = 1) ->
 
     ``row_weight`` says how many ordinary rows one of these stands for, as a document does.
     """
-    if not is_large(rows):
-        return None
-    per_task = max(1, setting(rows.sparkSession, ROWS_PER_TASK) // row_weight)
-    return _hottest(rows.groupBy(*keys).agg(F.ceil(F.count("*") / per_task).alias("slices")))
+    return _hot_keys(rows, keys, row_weight) if is_large(rows) else None
 
 
 def join_on(
@@ -76,19 +69,29 @@ def lookup_join(
     nulls_match: bool = False,
     row_weight: int = 1,
 ) -> DataFrame:
-    """Join rows to a table with one row per key.
+    """Join rows to a table with one row per key: by ``measured_join``, if they are many."""
+    if not is_large(rows):
+        return join_on(rows, lookup, keys, how, nulls_match)
+    return measured_join(rows, materialize(lookup, "lookup"), keys, how, nulls_match, row_weight)
+
+
+def measured_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: JoinKind,
+    nulls_match: bool = False,
+    row_weight: int = 1,
+) -> DataFrame:
+    """Join rows to a written table that has one row, or a few, per key.
 
     Spark can't tell the size of an aggregate in advance, and would shuffle all ``rows`` to meet it.
-    The lookup is therefore written and measured first. It is broadcast if it is small, and if not,
-    the hot keys are salted.
+    A written ``lookup`` can be measured. It is broadcast if it is small, and if not, the hot keys
+    are salted.
     """
-    if not is_large(rows):
-        return join_on(rows, lookup, keys, how, nulls_match)
-    lookup = materialize(lookup, "lookup")
-    max_rows = setting(rows.sparkSession, ROWS_PER_TASK)
-    if input_bytes(lookup) <= MAX_BROADCAST_BYTES and lookup.count() <= max_rows:
+    if _fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how, nulls_match)
-    hot = find_hot_keys(rows, keys, row_weight)
+    hot = _hot_keys(rows, keys, row_weight)
     if hot is None:
         return join_on(rows, lookup, keys, how, nulls_match)
     dealt, copied = _deal(rows, hot, keys, "_slice"), _copy(lookup, hot, keys, "_slice")
@@ -127,9 +130,23 @@ def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
     )
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str], row_weight: int) -> DataFrame | None:
+    per_task = max(1, setting(rows.sparkSession, ROWS_PER_TASK) // row_weight)
+    return _hottest(rows.groupBy(*keys).agg(F.ceil(F.count("*") / per_task).alias("slices")))
+
+
 def _hottest(sliced_keys: DataFrame) -> DataFrame | None:
-    hot = sliced_keys.where("slices > 1").orderBy(F.desc("slices")).limit(MAX_HOT_KEYS).toArrow()
-    return F.broadcast(sliced_keys.sparkSession.createDataFrame(hot)) if hot.num_rows else None
+    """All keys that need several slices. Too many to broadcast, they join by a plain shuffle,
+    whose large partitions adaptive execution can split."""
+    hot = materialize(sliced_keys.where("slices > 1"), "hot-keys")
+    if hot.isEmpty():
+        return None
+    return F.broadcast(hot) if _fits_broadcast(hot) else hot
+
+
+def _fits_broadcast(written: DataFrame) -> bool:
+    max_rows = setting(written.sparkSession, ROWS_PER_TASK)
+    return input_bytes(written) <= MAX_BROADCAST_BYTES and written.count() <= max_rows
 
 
 def _with_slices(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:

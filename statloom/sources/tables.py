@@ -129,6 +129,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(declared_schema(name)).parquet(table_path(data_dir, name))
 
 
+def read_columns(
+    spark: SparkSession, data_dir: str, name: str, required: Iterable[str]
+) -> DataFrame:
+    """Read the ``required`` columns of a table that has no declared schema, typed as stored."""
+    return _open(spark.read, data_dir, name, required).select(*required)
+
+
 def read_bulk_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the wide table of bulk downloads, with every column that any of its files has.
 
