@@ -41,9 +41,9 @@ from statloom.session import materialize
 STEM_BYTES = 5
 PRIOR_STRENGTH = 10.0
 """The weight of each Dirichlet prior, in documents."""
-MARGIN = 2.0
+MARGIN = 1.25
 """The log-odds above the corpus's at which a word starts to score."""
-DRIFT = 0.05
+DRIFT = 0.01
 """What any other word costs a passage."""
 
 _WORD_BYTES = byte_set(string.ascii_letters + string.digits) | (np.arange(256) >= 0x80)
@@ -53,7 +53,7 @@ _PASSAGES = "array<struct<start: long, end: long, score: double, p_value: double
 
 @dataclass(frozen=True)
 class Counts:
-    """How often some words or stems stood in toxic documents, and in all, by sorted hash."""
+    """In how many toxic documents, and how many in all, words stood. A stem sums its words."""
 
     hashes: np.ndarray
     counts: np.ndarray
@@ -85,8 +85,12 @@ class Lexicon:
         known = np.flatnonzero(_is_in(words.hashes, self.words) | _is_in(stems, self.stems))
         of_word, of_stem = self.words.of(words.hashes[known]), self.stems.of(stems[known])
         if own_labels is not None:
-            own = np.stack([own_labels[words.owners[known]], np.ones(len(known))])
-            of_word, of_stem = np.maximum(of_word - own, 0), np.maximum(of_stem - own, 0)
+            owners = words.owners[known]
+            own = np.stack([own_labels[owners], np.ones(len(known))])
+            _, is_later = find_repeats(within_text(words.hashes[known], owners))
+            _, alike = np.unique(within_text(stems[known], owners), return_inverse=True)
+            of_word = np.maximum(of_word - own, 0)
+            of_stem = np.maximum(of_stem - own * np.bincount(alike, ~is_later)[alike], 0)
         chances = _posterior(*of_word, _posterior(*of_stem, self.toxic_share))
         scores = _log_odds(chances) - _log_odds(self.toxic_share) - MARGIN
         return known[scores > -DRIFT], scores[scores > -DRIFT]
@@ -254,46 +258,40 @@ def _distinct_examples(examples: DataFrame) -> DataFrame:
 
 
 def _count_words(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Per word, the texts that hold it, and those in which it is the first word with its stem."""
+    """Per word, its stem and the number of toxic texts and of all texts that hold it."""
     for part in parts:
         words = _words(part["text"])
-        firsts = np.flatnonzero(~find_repeats(within_text(words.hashes, words.owners))[1])
-        stems, owners = _stems(words)[firsts], words.owners[firsts]
-        toxic = part["label"].to_numpy().astype(np.int64)[owners]
-        leads = (~find_repeats(within_text(stems, owners))[1]).astype(np.int64)
-        sums = {"toxic": toxic, "n": np.ones_like(toxic), "led_toxic": leads * toxic, "led": leads}
-        keys = {"word": words.hashes[firsts].view(np.int64), "stem": stems.view(np.int64)}
-        grouped = pa.table(keys | sums).group_by(list(keys), use_threads=False)
-        totals = grouped.aggregate([(name, "sum") for name in sums])
-        yield {n.removesuffix("_sum"): totals[n].combine_chunks() for n in totals.column_names}
+        once = np.flatnonzero(~find_repeats(within_text(words.hashes, words.owners))[1])
+        hashes, firsts, alike = np.unique(words.hashes[once], return_index=True, return_inverse=True)
+        is_toxic = part["label"].to_numpy()[words.owners[once]] == 1
+        yield {
+            "word": hashes.view(np.int64),
+            "stem": _stems(words)[once[firsts]].view(np.int64),
+            "toxic": np.bincount(alike[is_toxic], minlength=len(hashes)),
+            "n": np.bincount(alike),
+        }
 
 
 def _fit_lexicon(examples: DataFrame, max_entries: int) -> Lexicon:
-    sums = ("toxic", "n", "led_toxic", "led")
-    ddl = ", ".join(f"{name} long" for name in ("word", "stem", *sums))
-    counted = map_text_slices(examples.select("text", "label"), _count_words, ddl)
-    words = counted.groupBy("word", "stem").agg(*(F.sum(name).alias(name) for name in sums))
-    words = materialize(words, "word-counts")
-    n_toxic, n_all = words.agg(F.sum("toxic"), F.sum("n")).first()
+    sums = F.sum("toxic").alias("toxic"), F.sum("n").alias("n")
+    counted = map_text_slices(
+        examples.select("text", "label"), _count_words, "word long, stem long, toxic long, n long"
+    )
+    words = materialize(counted.groupBy("word", "stem").agg(*sums), "word-counts")
+    n_toxic, n_all = words.agg(*sums).first()
     share = ((n_toxic or 0) + 0.5) / ((n_all or 0) + 1)
     needed = float(_logistic(_log_odds(share) + MARGIN - DRIFT))
 
     # An entry is kept if it could score with one clean example left out, as in calibration.
-    def at_best(toxic: str, n: str, prior):
-        return _posterior(F.col(toxic), F.greatest(F.col(n) - 1, F.col(toxic)), prior)
+    def at_best(prior):
+        return _posterior(F.col("toxic"), F.greatest(F.col("n") - 1, F.col("toxic")), prior)
 
-    stems = words.groupBy("stem").agg(F.sum("led_toxic").alias("toxic"), F.sum("led").alias("n"))
-    stems = stems.where("toxic > 0").withColumn("prior", at_best("toxic", "n", share))
+    stems = words.groupBy("stem").agg(*sums).where("toxic > 0").withColumn("prior", at_best(share))
     stems = materialize(stems, "stem-counts")
     words = measured_join(words, stems.select("stem", "prior"), ["stem"], "inner")
-    may_score = F.greatest("prior", at_best("toxic", "n", F.col("prior"))) > needed
-    return Lexicon(
-        _collect(words.where(may_score), "word", max_entries),
-        _collect(
-            stems.join(words.where(may_score).select("stem"), "stem", "left_semi"), "stem", max_entries
-        ),
-        share,
-    )
+    words = materialize(words.where(F.greatest("prior", at_best(F.col("prior"))) > needed), "lexicon")
+    stems = stems.join(words.select("stem"), "stem", "left_semi")
+    return Lexicon(_collect(words, "word", max_entries), _collect(stems, "stem", max_entries), share)
 
 
 def _collect(entries: DataFrame, key: str, max_entries: int) -> Counts:
