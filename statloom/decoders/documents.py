@@ -4,24 +4,29 @@ A document is a row with a ``kind`` and a ``body``. Parsing adds a ``status`` an
 is sound, its typed ``content``. It runs in the JVM, and never fails on a bad body.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions import variants as V
 from statloom.functions.charset import shield, unshield
-from statloom.operators.skew import spread_if_small
+from statloom.session import REPEATED_KEYS_SETTING
+
+log = logging.getLogger(__name__)
 
 SOUND = "sound"
 EMPTY = "empty"
 MALFORMED = "malformed"
 WRONG_SHAPE = "wrong_shape"
+TOO_LARGE = "too_large"
 
-# About how many long rows a document stands for, when work is divided among tasks.
-ROWS_PER_DOCUMENT = 100
+# Spark's parser refuses a string of over 20 million characters and a value of over 128 MiB, just as
+# it refuses bad JSON. Only a body of up to this size is therefore known to be malformed if it fails.
+MAX_JUDGED_BYTES = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -40,11 +45,9 @@ def with_json(documents: DataFrame) -> DataFrame:
 
     Text that is read from it must go through ``charset.unshield``.
     """
-    # JSON allows a key to be repeated, and the last one counts. Spark has no option for this but
-    # the session's.
-    documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    _allow_repeated_keys(documents.sparkSession)
     json = V.bind(shield("body"), V.parse_json_strictly)
-    return _computed_once(spread_if_small(documents), "json", json)
+    return _computed_once(documents, "json", json)
 
 
 def parse_documents(documents: DataFrame, form: Format) -> DataFrame:
@@ -91,6 +94,16 @@ def rejected_documents(checked: DataFrame) -> DataFrame:
     return rejects(checked, "doc_id", "dataset", "kind", "subject", "fetched_at")
 
 
+def _allow_repeated_keys(spark: SparkSession) -> None:
+    """``build_session`` has the setting on. Another session gets it, unless its owner has chosen."""
+    chosen = spark.conf.get(REPEATED_KEYS_SETTING, None)
+    if chosen is None:
+        log.info("Turning on %s in this session", REPEATED_KEYS_SETTING)
+        spark.conf.set(REPEATED_KEYS_SETTING, "true")
+    elif chosen.lower() != "true":
+        log.warning("%s is off, so JSON with a repeated key is malformed", REPEATED_KEYS_SETTING)
+
+
 @cache
 def _content(read: Callable[[Column], Column]) -> Column:
     # A reader takes thousands of calls into the JVM to build, and is the same for every table.
@@ -101,8 +114,9 @@ def _status(result: str) -> Column:
     return (
         F.when(F.col(result).isNotNull(), SOUND)
         .when(F.col("json").isNotNull(), WRONG_SHAPE)
-        .when(F.col("body").rlike(r"[^ \t\r\n]"), MALFORMED)
-        .otherwise(EMPTY)
+        .when(F.col("body").isNull() | ~F.col("body").rlike(r"[^ \t\r\n]"), EMPTY)
+        .when(F.octet_length(shield("body")) > MAX_JUDGED_BYTES, TOO_LARGE)
+        .otherwise(MALFORMED)
     )
 
 

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from statloom.codes import WEATHER_VARIABLES
 from statloom.plans.figures import current_weather
 from statloom.session import materialize
-from statloom.sources.tables import read_table
+from statloom.sources.tables import InputError, read_table
 
 log = logging.getLogger(__name__)
 
 TREE_DEPTH = 8
 
-# The code table of the World Meteorological Organization has this many codes.
-MAX_CLASSES = 100
+# The World Meteorological Organization has a hundred codes. Ten times as many mean that the column
+# holds something else, and the job fails rather than leave any out.
+MAX_CODES = 1_000
 
 # Each input's position on a grid, and the grid's last position. Amounts are spaced more finely near
 # zero, where drizzle and light snow are told apart. A missing input takes position -1.
@@ -56,13 +57,18 @@ def _position(value: str, last: int) -> Column:
 
 def _predict(cells: DataFrame, days: DataFrame) -> DataFrame:
     frequency = cells.groupBy("weathercode").agg(F.sum("n_days").alias("n_days"))
-    commonest = frequency.orderBy(F.desc("n_days"), "weathercode").take(MAX_CLASSES)
+    commonest = frequency.orderBy(F.desc("n_days"), "weathercode").take(MAX_CODES + 1)
+    if len(commonest) > MAX_CODES:
+        raise InputError(f"weather_daily holds more than {MAX_CODES} different weather codes")
     if not commonest:
         log.warning("No coded days to learn from, so no weather code is predicted")
         return days.withColumn("predicted_code", F.lit(None).cast("long"))
 
     classes = F.lit([row.weathercode for row in commonest]).cast("array<long>")
-    labelled = cells.withColumn("label", F.array_position(classes, F.col("weathercode")) - 1)
+    label = (F.array_position(classes, F.col("weathercode")) - 1).cast("double")
+    # Unless it is told their number, MLlib refuses more than a hundred classes.
+    described = {"ml_attr": {"type": "nominal", "num_vals": len(commonest)}}
+    labelled = cells.select("*", label.alias("label", metadata=described))
     assembler = VectorAssembler(inputCols=list(_GRID), outputCol="features")
     tree = DecisionTreeClassifier(
         maxDepth=TREE_DEPTH,
@@ -70,6 +76,6 @@ def _predict(cells: DataFrame, days: DataFrame) -> DataFrame:
         weightCol="n_days",
         probabilityCol="",
         rawPredictionCol="",
-    ).fit(assembler.transform(labelled.where("label >= 0")))
+    ).fit(assembler.transform(labelled))
     scored = tree.transform(assembler.transform(days))
     return scored.withColumn("predicted_code", F.get(classes, F.col("prediction").cast("int")))

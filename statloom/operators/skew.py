@@ -19,9 +19,6 @@ from statloom.session import ROWS_PER_TASK, SKEW_MIN_BYTES, input_bytes, materia
 # A lookup is broadcast if it takes at most this much Parquet, and has no more rows than one task.
 MAX_BROADCAST_BYTES = 16 << 20
 
-# By default Spark gives a task no less of a file than this.
-_SMALLEST_SPLIT = 4 << 20
-
 JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
 
 
@@ -30,15 +27,10 @@ def is_large(rows: DataFrame) -> bool:
     return input_bytes(rows) >= setting(rows.sparkSession, SKEW_MIN_BYTES)
 
 
-def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows that are costly to process to all cores, if their size would leave most idle.
-
-    Rows with equal ``keys`` stay together. Large input makes tasks enough, and is left as it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or is_large(rows) or input_bytes(rows) >= cores * _SMALLEST_SPLIT / 2:
-        return rows
-    return rows.repartition(cores, *keys)
+def fits_broadcast(written: DataFrame) -> bool:
+    """Whether a table that was written and read back is small enough, in bytes and in rows."""
+    max_rows = setting(written.sparkSession, ROWS_PER_TASK)
+    return input_bytes(written) <= MAX_BROADCAST_BYTES and written.count() <= max_rows
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_weight: int = 1) -> DataFrame | None:
@@ -89,7 +81,7 @@ def measured_join(
     A written ``lookup`` can be measured. It is broadcast if it is small, and if not, the hot keys
     are salted.
     """
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how, nulls_match)
     hot = _hot_keys(rows, keys, row_weight)
     if hot is None:
@@ -141,12 +133,7 @@ def _hottest(sliced_keys: DataFrame) -> DataFrame | None:
     hot = materialize(sliced_keys.where("slices > 1"), "hot-keys")
     if hot.isEmpty():
         return None
-    return F.broadcast(hot) if _fits_broadcast(hot) else hot
-
-
-def _fits_broadcast(written: DataFrame) -> bool:
-    max_rows = setting(written.sparkSession, ROWS_PER_TASK)
-    return input_bytes(written) <= MAX_BROADCAST_BYTES and written.count() <= max_rows
+    return F.broadcast(hot) if fits_broadcast(hot) else hot
 
 
 def _with_slices(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:

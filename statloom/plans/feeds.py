@@ -22,13 +22,7 @@ from statloom.codes import (
 from statloom.decoders.catalogs import CATALOGS, resolve_selection
 from statloom.decoders.cubes import CUBES, DENSE_CUBES, SPARSE_CUBES, first_code, slice_cubes
 from statloom.decoders.daily import DAILY, daily_rows
-from statloom.decoders.documents import (
-    ROWS_PER_DOCUMENT,
-    parse_documents,
-    reject_unless,
-    rejected_documents,
-    rejects,
-)
+from statloom.decoders.documents import parse_documents, reject_unless, rejected_documents, rejects
 from statloom.decoders.frames import check_frames, frame_scores
 from statloom.decoders.sdmx import SDMX, sdmx_observations
 from statloom.functions.labels import ANY_CODE, has_codes, has_tracked_keyword, recode
@@ -79,7 +73,6 @@ WEEKLY_TIMEFRAME = "2020-01-01 2025-12-31"
 REGIONAL_TIMEFRAME = "2025-01-01 2025-12-31"
 
 _INGESTED_AT = "fetched_at AS ingested_at"
-_SELECTED = {variable: f"selected_{variable}" for variable in FINNISH_PREFERRED_CODES}
 _FRAME_IDENTITY = ("frame_id", "country_code", "keywords", "fetched_at")
 
 
@@ -181,17 +174,10 @@ def confidence_norway(documents: DataFrame) -> Feed:
 def national_retail(documents: DataFrame) -> Feed:
     """The retail index of the four national offices. A bad response costs only its own rows."""
     catalogs = materialize(finnish_catalogs(documents), "catalogs")
-    selection = resolve_selection(catalogs, FINNISH_PREFERRED_CODES)
-    requests = lookup_join(
-        _of(documents, *OFFICE_DATASETS.values()),
-        selection.withColumnsRenamed({"table_id": "subject", **_SELECTED}),
-        ["run_id", "subject"],
-        "left",
-        row_weight=ROWS_PER_DOCUMENT,
-    )
-    cubes = parse_documents(requests, CUBES)
-    offices = (swedish_retail, norwegian_retail, danish_retail, finnish_retail)
-    rows = stack_sources(office(cubes) for office in offices)
+    cubes = parse_documents(_of(documents, *OFFICE_DATASETS.values()), CUBES)
+    finnish = finnish_retail(cubes, resolve_selection(catalogs, FINNISH_PREFERRED_CODES))
+    offices = (swedish_retail, norwegian_retail, danish_retail)
+    rows = stack_sources([*(office(cubes) for office in offices), finnish])
     rejected = stack_sources(map(rejected_documents, [cubes, catalogs]))
     return Feed("raw_national_retail", rows, rejected, cubes, counted_by=("source",))
 
@@ -218,14 +204,24 @@ def danish_retail(cubes: DataFrame) -> DataFrame:
     return _office_rows(cubes, "DK", DANISH_RETAIL_SERIES, "Tid")
 
 
-def finnish_retail(cubes: DataFrame) -> DataFrame:
-    """Finland's index, from cubes that carry the codes which their run selected for their table."""
-    series = {variable: F.col(column) for variable, column in _SELECTED.items()}
-    return _office_rows(cubes, "FI", series, "Kuukausi")
+def finnish_retail(cubes: DataFrame, selection: DataFrame) -> DataFrame:
+    """Finland's index: the cells with the codes that their run selected for their table.
+
+    The cubes are decoded first, so that narrow cells and not bodies meet the selection.
+    """
+    any_series = dict.fromkeys([*FINNISH_PREFERRED_CODES, "Kuukausi"], ANY_CODE)
+    cells = slice_cubes(_of(cubes, OFFICE_DATASETS["FI"]), any_series)
+    keys = ["run_id", "subject", *FINNISH_PREFERRED_CODES]
+    selected = lookup_join(cells, selection.withColumnRenamed("table_id", "subject"), keys, "inner")
+    return _as_figures(selected, "FI", "Kuukausi")
 
 
 def _office_rows(cubes: DataFrame, country: str, series: Mapping, time: str) -> DataFrame:
     cells = slice_cubes(_of(cubes, OFFICE_DATASETS[country]), {**series, time: ANY_CODE})
+    return _as_figures(cells, country, time)
+
+
+def _as_figures(cells: DataFrame, country: str, time: str) -> DataFrame:
     return cells.select(
         F.lit(country).alias("country_code"),
         F.col(time).alias("period"),
@@ -247,9 +243,9 @@ def nicotine_sweden(documents: DataFrame) -> Feed:
     }
     labels = {
         "year": valid_year("År"),
-        "age_group": recode(F.col("Ålder"), SWEDISH_AGE_GROUPS),
-        "gender": recode(F.col("Kön"), SWEDISH_GENDERS),
-        "product": recode(F.col(SWEDISH_PRODUCT_DIMENSION), SWEDISH_PRODUCTS),
+        "age_group": recode(F.col("Ålder"), SWEDISH_AGE_GROUPS, strict=True),
+        "gender": recode(F.col("Kön"), SWEDISH_GENDERS, strict=True),
+        "product": recode(F.col(SWEDISH_PRODUCT_DIMENSION), SWEDISH_PRODUCTS, strict=True),
     }
     rows = _usage_rows(slice_cubes(cubes, wanted).withColumns(labels), "SE", "FHM")
     return Feed("raw_nicotine_sweden", rows, rejected_documents(cubes), cubes)
@@ -299,19 +295,15 @@ def weather_daily(
 
     Days after a response was fetched are forecasts, and are always left out.
     """
-    located = lookup_join(
-        documents.where(has_codes(kind=DAILY.kinds)),
-        cities.selectExpr("city AS subject", "city", "country_code"),
-        ["subject"],
-        "left",
-        row_weight=ROWS_PER_DOCUMENT,
-    )
-    parsed = parse_documents(located, DAILY)
-    checked = reject_unless(parsed, F.isnotnull("city"), "unknown_city")
+    parsed = parse_documents(documents, DAILY)
+    places = cities.selectExpr("city AS subject", "city", "country_code")
+    # Statuses and days each meet the cities on their own, so that no body is ever shuffled.
+    statuses = lookup_join(parsed.drop("content"), places, ["subject"], "left")
+    checked = reject_unless(statuses, F.isnotnull("city"), "unknown_city")
     last_day = F.least(local_date("fetched_at"), F.lit(end))
+    days = daily_rows(parsed, WEATHER_VARIABLES).where(valid_date("date").between(start, last_day))
     rows = (
-        daily_rows(checked, WEATHER_VARIABLES)
-        .where(valid_date("date").between(start, last_day))
+        lookup_join(days, places, ["subject"], "inner")
         .selectExpr(
             "date",
             *WEATHER_MEASURES,

@@ -28,6 +28,8 @@ RETAIL_PRECEDENCE = ("is_national", "ingested_at", "retail_index", "data_source"
 # A month's mean temperature needs this many days to stand for the month.
 MIN_DAYS_PER_MONTH = 20
 
+_RETAIL_TABLES = ("national_retail", "retail_trade")
+
 
 def national_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national offices' current ``retail_index`` per place and month, of all years."""
@@ -47,9 +49,13 @@ def retail_candidates(national: DataFrame, retail_trade: DataFrame) -> DataFrame
 
 def read_retail_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """``retail_candidates`` of the two raw retail tables."""
-    return retail_candidates(
-        read_table(spark, data_dir, "national_retail"), read_table(spark, data_dir, "retail_trade")
-    )
+    return retail_candidates(*(read_table(spark, data_dir, name) for name in _RETAIL_TABLES))
+
+
+def reported_candidates(national: DataFrame, retail_trade: DataFrame) -> DataFrame:
+    """``retail_candidates`` from the first reported year on, by a filter that reaches the files."""
+    reported = (raw.where(f"period >= '{FIRST_YEAR}'") for raw in (national, retail_trade))
+    return retail_candidates(*reported)
 
 
 def retail_by_source(candidates: DataFrame) -> DataFrame:
@@ -76,8 +82,8 @@ def reported_days(raw: DataFrame) -> DataFrame:
 
 def merged_retail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning ``retail_index`` and its ``data_source`` per place and reported month."""
-    candidates = reported_months(read_retail_candidates(spark, data_dir))
-    winners = keep_latest(candidates, PLACE_MONTH, RETAIL_PRECEDENCE)
+    raw = (read_table(spark, data_dir, name) for name in _RETAIL_TABLES)
+    winners = keep_latest(reported_candidates(*raw), PLACE_MONTH, RETAIL_PRECEDENCE)
     return winners.drop("ingested_at", "is_national")
 
 
@@ -109,7 +115,17 @@ def current_weather(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Only ``columns`` are read and shuffled, so ask for no more than are needed.
     """
-    return keep_latest(dated_weather(raw, columns), ["city", "date"], ["ingested_at"])
+    return latest_days(dated_weather(raw, columns), columns)
+
+
+def latest_days(days: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` as each city and day was last loaded.
+
+    Rows of one city, day and load are copies, so each column may be picked on its own. For numbers
+    that takes a hash aggregate, where picking whole rows would sort the table twice.
+    """
+    latest = (F.max_by(name, "ingested_at").alias(name) for name in columns)
+    return days.groupBy("city", "date").agg(*latest, F.max("ingested_at").alias("ingested_at"))
 
 
 def monthly_temperatures(raw: DataFrame, *also_by: str) -> DataFrame:

@@ -2,26 +2,30 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timezone
-from itertools import pairwise
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.codes import WEATHER_VARIABLES
 from statloom.functions.periods import date_parts, valid_date
-from statloom.operators.revisions import keep_latest
-from statloom.operators.skew import lookup_join
-from statloom.plans.figures import dated_weather
-from statloom.sources.merges import KeyedTable
-from statloom.sources.tables import read_table
+from statloom.operators.skew import fits_broadcast
+from statloom.plans.figures import dated_weather, latest_days
+from statloom.session import materialize
+from statloom.sources.merges import REVISION, KeyedTable
+from statloom.sources.tables import list_files, read_files, read_table
 from statloom.sources.warehouse import Warehouse
 
-BY_MONTH_OF_DATE = "year(date) * 100 + month(date)"
 MONTHLY_INPUTS = ("temperature_2m_mean", "precipitation_sum", "snowfall_sum", "wind_speed_10m_max")
 
-CITY_DAYS = KeyedTable("weather_city_days", ("city", "date"), BY_MONTH_OF_DATE, ("ingested_at",))
+CITY_DAYS = KeyedTable("weather_city_days", ("city", "date"), "city", ("ingested_at",))
 CITY_DAY_REJECTS = "weather_city_days_rejects"
-CITY_MONTHS = KeyedTable("weather_city_months", ("city", "year", "month"), partition="year")
+MERGED_FILES = KeyedTable("weather_city_days_files", ("path",), bucket_by="0")
+CITY_MONTHS = KeyedTable("weather_city_months", ("city", "year", "month"), bucket_by="city")
+
+# The touched months reach the files as at most this many ranges of dates. If they need more, the
+# narrowest gaps between them are read too.
+MAX_DATE_RANGES = 16
 
 DEFAULT_BATCH_STARTS = tuple(datetime(year, 1, 1, tzinfo=timezone.utc) for year in (2025, 2026))
 DEFAULT_REFRESH_START = datetime(2025, 7, 1, tzinfo=timezone.utc)
@@ -35,20 +39,29 @@ def upsert_weather_daily(
 ) -> DataFrame:
     """Merge the raw weather rows into a table with the latest row of each city and day.
 
-    The rows loaded before the first of ``batch_starts`` start the table, and the rest follow batch
-    by batch. Rows without a real date are set aside.
+    Only files that are new or changed since the last complete run are read, however old their rows
+    are. Those loaded before the first of ``batch_starts`` come first, and the rest follow batch by
+    batch. Rows without a real date are set aside.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    raw = read_table(spark, data_dir, "weather_daily")
-    reason = F.expr("if(date IS NULL, 'no_date', 'malformed_date') AS reason")
-    warehouse.replace(CITY_DAY_REJECTS, raw.where(valid_date("date").isNull()).select("*", reason))
-    for start, end in pairwise([None, *sorted(batch_starts), None]):
-        merge_weather(warehouse, _loaded_between(raw, start, end))
+    files = list_files(spark, data_dir, "weather_daily")
+    if warehouse.has(MERGED_FILES.name):
+        files = files.join(warehouse.read(MERGED_FILES.name), files.columns, "left_anti")
+    paths = [path for (path,) in files.select("path").collect()]
+    if paths or not warehouse.has(CITY_DAYS.name):
+        raw = read_files(spark, data_dir, "weather_daily", paths)
+        reason = F.expr("if(date IS NULL, 'no_date', 'malformed_date') AS reason")
+        rejects = raw.where(valid_date("date").isNull()).select("*", reason)
+        # A run that is repeated after a stop has the same number, and replaces its own rejects.
+        warehouse.write_partitions(CITY_DAY_REJECTS, rejects, F.lit(MERGED_FILES.n_merges(warehouse)))
+        for start, end in pairwise([None, *sorted(batch_starts), None]):
+            merge_weather(warehouse, _loaded_between(raw, start, end))
+        MERGED_FILES.overwrite(warehouse, files)
     return warehouse.register(CITY_DAYS.name)
 
 
 def merge_weather(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Merge one batch of raw weather rows, rewriting only the months that it has days in."""
+    """Merge one batch of raw weather rows, writing no more than a row per city and day in it."""
     CITY_DAYS.upsert(warehouse, dated_weather(batch, ["country_code", *WEATHER_VARIABLES]))
 
 
@@ -65,31 +78,55 @@ def refresh_weather_months(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     raw = read_table(spark, data_dir, "weather_daily")
-    days = dated_weather(raw, MONTHLY_INPUTS).select("*", *date_parts("date"))
     if not warehouse.has(CITY_MONTHS.name):
-        earlier = _loaded_between(days, None, since)
-        CITY_MONTHS.overwrite(warehouse, _city_months(earlier, refreshed=False))
-
-    touched = _loaded_between(days, since, None).select(*CITY_MONTHS.keys).distinct()
-    affected = lookup_join(days, touched, CITY_MONTHS.keys, "left_semi")
-    CITY_MONTHS.overwrite(warehouse, _city_months(affected, refreshed=True))
-    return warehouse.register(CITY_MONTHS.name)
+        earlier = _city_months(dated_weather(_loaded_between(raw, None, since), MONTHLY_INPUTS))
+        CITY_MONTHS.overwrite(warehouse, earlier.withColumn("refreshed", F.lit(False)))
+    CITY_MONTHS.overwrite(warehouse, touched_months(raw, since).withColumn("refreshed", F.lit(True)))
+    return warehouse.register(CITY_MONTHS.name).drop(REVISION)
 
 
-def monthly_measures() -> list[Column]:
-    """The aggregates that sum up a month of days."""
-    return [
-        F.avg("temperature_2m_mean").alias("avg_temp_c"),
-        F.sum("precipitation_sum").alias("total_precipitation_mm"),
-        F.sum("snowfall_sum").alias("total_snowfall_cm"),
-        F.avg("wind_speed_10m_max").alias("avg_wind_speed"),
-    ]
+def touched_months(raw: DataFrame, since: datetime) -> DataFrame:
+    """The weather of the cities and months that have a row loaded from ``since`` on.
 
-
-def _city_months(days: DataFrame, refreshed: bool) -> DataFrame:
-    current = keep_latest(days, CITY_DAYS.keys, CITY_DAYS.order)
-    return current.groupBy(*CITY_MONTHS.keys).agg(
-        F.count("*").alias("n_days"), *monthly_measures(), F.lit(refreshed).alias("refreshed")
+    Files without a date in those months are skipped. If the cities and months are few, the other
+    rows are dropped as they are read; else the join comes after the days are summed up.
+    """
+    new_days = dated_weather(_loaded_between(raw, since, None), [])
+    touched = materialize(new_days.select("city", *date_parts("date")).distinct(), "touched")
+    days = dated_weather(raw.where(_in_months_of(touched)), MONTHLY_INPUTS)
+    if fits_broadcast(touched):
+        dated = days.select("*", *date_parts("date"))
+        return _city_months(dated.join(F.broadcast(touched), touched.columns, "left_semi"))
+    return _city_months(days).join(touched, touched.columns, "left_semi")
+
+
+def _in_months_of(touched: DataFrame) -> Column:
+    """A condition on the text ``date`` that holds at least in all touched months."""
+    months = sorted(n for (n,) in touched.selectExpr("year * 12 + month - 1").distinct().collect())
+    if not months:
+        return F.lit(False)
+    gaps = [(before + 1, after) for before, after in pairwise(months) if after > before + 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_DATE_RANGES - 1]
+    edges = sorted([months[0], *chain.from_iterable(widest), months[-1] + 1])
+    ranges = zip(map(_month_text, edges[::2]), (_month_text(end - 1) for end in edges[1::2]))
+    return F.expr(" OR ".join(f"date BETWEEN '{first}' AND '{last}-31'" for first, last in ranges))
+
+
+def _month_text(month_no: int) -> str:
+    return f"{month_no // 12:04d}-{month_no % 12 + 1:02d}"
+
+
+def _city_months(days: DataFrame) -> DataFrame:
+    return (
+        latest_days(days, MONTHLY_INPUTS)
+        .groupBy("city", *date_parts("date"))
+        .agg(
+            F.count("*").alias("n_days"),
+            F.avg("temperature_2m_mean").alias("avg_temp_c"),
+            F.sum("precipitation_sum").alias("total_precipitation_mm"),
+            F.sum("snowfall_sum").alias("total_snowfall_cm"),
+            F.avg("wind_speed_10m_max").alias("avg_wind_speed"),
+        )
     )
 
 

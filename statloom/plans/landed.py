@@ -1,12 +1,14 @@
 """Jobs over landed responses as a whole, whichever provider sent them."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.decoders.catalogs import CATALOGS, resolve_selection
 from statloom.decoders.cubes import CUBES, DENSE_CUBES, SPARSE_CUBES, cube_cells
 from statloom.decoders.daily import DAILY, daily_readings
-from statloom.decoders.documents import SOUND, check_documents, parse_documents
+from statloom.decoders.documents import SOUND, TOO_LARGE, check_documents, parse_documents
 from statloom.decoders.frames import check_frames, frame_scores
 from statloom.decoders.sdmx import SDMX, sdmx_observations
 from statloom.operators.reshape import unpivot_periods
@@ -17,6 +19,8 @@ from statloom.sources.landing import scan_bundles, write_bundles
 from statloom.sources.tables import BULK_DIMENSIONS, read_bulk_series, read_table
 from statloom.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 FORMATS = (CUBES, SDMX, DAILY, CATALOGS)
 QUARANTINE = "quarantined_documents"
 LAST_GOOD = "last_good_documents"
@@ -49,14 +53,16 @@ def validate_documents(
     """Give every landed document a status, and quarantine those that aren't sound.
 
     A document is ``empty``, ``malformed`` (not JSON), of the ``wrong_shape`` for its kind, or
-    ``sound``. For a sound one, ``n_values`` counts its cells, observations, days or entries.
+    ``sound``. For a sound one, ``n_values`` counts its cells, observations, days or entries. A body
+    of over 20 MB that Spark can't parse may still be valid; it is ``too_large``, with a warning.
     """
     checked = check_documents(_documents(spark, data_dir), FORMATS)
     is_bad = F.col("status") != SOUND
     statuses = materialize(checked.withColumn("body", F.when(is_bad, F.col("body"))), "statuses")
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.replace(QUARANTINE, statuses.where(is_bad))
-    warehouse.register(QUARANTINE)
+    if n_large := warehouse.register(QUARANTINE).where(F.col("status") == TOO_LARGE).count():
+        log.warning("%d documents are too large to parse, see %s", n_large, QUARANTINE)
     return statuses.select("doc_id", "dataset", "kind", "status", "n_values")
 
 

@@ -1,26 +1,38 @@
 """The Spark session, and where jobs keep intermediate results."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# JSON allows a key to be repeated, and the last one counts. Spark has no option for this but the
+# session's.
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 MAX_CONCURRENT_STEPS = 6
 
 # A key with more rows than this is hot, and is spread over several tasks.
 ROWS_PER_TASK = "spark.statloom.skew.rowsPerTask"
 # Input smaller than this would fit into one task anyway, and isn't searched for hot keys.
 SKEW_MIN_BYTES = "spark.statloom.skew.minBytes"
-# A merged table smaller than this is rewritten whole, and not cut into tiny partitions.
-PARTITION_MIN_BYTES = "spark.statloom.merge.partitionMinBytes"
-
-SETTINGS = {ROWS_PER_TASK: 1_000_000, SKEW_MIN_BYTES: 64 << 20, PARTITION_MIN_BYTES: 128 << 20}
+# The hash buckets of a merged table. A table keeps the number that it was started with.
+MERGE_BUCKETS = "spark.statloom.merge.buckets"
+# The most input that a stream takes in one batch.
+BATCH_BYTES = "spark.statloom.stream.batchBytes"
+
+SETTINGS = {
+    ROWS_PER_TASK: 1_000_000,
+    SKEW_MIN_BYTES: 64 << 20,
+    MERGE_BUCKETS: 8,
+    BATCH_BYTES: 64 << 30,
+}
 
 T = TypeVar("T")
 
@@ -30,6 +42,7 @@ def build_session(app_name: str = "statloom") -> SparkSession:
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
+        .config(REPEATED_KEYS_SETTING, "true")
         .config("spark.ui.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
@@ -57,12 +70,23 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not _is_single_machine(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that the whole cluster shares")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="statloom-"))
     return context.getCheckpointDir()
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let the Python workers of a single-machine session import this library from where it lies.
+
+    On a cluster, install it or pass it with ``--py-files``.
+    """
+    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if _is_single_machine(spark) and root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/statloom-{purpose}-{uuid.uuid4().hex}"
@@ -95,3 +119,7 @@ def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in started]
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

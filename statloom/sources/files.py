@@ -8,6 +8,8 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_MADE_IN_THIS_RUN: set[str] = set()
+
 
 class Folder:
     """A folder on the session's storage. Its methods take paths relative to it."""
@@ -28,6 +30,31 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._storage.listStatus(path))
 
+    def describe(self) -> dict:
+        """What tells one state of the file at this path from another."""
+        status = self._storage.getFileStatus(self._at(""))
+        size, modified = status.getLen(), status.getModificationTime()
+        return {"path": self.absolute_path(), "bytes": size, "modified": modified}
+
+    def absolute_path(self) -> str:
+        """The path with the scheme and authority of its storage."""
+        return self._storage.makeQualified(self._at("")).toString()
+
+    def uri(self) -> str:
+        """The absolute path, percent-encoded."""
+        return self._storage.makeQualified(self._at("")).toUri().toASCIIString()
+
+    def new_folder(self, parent: str, prefix: str) -> str:
+        """A name in ``parent`` that nothing has used. This run may remove the folder later."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        _MADE_IN_THIS_RUN.add(f"{self.path}/{parent}/{name}")
+        return name
+
+    def remove_own(self, folder: str) -> bool:
+        """Remove a folder if this run made it through ``new_folder``, and say whether it did."""
+        is_own = f"{self.path}/{folder}" in _MADE_IN_THIS_RUN
+        return is_own and self._storage.delete(self._at(folder), True)
+
     def read_text(self, file: str) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._storage.open(self._at(file))) as stream:

@@ -1,20 +1,27 @@
-"""Merging batches into warehouse tables.
+"""Merging batches into warehouse tables, at a cost in proportion to the batch.
 
-Only the partitions that a batch falls into are read or written. A table that is still small is
-rewritten whole instead, and gets its partitions with the merge that makes it large. Applying a
-batch twice changes nothing, so a job that was stopped is simply run again.
+A merge reduces its batch to one row per key and appends it; it neither reads nor rewrites what is
+stored. A read lets each key's latest row win. To keep reads short, the last ``FAN_IN`` writes are
+folded into one, ``FAN_IN`` such folds into a larger one, and so on. A row is so rewritten once each
+time that the number of merges grows ``FAN_IN``-fold.
+
+Applying a batch twice changes no result, so a job that was stopped is simply run again.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.operators.revisions import keep_latest
 from statloom.operators.skew import join_on
-from statloom.session import PARTITION_MIN_BYTES, input_bytes, materialize, setting
-from statloom.sources.warehouse import Warehouse
+from statloom.session import MERGE_BUCKETS, setting
+from statloom.sources.warehouse import LATEST_BY, Warehouse
+
+FAN_IN = 8
+REVISION = "revision"
+"""The order column of a table whose rows ``overwrite`` each other."""
 
 
 @dataclass(frozen=True)
@@ -23,57 +30,54 @@ class KeyedTable:
 
     name: str
     keys: tuple[str, ...]
-    partition: str
-    """SQL for a non-null integer that depends on the keys alone and takes few values: a month, a
-    year or a hash bucket. The values that occur in a batch are collected."""
-    order: tuple[str, ...] = ()
+    bucket_by: str
+    """SQL expressions on the keys, whose hash gives a row's partition."""
+    order: tuple[str, ...] = (REVISION,)
     """The columns that decide which of a key's rows is the latest."""
 
     def upsert(self, warehouse: Warehouse, batch: DataFrame) -> None:
-        """Keep each key's latest row, whether it is stored or in the batch."""
-        candidates = self.stored_beside(warehouse, batch).unionByName(batch)
-        self._rewrite(warehouse, keep_latest(candidates, self.keys, self.order))
+        """Let each key's latest row count, whether it is stored or in the batch."""
+        self._append(warehouse, keep_latest(batch, self.keys, self.order))
 
     def overwrite(self, warehouse: Warehouse, batch: DataFrame) -> None:
         """Put the batch's rows, one per key, in place of whatever is stored for their keys."""
-        if warehouse.has(self.name):
-            batch = materialize(batch, "batch")
-            kept = self._without_keys_of(self.stored_beside(warehouse, batch), batch)
-            batch = kept.unionByName(batch)
-        self._rewrite(warehouse, batch)
+        self._append(warehouse, batch.withColumn(REVISION, F.lit(self.n_merges(warehouse) + 1)))
 
     def append_new(
         self, warehouse: Warehouse, keys: DataFrame, complete: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Append the ``keys`` that aren't stored yet, made into whole rows by ``complete``."""
-        stored = self.stored_beside(warehouse, complete(keys))
-        new = complete(self._without_keys_of(keys.distinct(), stored))
-        if warehouse.is_partitioned(self.name):
-            warehouse.write_partitions(self.name, new, F.expr(self.partition), append=True)
-        elif _is_worth_partitioning(new):
-            warehouse.write_partitions(self.name, stored.unionByName(new), F.expr(self.partition))
-        else:
-            warehouse.append(self.name, new)
+        stored = self.stored_beside(warehouse, complete(keys)).select(*self.keys)
+        new = join_on(keys.distinct(), stored, self.keys, "left_anti", nulls_match=True)
+        self._append(warehouse, complete(new), has_rivals=False)
 
     def stored_beside(self, warehouse: Warehouse, batch: DataFrame) -> DataFrame:
-        """The stored rows in the batch's partitions; all of them, if the table has none."""
+        """The stored rows in the buckets that the batch falls into."""
         if not warehouse.has(self.name):
             return batch.limit(0)
-        if not warehouse.is_partitioned(self.name):
-            return warehouse.read(self.name)
-        touched = batch.selectExpr(self.partition).distinct().collect()
-        return warehouse.read(self.name, partitions=[partition for (partition,) in touched])
+        touched = batch.select(self._bucket(warehouse)).distinct().collect()
+        return warehouse.read(self.name, partitions=[bucket for (bucket,) in touched])
+
+    def n_merges(self, warehouse: Warehouse) -> int:
+        """How many batches the table has taken."""
+        return warehouse.notes(self.name).get("n_merges", 0)
 
-    def _without_keys_of(self, rows: DataFrame, others: DataFrame) -> DataFrame:
-        keys = others.select(*self.keys)
-        return join_on(rows, keys, self.keys, "left_anti", nulls_match=True).select(*rows.columns)
+    def _append(self, warehouse: Warehouse, rows: DataFrame, has_rivals: bool = True) -> None:
+        n_merges, bucket = self.n_merges(warehouse) + 1, self._bucket(warehouse)
+        notes = {"n_merges": n_merges, "n_buckets": self._n_buckets(warehouse)}
+        if has_rivals:
+            notes[LATEST_BY] = [self.keys, self.order]
+        warehouse.write_partitions(self.name, rows, bucket, append=True, notes=notes)
 
-    def _rewrite(self, warehouse: Warehouse, rows: DataFrame) -> None:
-        if warehouse.is_partitioned(self.name) or _is_worth_partitioning(rows):
-            warehouse.write_partitions(self.name, rows, F.expr(self.partition))
-        else:
-            warehouse.replace(self.name, rows)
+        n_folded = 1
+        while n_merges % FAN_IN == 0:
+            n_merges, n_folded = n_merges // FAN_IN, n_folded + FAN_IN - 1
+        if len(recent := warehouse.writes(self.name)[-n_folded:]) > 1:
+            folded = warehouse.read(self.name, writes=recent)
+            warehouse.write_partitions(self.name, folded, bucket, append=True, superseding=recent)
 
+    def _n_buckets(self, warehouse: Warehouse) -> int:
+        return warehouse.notes(self.name).get("n_buckets") or setting(warehouse.spark, MERGE_BUCKETS)
 
-def _is_worth_partitioning(rows: DataFrame) -> bool:
-    return input_bytes(rows) >= setting(rows.sparkSession, PARTITION_MIN_BYTES)
+    def _bucket(self, warehouse: Warehouse) -> Column:
+        return F.expr(f"pmod(xxhash64({self.bucket_by}), {self._n_buckets(warehouse)})")

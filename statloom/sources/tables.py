@@ -62,6 +62,13 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "source": "string",
         "ingested_at": "timestamp",
     },
+    "branch_retail": {
+        "country_code": "string",
+        "nace_r2": "string",
+        "period": "string",
+        "index_value": "double",
+        "ingested_at": "timestamp",
+    },
     "consumer_surveys": {
         "survey": "string",
         "indic": "string",
@@ -129,6 +136,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(declared_schema(name)).parquet(table_path(data_dir, name))
 
 
+def list_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modified_at`` of a table's files, without reading their rows."""
+    _open(spark.read, data_dir, name, required=SCHEMAS[name])
+    files = spark.read.format("binaryFile").load(table_path(data_dir, name))
+    return files.selectExpr("path", "length", "modificationTime AS modified_at")
+
+
+def read_files(spark: SparkSession, data_dir: str, name: str, paths: Iterable[str]) -> DataFrame:
+    """Read some of a table's files with its declared schema."""
+    reader, paths = spark.read.schema(declared_schema(name)), list(paths)
+    if not any(path.endswith(f"/{name}.parquet") for path in paths):
+        reader = reader.option("basePath", table_path(data_dir, name))
+    return reader.parquet(*paths)
+
+
 def read_columns(
     spark: SparkSession, data_dir: str, name: str, required: Iterable[str]
 ) -> DataFrame:

@@ -7,19 +7,20 @@ new folder, and a small version file then names the folders that make up the tab
     <root>/<table>/versions/0000000007.json
 
 A write that fails or is stopped never gets its version file, so readers keep seeing the table as
-it was. Nothing is ever deleted. A table takes one writer at a time.
+it was. A table takes one writer at a time. Nothing is deleted unless that is asked for, and then
+only folders that the same run wrote.
 """
 
 import json
 import logging
-import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from statloom.operators.revisions import keep_latest
 from statloom.session import scratch_folder
 from statloom.sources.files import Folder
 
@@ -27,6 +28,10 @@ log = logging.getLogger(__name__)
 
 ROOT_SETTING = "spark.statloom.warehouse.dir"
 
+LATEST_BY = "latest_by"
+"""A note with a table's keys and order columns. Of the rows that several writes hold for one key, a
+read then gives only the greatest."""
+
 _PART = "part"
 _WHOLE_TABLE = "all"
 
@@ -38,10 +43,7 @@ class _Version:
     number: int = 0
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
-
-    @property
-    def is_partitioned(self) -> bool:
-        return self.number > 0 and _WHOLE_TABLE not in self.folders
+    notes: dict = field(default_factory=dict)
 
 
 class Warehouse:
@@ -64,23 +66,41 @@ class Warehouse:
         """Whether a write to table ``name`` has ever completed."""
         return self._current(name).number > 0
 
-    def is_partitioned(self, name: str) -> bool:
-        """Whether the table exists and was last written by partition."""
-        return self._current(name).is_partitioned
+    def notes(self, name: str) -> dict:
+        """What the table's writers have noted beside its rows."""
+        return dict(self._current(name).notes)
 
     def folders(self, name: str) -> list[str]:
-        """The data folders in use. Whatever else lies under the table's ``data`` is obsolete."""
-        version = self._current(name)
-        return self._paths(name, version, version.folders)
-
-    def read(self, name: str, partitions: Iterable[int] | None = None) -> DataFrame:
-        """The table as it is now, or some of its partitions. Later writes don't affect it."""
+        """The data folders in use."""
+        parts = self._current(name).folders.values()
+        return [self._data(name, folder) for part in parts for folder in part]
+
+    def writes(self, name: str) -> list[str]:
+        """The ids of the writes whose rows are in use, oldest first."""
+        parts = self._current(name).folders.values()
+        return sorted({_write_of(folder) for part in parts for folder in part})
+
+    def read(
+        self,
+        name: str,
+        partitions: Iterable[int] | None = None,
+        writes: Collection[str] | None = None,
+    ) -> DataFrame:
+        """The table as it is now, or some partitions or writes. Later writes don't affect it."""
         version = self._current(name)
         if version.schema is None:
             raise LookupError(f"There is no table {name} in {self.root.path}")
-        wanted = version.folders if partitions is None else map(str, partitions)
+        settled, overlaid = [], []
+        for part in version.folders if partitions is None else map(str, partitions):
+            own = version.folders.get(part, [])
+            own = [folder for folder in own if writes is None or _write_of(folder) in writes]
+            has_rivals = len(own) > 1 and LATEST_BY in version.notes
+            (overlaid if has_rivals else settled).extend(self._data(name, each) for each in own)
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        return reader.parquet(*self._paths(name, version, wanted))
+        rows = reader.parquet(*settled)
+        if overlaid:
+            rows = rows.union(keep_latest(reader.parquet(*overlaid), *version.notes[LATEST_BY]))
+        return rows
 
     def register(self, name: str) -> DataFrame:
         """Read the table, and offer it to the session's SQL under its name."""
@@ -94,57 +114,70 @@ class Warehouse:
         With ``keep_if_empty``, an existing table stays as it is if there are no rows.
         """
         version = self._current(name)
-        write_id = uuid.uuid4().hex
+        write_id = self._new_write(name, version)
         written = Observation()
         rows.observe(written, F.count("*").alias("n")).write.parquet(self._data(name, write_id))
         n_rows = written.get["n"]
         if n_rows == 0 and keep_if_empty and version.number:
             log.warning("%s: no rows arrived, so the previous table stays", name)
         else:
-            self._publish(name, version, rows.schema, {_WHOLE_TABLE: [write_id]})
+            self._publish(name, version, rows.schema, {_WHOLE_TABLE: [write_id]}, {})
             log.info("%s: wrote %d rows in %s", name, n_rows, self.root.path)
         return n_rows
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table that has no partitions, or start one."""
-        version = self._current(name)
-        if version.is_partitioned:
-            raise ValueError(f"Table {name} is written by partition")
-        write_id = uuid.uuid4().hex
-        rows.write.parquet(self._data(name, write_id))
-        folders = [*version.folders.get(_WHOLE_TABLE, []), write_id]
-        self._publish(name, version, rows.schema, {_WHOLE_TABLE: folders})
-
     def write_partitions(
-        self, name: str, rows: DataFrame, partition: Column, append: bool = False
+        self,
+        name: str,
+        rows: DataFrame,
+        partition: Column,
+        append: bool = False,
+        superseding: Collection[str] = (),
+        notes: Mapping | None = None,
     ) -> None:
-        """Replace, or append to, the partitions that ``rows`` fall into, all in one step.
+        """Replace, or append to, the partitions that ``rows`` fall into.
 
-        ``partition`` gives each row a non-null integer. A table that has no partitions yet is
-        replaced whole.
+        ``partition`` gives each row a non-null integer. In the same step, the writes named in
+        ``superseding`` leave the table and its ``notes`` are updated. A table that has no
+        partitions yet is replaced whole.
         """
         version = self._current(name)
         if append and _WHOLE_TABLE in version.folders:
             raise ValueError(f"Table {name} has no partitions to append to")
-        write_id = uuid.uuid4().hex
+        write_id = self._new_write(name, version)
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         placed = rows.withColumn(_PART, partition).hint("rebalance", _PART)
         placed.write.partitionBy(_PART).parquet(self._data(name, write_id))
 
-        folders = {part: kept for part, kept in version.folders.items() if part != _WHOLE_TABLE}
+        folders = {
+            part: [folder for folder in kept if _write_of(folder) not in superseding]
+            for part, kept in version.folders.items()
+            if part != _WHOLE_TABLE
+        }
         for entry in self.root.names(f"{name}/data/{write_id}"):
             column, _, part = entry.partition("=")
             if column == _PART:
                 kept = folders.get(part, []) if append else []
                 folders[part] = [*kept, f"{write_id}/{entry}"]
-        self._publish(name, version, rows.schema, folders)
+        self._publish(name, version, rows.schema, folders, {**version.notes, **(notes or {})})
+
+    def free_superseded(self, name: str) -> list[str]:
+        """Delete the superseded writes that this run made, and list those of other runs.
+
+        Those are left to the retention rules of the warehouse's owner. The rows in use, and a write
+        still under way, are never touched; but a DataFrame read before the last write may now fail.
+        """
+        in_use, next_write = set(self.writes(name)), _write_prefix(self._current(name))
+        stored = self.root.names(f"{name}/data")
+        old = [each for each in stored if each not in in_use and not each.startswith(next_write)]
+        left = [each for each in old if not self.root.remove_own(f"{name}/data/{each}")]
+        return [self._data(name, each) for each in left]
+
+    def _new_write(self, name: str, version: _Version) -> str:
+        return self.root.new_folder(f"{name}/data", _write_prefix(version))
 
     def _data(self, name: str, folder: str) -> str:
         return f"{self.root.path}/{name}/data/{folder}"
 
-    def _paths(self, name: str, version: _Version, parts: Iterable[str]) -> list[str]:
-        return [self._data(name, each) for part in parts for each in version.folders.get(part, [])]
-
     def _current(self, name: str) -> _Version:
         """The newest version. The folder is listed only if another writer may have added one."""
         seen = self._seen.get(name)
@@ -155,12 +188,20 @@ class Warehouse:
         return self._seen[name]
 
     def _publish(
-        self, name: str, previous: _Version, schema: StructType, folders: dict[str, list[str]]
+        self, name: str, previous: _Version, schema: StructType, folders: dict, notes: dict
     ) -> None:
-        version = _Version(previous.number + 1, schema.jsonValue(), folders)
+        version = _Version(previous.number + 1, schema.jsonValue(), folders, notes)
         self.root.create_text(_version_file(name, version.number), json.dumps(vars(version)))
         self._seen[name] = version
 
 
 def _version_file(table: str, number: int) -> str:
     return f"{table}/versions/{number:010d}.json"
+
+
+def _write_prefix(previous: _Version) -> str:
+    return f"{previous.number + 1:010d}"
+
+
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]

@@ -12,7 +12,6 @@ from statloom.functions.periods import local_date
 from statloom.functions.variants import member
 from statloom.plans import feeds
 from statloom.plans.figures import dated_weather
-from statloom.plans.incremental import BY_MONTH_OF_DATE
 from statloom.session import cached
 from statloom.sources.merges import KeyedTable
 from statloom.sources.tables import read_table
@@ -22,20 +21,20 @@ from statloom.streaming.runner import StreamJob
 CELLS = KeyedTable(
     "live_cube_cells",
     keys=("dataset", "subject", "coordinates"),
-    partition="pmod(xxhash64(dataset, subject), 1024)",
+    bucket_by="dataset, subject, coordinates",
     order=("fetched_at", "doc_id"),
 )
 WEATHER = KeyedTable(
     "live_weather_daily",
     keys=("city", "date"),
-    partition=BY_MONTH_OF_DATE,
+    bucket_by="city",
     order=("ingested_at", "doc_id", "day_position"),
 )
 # A day's count only ever grows, so the greater one is the later.
 HEALTH = KeyedTable(
     "live_feed_health",
     keys=("dataset", "fetch_date"),
-    partition="year(fetch_date)",
+    bucket_by="year(fetch_date)",
     order=("n_documents",),
 )
 # Every state partition writes files in every batch, so this small state shouldn't get as many as
@@ -115,12 +114,7 @@ def stream_feed_health(
             F.max("fetched_at").alias("last_fetched_at"),
         )
     )
-
-    def merge(changed: DataFrame, _batch_no: int) -> None:
-        with cached(changed):
-            HEALTH.upsert(warehouse, changed)
-
-    job.drain(counts, merge, mode="update")
+    job.drain(counts, lambda changed, _batch_no: HEALTH.upsert(warehouse, changed), mode="update")
     return warehouse.register(HEALTH.name)
 
 

@@ -2,30 +2,34 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.analysis.retail import index_columns
 from statloom.functions.periods import date_parts
+from statloom.operators.skew import fits_broadcast
 from statloom.plans import figures, marts, staging
-from statloom.plans.incremental import CITY_DAYS, MONTHLY_INPUTS, monthly_measures
+from statloom.plans.incremental import CITY_DAYS, CITY_MONTHS, MONTHLY_INPUTS
+from statloom.session import materialize
 from statloom.sources.merges import KeyedTable
 from statloom.sources.tables import SCHEMAS
+from statloom.sources.warehouse import Warehouse
 from statloom.streaming.runner import StreamJob
 
 RETAIL_INDEX = KeyedTable(
     "live_retail_index",
     keys=figures.PLACE_MONTH,
-    partition="month_no DIV 12",
+    bucket_by="country_code",
     order=figures.RETAIL_PRECEDENCE,
 )
 WEATHER_DAYS = replace(CITY_DAYS, name="live_weather_monthly_days")
+WEATHER_SUMS = replace(CITY_MONTHS, name="live_weather_monthly_sums")
 WEATHER_MONTHS = "live_weather_monthly"
 # A redelivered row has its original's load time, so only that 30-day span need be searched for it.
 SEARCH_MART = KeyedTable(
     "live_search_weekly",
     keys=tuple(SCHEMAS["search_weekly"]),
-    partition="coalesce(unix_seconds(ingested_at), 0) DIV (30 * 86400)",
+    bucket_by="coalesce(unix_seconds(ingested_at), 0) DIV (30 * 86400)",
 )
 
 
@@ -40,11 +44,8 @@ def stream_retail_index(
     A national figure displaces Eurostat's whenever it arrives.
     """
     job = StreamJob("retail_index", spark, data_dir, warehouse_dir, files_per_batch)
-    candidates = figures.retail_candidates(job.read("national_retail"), job.read("retail_trade"))
-    job.drain(
-        figures.reported_months(candidates),
-        lambda batch, _batch_no: RETAIL_INDEX.upsert(job.warehouse, batch),
-    )
+    candidates = figures.reported_candidates(job.read("national_retail"), job.read("retail_trade"))
+    job.drain(candidates, lambda batch, _batch_no: RETAIL_INDEX.upsert(job.warehouse, batch))
     return index_columns(job.warehouse.register(RETAIL_INDEX.name))
 
 
@@ -57,22 +58,16 @@ def stream_weather_monthly(
     """Keep each country's monthly weather from 2014 current as daily rows and revisions arrive.
 
     A running sum can't take back a figure that is revised. The latest row of each city and day is
-    therefore stored, and the months that a batch touches are summed up again from those.
+    therefore stored, and so are each city's monthly sums. A batch renews the sums that it touches,
+    and the countries' months are added up from the sums.
     """
     job = StreamJob("weather_monthly", spark, data_dir, warehouse_dir, files_per_batch)
     warehouse = job.warehouse
 
     def merge(days: DataFrame, _batch_no: int) -> None:
         WEATHER_DAYS.upsert(warehouse, days)
-        months = (
-            WEATHER_DAYS.stored_beside(warehouse, days)
-            .groupBy("country_code", *date_parts("date"))
-            .agg(F.count("*").alias("n_city_days"), *monthly_measures())
-        )
-        if warehouse.has(WEATHER_MONTHS):
-            untouched = warehouse.read(WEATHER_MONTHS).join(months, ["year", "month"], "left_anti")
-            months = months.unionByName(untouched)
-        warehouse.replace(WEATHER_MONTHS, months)
+        WEATHER_SUMS.overwrite(warehouse, _city_sums(_days_beside(warehouse, days)))
+        warehouse.replace(WEATHER_MONTHS, _country_months(warehouse.read(WEATHER_SUMS.name)))
 
     reported = figures.reported_days(job.read("weather_daily"))
     job.drain(figures.dated_weather(reported, ["country_code", *MONTHLY_INPUTS]), merge)
@@ -101,3 +96,40 @@ def stream_search_mart(
         lambda batch, _batch_no: SEARCH_MART.append_new(job.warehouse, batch, classify),
     )
     return job.warehouse.register(SEARCH_MART.name).drop("date")
+
+
+def _days_beside(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """The stored days of the cities and months in a batch."""
+    month = F.trunc("date", "month")
+    touched = materialize(batch.select("city", month.alias("first_day")).distinct(), "touched")
+    stored = WEATHER_DAYS.stored_beside(warehouse, touched)
+    wanted = (F.broadcast(touched) if fits_broadcast(touched) else touched).toDF("own", "first_day")
+    return stored.join(wanted, [F.expr("city = own"), month == F.col("first_day")], "left_semi")
+
+
+def _city_sums(days: DataFrame) -> DataFrame:
+    """Each city's month as one row, so that a revision can also take a day out of a country."""
+    sums = [f"sum({name}) AS {name}" for name in MONTHLY_INPUTS]
+    counts = [f"count({name}) AS n_{name}" for name in MONTHLY_INPUTS]
+    by_country = days.groupBy("city", *date_parts("date"), "country_code").agg(
+        F.count("*").alias("n_days"), *map(F.expr, sums + counts)
+    )
+    totals = F.struct(*(name for name in by_country.columns if name not in WEATHER_SUMS.keys))
+    return by_country.groupBy(*WEATHER_SUMS.keys).agg(F.collect_list(totals).alias("countries"))
+
+
+def _country_months(city_sums: DataFrame) -> DataFrame:
+    def mean(name: str) -> Column:
+        return F.try_divide(F.sum(name), F.sum(f"n_{name}"))
+
+    return (
+        city_sums.select("year", "month", F.inline("countries"))
+        .groupBy("country_code", "year", "month")
+        .agg(
+            F.sum("n_days").alias("n_city_days"),
+            mean("temperature_2m_mean").alias("avg_temp_c"),
+            F.sum("precipitation_sum").alias("total_precipitation_mm"),
+            F.sum("snowfall_sum").alias("total_snowfall_cm"),
+            mean("wind_speed_10m_max").alias("avg_wind_speed"),
+        )
+    )

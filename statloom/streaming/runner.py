@@ -7,17 +7,20 @@ repeated, which is harmless because every sink here is idempotent.
 No job sets a watermark. Statistics are revised years later, so no row is ever too late.
 """
 
+import json
 import math
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from statloom.session import BATCH_BYTES, input_bytes, setting
 from statloom.sources.files import Folder
-from statloom.sources.tables import declared_schema, read_table, table_path
+from statloom.sources.tables import InputError, declared_schema, read_table, table_path
 from statloom.sources.warehouse import Warehouse
 
-# Unless a job is given its files per batch, it takes a table in about this many batches.
+# Unless a job is given its files per batch, a batch holds at most ``BATCH_BYTES``, and a table makes
+# at least about this many, so that a stop loses only part of the work.
 DEFAULT_BATCHES = 3
 
 
@@ -42,17 +45,21 @@ class StreamJob:
         """An input table as a stream of its files, oldest first. Files must not change once there.
 
         A table that is a folder is read where it lies. A single file can't be taken in parts, so
-        it is split into a folder of the job's own, once.
+        it is split into a folder of the job's own, once; if it has changed since, the job fails.
         """
         rows = read_table(self._spark, self._data_dir, table)
         folder = table_path(self._data_dir, table)
         if Folder(self._spark, folder).has_file(""):
             folder = self._split(table, rows)
             rows = self._spark.read.schema(rows.schema).parquet(folder)
-        n_files = self._files_per_batch or math.ceil(len(rows.inputFiles()) / DEFAULT_BATCHES)
         reader = self._spark.readStream.schema(declared_schema(table))
+        if self._files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self._files_per_batch)
+        else:
+            share = input_bytes(rows) // DEFAULT_BATCHES + 1
+            reader = reader.option("maxBytesPerTrigger", min(share, setting(self._spark, BATCH_BYTES)))
         # By default Spark ignores files that are a week older than the newest it has seen.
-        return reader.options(maxFilesPerTrigger=n_files, maxFileAge="36500d").parquet(folder)
+        return reader.option("maxFileAge", "36500d").parquet(folder)
 
     def drain(
         self, stream: DataFrame, sink: Callable[[DataFrame, int], object], mode: str = "append"
@@ -71,11 +78,17 @@ class StreamJob:
             query.stop()
 
     def _split(self, table: str, rows: DataFrame) -> str:
-        note = f"{table}.txt"
+        note, source = f"{table}.json", Folder(self._spark, table_path(self._data_dir, table))
         if not self._progress.has_file(note):
-            parts = f"{table}-{uuid.uuid4().hex}"
+            split = {"source": source.describe(), "parts": f"{table}-{uuid.uuid4().hex}"}
             rows_per_file = math.ceil(rows.count() / DEFAULT_BATCHES)
             writer = rows.write.option("maxRecordsPerFile", rows_per_file)
-            writer.parquet(f"{self._progress.path}/{parts}")
-            self._progress.create_text(note, parts)
-        return f"{self._progress.path}/{self._progress.read_text(note)}"
+            writer.parquet(f"{self._progress.path}/{split['parts']}")
+            self._progress.create_text(note, json.dumps(split))
+        split = json.loads(self._progress.read_text(note))
+        if split["source"] != source.describe():
+            raise InputError(
+                f"Table {table} is no longer the file that this stream began with. Add new rows as "
+                "files in a folder, or start again in a new warehouse"
+            )
+        return f"{self._progress.path}/{split['parts']}"

@@ -36,16 +36,22 @@ def spark(tmp_path_factory):
     return started
 
 
+def _samples(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the tables in {size}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
     """The smallest sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _samples("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -96,12 +102,11 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small input take the plans meant for large: salted, partitioned and never broadcast."""
+    """Make small input take the plans meant for large: salted, and never broadcast."""
     configure(
         {
             session.ROWS_PER_TASK: 2,
             session.SKEW_MIN_BYTES: 0,
-            session.PARTITION_MIN_BYTES: 0,
             "spark.sql.autoBroadcastJoinThreshold": -1,
         }
     )

@@ -108,6 +108,11 @@ def duck(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan by which Spark would compute ``rows``."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result as tuples. Instants carry their zone, so they compare whatever the session's is."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -9,12 +9,15 @@ import numpy as np
 import pytest
 
 from statloom.crosscheck import crosscheck_sql
-from statloom.models.calendar_effects import adjust_retail_calendar_effects
+from statloom.models.calendar_effects import (
+    adjust_branch_calendar_effects,
+    adjust_retail_calendar_effects,
+)
 from statloom.models.climates import cluster_city_climates
 from statloom.models.country_temperature import balance_country_temperature
 from statloom.models.forecast import forecast_retail_index
 from statloom.models.keyword_scales import calibrate_search_keywords
-from statloom.models.level_shifts import detect_level_shifts
+from statloom.models.level_shifts import detect_branch_level_shifts, detect_level_shifts
 from statloom.models.nowcast import nowcast_retail_index
 from statloom.models.online_share import disaggregate_online_share
 from statloom.models.weather_codes import impute_weather_codes
@@ -55,7 +58,10 @@ def retail_tables(tables, national_logs, eurostat_logs):
     return tables(national_retail=national, retail_trade=eurostat)
 
 
-def test_keyword_scales_follow_every_pair_of_frame_and_link(spark, rough_dir):
+@pytest.mark.parametrize("is_large", [False, True])
+def test_keyword_scales_follow_every_pair_of_frame_and_link(spark, rough_dir, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
     timeframes = {f["frame_id"]: f["timeframe"] for f in read_rows(rough_dir, "search_frames")}
     frames = defaultdict(Counter)
     for row in duck(rough_dir, crosscheck_sql("unpivot_search_frames")).to_pylist():
@@ -195,6 +201,15 @@ def test_weather_codes_are_learned_from_earlier_years_only(spark, rough_dir, tab
     assert [row[3] for row in blind] == [row[3] for row in found]
 
 
+def test_the_rarest_of_over_a_hundred_weather_codes_is_learned_too(spark, tables):
+    def day(city, year, code, rain):
+        return {"city": city, "date": f"{year}-01-01", "weathercode": code, "precipitation_sum": rain}
+
+    dry = [day(f"city {code}", year, code, 0.0) for code in range(100) for year in (2020, 2021)]
+    data_dir = tables(weather_daily=[*dry, day("wet", 2020, 100, 9.0), day("wet", 2025, None, 9.0)])
+    assert_rows(impute_weather_codes(spark, data_dir).select("predicted_code"), [(100,)])
+
+
 def test_every_city_is_in_the_zone_with_the_nearest_centre(spark, sample_dir):
     readings = defaultdict(lambda: defaultdict(list))
     for day in current_weather(sample_dir):
@@ -269,7 +284,7 @@ def test_planted_calendar_effects_outliers_and_drift_are_removed(spark, tables):
 
     result = adjust_retail_calendar_effects(spark, data_dir).toArrow().to_pandas()
     assert len(result) == len(rows)
-    assert result[result.country_code == "short"].adjusted_index.isna().all()
+    assert result[result.country_code == "short"].adjusted_index.notna().all()
     found = result[result.country_code == "SE"].sort_values("period").reset_index()
     factors = found.filter(like="_factor").prod(axis=1)
     assert (found.adjusted_index * factors).tolist() == pytest.approx(found.retail_index.tolist())
@@ -278,3 +293,63 @@ def test_planted_calendar_effects_outliers_and_drift_are_removed(spark, tables):
     early, late = found.set_index("period").holiday_factor[["2016-03", "2017-03"]]
     assert early / late == pytest.approx(np.exp(0.05), rel=0.015)
     assert np.std(np.log(found.adjusted_index) - 0.002 * np.arange(168)) < 0.006
+
+
+@pytest.mark.parametrize("has_second_source", [False, True])
+def test_recent_close_and_short_series_shifts_get_their_own_months(spark, tables, has_second_source):
+    months = np.arange(168)
+    economy = {code: plain_logs(seed) for seed, code in enumerate(["recent", "last", "close", "short"])}
+    national = {
+        "recent": economy["recent"] + np.log(1.5) * (months >= 166),
+        "last": economy["last"] + np.log(0.7) * (months >= 167),
+        "close": economy["close"] + np.log(1.3) * (months >= 80) + np.log(1.3) * (months >= 85),
+        "short": (economy["short"] + np.log(1.5) * (months >= 9))[:20],
+    }
+    data_dir = retail_tables(tables, national, economy if has_second_source else {})
+    shifts = detect_level_shifts(spark, data_dir).where("origin <> 'merged'")
+    found = rows_of(shifts.select("origin", "country_code", "period", "is_provisional", "shift_pct"))
+    assert sorted(found) == [
+        ("national", "close", "2018-09", False, pytest.approx(30, abs=2)),
+        ("national", "close", "2019-02", False, pytest.approx(30, abs=2)),
+        ("national", "last", "2025-12", True, pytest.approx(-30, abs=2)),
+        ("national", "recent", "2025-11", True, pytest.approx(50, abs=2)),
+        ("national", "short", "2012-10", False, pytest.approx(50, abs=2)),
+    ]
+
+
+def test_a_rebase_is_found_in_a_short_series_with_none_like_it(spark, tables):
+    logs = (plain_logs(3) + np.log(1.5) * (np.arange(168) >= 15))[:20]
+    shifts = detect_level_shifts(spark, retail_tables(tables, {"SE": logs}, {}))
+    assert rows_of(shifts.select("period", "shift_pct")) == [("2013-04", pytest.approx(50, abs=3))]
+
+
+def test_steps_and_short_series_are_adjusted_and_noise_is_no_calendar_effect(spark, tables):
+    months = np.arange(168)
+    logs = {f"plain {seed}": plain_logs(seed, noise=0.01) for seed in range(60)}
+    logs["step"] = plain_logs(60) + np.log(1.2) * (months >= 80)
+    logs |= {f"{n} months": plain_logs(n)[:n] for n in (1, 2, 7, 20)}
+    data_dir = retail_tables(tables, logs, {})
+    tables(national_retail=national_series("zero", 2020, [0.0]))
+    result = adjust_retail_calendar_effects(spark, data_dir).toArrow().to_pandas()
+    series = dict(list(result.sort_values("period").groupby("country_code")))
+
+    assert series.pop("zero").adjusted_index.isna().all()
+    for code in ("step", "1 months", "2 months", "7 months", "20 months"):
+        truth = logs[code] - np.resize(SEASON - SEASON.mean(), len(logs[code]))
+        assert np.abs(np.log(series[code].adjusted_index) - truth).max() < 0.015
+        assert (series[code].outlier_factor == 1).all()
+    assert mean(bool((each.trading_day_factor != 1).any()) for each in series.values()) <= 0.05
+
+
+def test_branch_series_come_out_much_smoother_but_for_their_shifts(spark, sample_dir):
+    keys = ["country_code", "nace_r2"]
+    shifts = detect_branch_level_shifts(spark, sample_dir).select(*keys, "period", "shift_pct")
+    adjusted = adjust_branch_calendar_effects(spark, sample_dir).where("retail_index > 0")
+    found = adjusted.join(shifts, [*keys, "period"], "left").toArrow().to_pandas()
+    assert found.adjusted_index.notna().all() and found.shift_pct.count() == shifts.count() > 0
+
+    series = found.sort_values("period").groupby(keys)[["retail_index", "adjusted_index"]]
+    moves = series.pct_change().abs()
+    assert moves.adjusted_index.mean() < 0.3 * moves.retail_index.mean()
+    assert found.shift_pct[moves.adjusted_index > 0.15].notna().mean() > 0.8
+    assert (found.trading_day_factor != 1).mean() > 0.5

@@ -11,7 +11,7 @@ from statloom import session
 from statloom.operators import panel, reshape
 from statloom.operators.profile import count_by_source, profile_dimensions
 from statloom.operators.revisions import keep_latest, version_history
-from statloom.operators.skew import join_on, lookup_join, many_to_many_join
+from statloom.operators.skew import find_hot_keys, join_on, lookup_join, many_to_many_join
 from statloom.operators.timeline import as_of_join
 from tests.support import LOADED, NAN, assert_rows, local_table, rows_of
 
@@ -136,9 +136,9 @@ def test_periods_unpivot_under_the_providers_own_headings(table):
     assert_rows(long, [("SE", 9.0, "2020-01", 0.0), ("SE", 9.0, "2021", 2.5)])
 
 
-def test_keywords_unpivot_with_their_missing_scores(table):
-    wide = table("date string, snus long, ZYN long, isPartial boolean", [("d", 3, None, True)])
-    assert_rows(reshape.unpivot_keywords(wide), [("d", "snus", 3), ("d", "ZYN", None)])
+def test_every_hot_key_is_found_however_many_there_are(spark, as_if_large):
+    rows = spark.range(36_000).selectExpr("id % 12000 AS key")
+    assert find_hot_keys(rows, ["key"]).where("slices = 2").count() == 12_000
 
 
 def test_a_profile_skips_absent_dimensions(table):
