@@ -11,7 +11,7 @@ from statloom.jobs import JOBS
 from statloom.plans.steps import StepsFailed
 from statloom.session import build_session
 from statloom.sources.tables import InputError
-from statloom.sources.warehouse import Warehouse
+from statloom.sources.warehouse import ROOT_SETTING, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -26,8 +26,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("statloom").setLevel(logging.INFO)
 
     job, spark = JOBS[name], build_session(f"statloom {name}")
+    stores_tables = "warehouse_dir" in inspect.signature(job).parameters
+    if stores_tables and not (warehouse_dir or spark.conf.get(ROOT_SETTING, None)):
+        log.error("%s stores tables: give --warehouse, or set %s", name, ROOT_SETTING)
+        return 2
     try:
-        if "warehouse_dir" in inspect.signature(job).parameters:
+        if stores_tables:
             result = job(spark, data_dir, warehouse_dir, **options)
         else:
             result = job(spark, data_dir, **options)

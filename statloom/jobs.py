@@ -22,12 +22,22 @@ from statloom.models import (
     online_share,
     weather_codes,
 )
-from statloom.plans import audits, build, incremental, landed, loads, marts, refresh, staging
+from statloom.plans import (
+    audits,
+    build,
+    catalog,
+    incremental,
+    landed,
+    loads,
+    marts,
+    refresh,
+    staging,
+)
 from statloom.streaming import ingest
 from statloom.streaming import marts as live_marts
 
 _MODULES = (
-    *(landed, loads, staging, marts, build, refresh, incremental, audits),
+    *(landed, loads, staging, marts, build, catalog, refresh, incremental, audits),
     *(retail, confidence, weather, search, nicotine),
     *(forecast, nowcast, calendar_effects, level_shifts, online_share),
     *(country_temperature, weather_codes, climates, keyword_scales),

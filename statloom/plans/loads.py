@@ -4,7 +4,7 @@ Each load replaces its raw table whole and returns it. Responses that it can't u
 ``<table>_rejects`` with a reason, and a breakdown of its rows goes to ``<table>_counts``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from datetime import date
 from functools import partial
@@ -17,7 +17,8 @@ from statloom.operators.panel import stack_sources
 from statloom.operators.profile import count_by_source
 from statloom.plans import feeds
 from statloom.plans.steps import StepsFailed, attempt_all, describe
-from statloom.session import cached
+from statloom.session import cached, materialize, scratch_folder
+from statloom.sources.landing import scan_response_files, write_response_files
 from statloom.sources.tables import read_bulk_series, read_table
 from statloom.sources.warehouse import Warehouse
 
@@ -157,6 +158,19 @@ LOADS = {
     load_search_regional: "raw_search_regional",
 }
 
+# The loads that documents feed, and how each makes its feed from them and the input folder.
+_DOCUMENT_FEEDS: dict[Callable, Callable[[DataFrame, str], feeds.Feed]] = {
+    load_buying_online: lambda documents, _: feeds.buying_online(documents),
+    load_consumer_confidence: lambda documents, _: feeds.consumer_confidence(documents),
+    load_national_retail: lambda documents, _: feeds.national_retail(documents),
+    load_confidence_norway: lambda documents, _: feeds.confidence_norway(documents),
+    load_nicotine_sweden: lambda documents, _: feeds.nicotine_sweden(documents),
+    load_nicotine_norway: lambda documents, _: feeds.nicotine_norway(documents),
+    load_weather_daily: lambda documents, data_dir: feeds.weather_daily(
+        documents, read_table(documents.sparkSession, data_dir, "cities")
+    ),
+}
+
 
 def run_all_loads(
     spark: SparkSession,
@@ -164,34 +178,88 @@ def run_all_loads(
     warehouse_dir: str | None = None,
     only: Sequence[str] = (),
     strict: bool = False,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Run all loads, or ``only`` those named, and report what their tables hold afterwards.
 
     A load that fails keeps its previous table and doesn't stop the others. Its error is logged and
     kept in table ``load_report``; with ``strict``, the run also raises once all loads have ended.
+    With ``landing_dir``, that folder's response files take the place of ``landed_documents``.
     """
     if unknown := set(only) - {load.__name__ for load in LOADS}:
         raise ValueError(f"No such load: {', '.join(sorted(unknown))}")
-    chosen = {load.__name__: load for load in LOADS if not only or load.__name__ in only}
+    chosen = [load for load in LOADS if not only or load.__name__ in only]
     warehouse = Warehouse(spark, warehouse_dir)
-    arguments = (spark, data_dir, warehouse.root.path)
-    errors = attempt_all(spark, {job: partial(load, *arguments) for job, load in chosen.items()})
-
-    lines = (_summary(warehouse, job, LOADS[load], errors.get(job)) for job, load in chosen.items())
+    errors = attempt_loads(warehouse, chosen, data_dir, landing_dir)
+    lines = (_summary(warehouse, load, errors.get(load.__name__)) for load in chosen)
     warehouse.replace(LOAD_REPORT, stack_sources(lines))
     if errors and strict:
         raise StepsFailed(errors)
     return warehouse.register(LOAD_REPORT).drop("error")
 
 
-def _summary(warehouse: Warehouse, job: str, table: str, error: Exception | None) -> DataFrame:
-    if warehouse.has(table):
-        stored = warehouse.read(table)
+def load_response_files(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    landing_dir: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Load a folder of saved responses, one per file, into the seven tables that documents feed.
+
+    Without ``landing_dir``, the table ``landed_documents`` is first saved as such a folder. Besides
+    the folder, only ``cities`` is read. The result tells what each load's table then holds per
+    country: its rows, the sum of its first measure, and the latest fetch.
+
+    A load that fails is logged, keeps its previous table and doesn't stop the others; with
+    ``strict``, the run raises once all loads have ended.
+    """
+    if landing_dir is None:
+        landing_dir = scratch_folder(spark, "responses")
+        write_response_files(read_table(spark, data_dir, "landed_documents"), landing_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
+    errors = attempt_loads(warehouse, list(_DOCUMENT_FEEDS), data_dir, landing_dir)
+    stored = [load for load in _DOCUMENT_FEEDS if warehouse.has(LOADS[load])]
+    if errors and (strict or not stored):
+        raise StepsFailed(errors)
+    return stack_sources(_by_country(warehouse, load) for load in stored)
+
+
+def attempt_loads(
+    warehouse: Warehouse, chosen: Sequence[Callable], data_dir: str, landing_dir: str | None = None
+) -> dict[str, Exception]:
+    """Run loads side by side, and return the error of each that failed, by its name."""
+    spark = warehouse.spark
+    steps = {load: partial(load, spark, data_dir, warehouse.root.path) for load in chosen}
+    if landing_dir is not None:
+        # Small files are slow to open, so they are read once for all loads.
+        documents = materialize(scan_response_files(spark, landing_dir), "documents")
+
+        def load_files(load: Callable) -> None:
+            store_feed(_DOCUMENT_FEEDS[load](documents, data_dir), warehouse)
+
+        steps |= {load: partial(load_files, load) for load in chosen if load in _DOCUMENT_FEEDS}
+    return attempt_all(spark, {load.__name__: step for load, step in steps.items()})
+
+
+def _summary(warehouse: Warehouse, load: Callable, error: Exception | None) -> DataFrame:
+    if warehouse.has(LOADS[load]):
+        stored = warehouse.read(LOADS[load])
     else:
         stored = warehouse.spark.createDataFrame([], "ingested_at timestamp")
     return stored.agg(
-        F.lit(job).alias("job"),
+        F.lit(load.__name__).alias("job"),
         F.count("*").alias("row_count"),
         F.max("ingested_at").alias("last_ingested_at"),
         F.lit(None if error is None else describe(error)).cast("string").alias("error"),
     )
+
+
+def _by_country(warehouse: Warehouse, load: Callable) -> DataFrame:
+    stored = warehouse.read(LOADS[load])
+    measure = next(name for name, kind in stored.dtypes if kind == "double")
+    return stored.groupBy(F.lit(load.__name__).alias("job"), "country_code").agg(
+        F.count("*").alias("row_count"),
+        F.sum(measure).alias("value_sum"),
+        F.max("ingested_at").alias("last_ingested_at"),
+    )

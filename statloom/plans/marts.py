@@ -15,6 +15,7 @@ from statloom.functions.labels import country_name, has_codes, product_category,
 from statloom.operators import panel
 from statloom.plans import staging
 from statloom.plans.staging import StagingModel
+from statloom.sources.tables import read_table
 from statloom.sources.warehouse import Warehouse
 
 _MONTHLY_WEATHER = ("avg_temp_c", "total_precipitation_mm", "total_snowfall_cm", "avg_wind_speed")
@@ -40,7 +41,7 @@ class Mart:
 
         def rows_of(model: StagingModel | Mart) -> DataFrame:
             if isinstance(model, StagingModel):
-                return model.read(warehouse.spark, data_dir)
+                return model.for_marts(read_table(warehouse.spark, data_dir, model.source))
             return model.store(warehouse, *map(rows_of, model.inputs))
 
         return self.in_order(rows_of(self))

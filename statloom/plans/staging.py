@@ -26,33 +26,37 @@ class StagingModel:
     columns: tuple[str, ...]
     malformed: str | None = None
     """Which of the wanted rows are rejected. It must be true or false, never null."""
+    dated_by: str | None = None
+    """The raw text column that starts with the year, if no mart needs the years before reporting."""
 
     def clean(self, raw: DataFrame) -> DataFrame:
         """The model applied to any table with the source's columns, batch or streaming."""
         return raw.where(self._kept).selectExpr(*self.columns)
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The model applied to its raw table, without publishing anything."""
-        return self.clean(read_table(spark, data_dir, self.source))
+    def for_marts(self, raw: DataFrame) -> DataFrame:
+        """The rows that marts read. Unlike their filter on ``year``, this one reaches the files."""
+        return self.clean(raw.where(f"{self.dated_by} >= '{FIRST_YEAR}'") if self.dated_by else raw)
+
+    def query(self, source: str) -> str:
+        """The model as a query over an SQL table or subquery."""
+        return f"SELECT {', '.join(self.columns)} FROM {source} WHERE {self._kept}"
 
     def publish(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Define the view, and return it."""
-        self.define(spark, data_dir)
+        """Define the view over the input table, and return it."""
+        self.define(read_table(spark, data_dir, self.source), table_sql(data_dir, self.source))
         return spark.table(self.name)
 
-    def define(self, spark: SparkSession, data_dir: str) -> int:
-        """Define the view and that of its rejects, and report how many rows it rejects now.
+    def define(self, raw: DataFrame, source: str) -> int:
+        """Define the view and that of its rejects, and report how many of ``raw`` it rejects.
 
-        Both are SQL text, so every read sees the raw table's files as they then are.
+        ``source`` states the same rows as SQL text, so every read sees them as they then are.
         """
-        raw = read_table(spark, data_dir, self.source)
-        create = "CREATE OR REPLACE TEMPORARY VIEW {} AS SELECT {} FROM {} WHERE {}".format
-        source = table_sql(data_dir, self.source)
-        spark.sql(create(self.name, ", ".join(self.columns), source, self._kept))
+        spark, create = raw.sparkSession, "CREATE OR REPLACE TEMPORARY VIEW {} AS {}".format
+        spark.sql(create(self.name, self.query(source)))
         if self.malformed is None:
             return 0
         rejected = f"({self.wanted}) AND ({self.malformed})"
-        spark.sql(create(f"{self.name}_rejects", "*", source, rejected))
+        spark.sql(create(f"{self.name}_rejects", f"SELECT * FROM {source} WHERE {rejected}"))
         if n_rejected := raw.where(rejected).count():
             log.warning("%s: rejected %d rows, see %s_rejects", self.name, n_rejected, self.name)
         return n_rejected
@@ -97,6 +101,7 @@ RETAIL_TRADE = StagingModel(
     source="retail_trade",
     wanted=_reported("index_value"),
     malformed=_BAD_MONTH,
+    dated_by="period",
     columns=(
         "country_code",
         "period",
@@ -115,6 +120,7 @@ NATIONAL_RETAIL = StagingModel(
     source="national_retail",
     wanted=_reported("index_value"),
     malformed=_BAD_MONTH,
+    dated_by="period",
     columns=(
         "country_code",
         f"{rules.normalize_period('period')} AS period",
@@ -131,6 +137,7 @@ CONSUMER_CONFIDENCE = StagingModel(
     source="consumer_surveys",
     wanted=_surveyed("confidence"),
     malformed=_BAD_MONTH,
+    dated_by="period",
     columns=(
         "country_code",
         "period",
@@ -175,6 +182,7 @@ WEATHER_DAILY = StagingModel(
     source="weather_daily",
     wanted="date IS NOT NULL",
     malformed=_unreadable("date", rules.valid_date("date")),
+    dated_by="date",
     columns=(
         "try_cast(date AS DATE) AS date",
         "city",

@@ -44,6 +44,12 @@ def test_weather_can_be_loaded_for_other_days(tables, warehouse):
     assert_rows(days, [("2010-01-01",), ("2010-01-02",)])
 
 
-def test_a_failed_load_gives_a_failing_status(tmp_path):
+def test_a_failed_load_gives_a_failing_status(tmp_path, warehouse_dir):
+    folders = ["--data", str(tmp_path), "--warehouse", warehouse_dir]
     options = ["--only", "load_ecommerce", "load_search_weekly", "--strict"]
-    assert main(["run_all_loads", "--data", str(tmp_path), *options]) == 1
+    assert main(["run_all_loads", *folders, *options]) == 1
+
+
+def test_a_job_that_stores_tables_needs_a_warehouse(small_dir, caplog):
+    assert main(["mart_retail_index", "--data", small_dir]) == 2
+    assert "give --warehouse" in caplog.text

@@ -1,11 +1,14 @@
 """Loads and end-to-end refreshes."""
 
+from pathlib import Path
+
 import pytest
 
 from statloom.crosscheck import crosscheck_sql
-from statloom.plans import loads, refresh
+from statloom.plans import build, loads, refresh
 from statloom.plans.steps import StepsFailed
-from statloom.sources.tables import SCHEMAS
+from statloom.sources.landing import write_response_files
+from statloom.sources.tables import SCHEMAS, InputError, read_table
 from statloom.sources.warehouse import Warehouse
 from tests import plain_decoders as plain
 from tests.support import LOADED, assert_rows, at, cube, document, duck, read_rows, rows_of
@@ -212,3 +215,60 @@ def test_a_full_refresh_stores_every_mart_with_one_row_per_figure(
     assert len(counts) == 7 and all(counts.values())
     for mart in ("mart_nicotine_profiles", "mart_search_weekly", "mart_search_regional"):
         assert_rows(warehouse.read(mart), duck(raw_dir, crosscheck_sql(mart)))
+    for job, mart in (
+        (refresh.refresh_nicotine_profiles, "mart_nicotine_profiles"),
+        (refresh.refresh_search_marts, "mart_search_weekly"),
+    ):
+        assert_rows(job(spark, rough_dir), duck(raw_dir, crosscheck_sql(mart)))
+
+
+def test_response_files_load_as_the_documents_do(spark, rough_dir, loaded, warehouse):
+    measures = {
+        "buying_online": "pct_value",
+        "consumer_confidence": "pct_value",
+        "national_retail": "index_value",
+        "confidence_norway": "confidence_value",
+        "nicotine_sweden": "pct_users",
+        "nicotine_norway": "pct_users",
+        "weather_daily": "temperature_2m_mean",
+    }
+    report, expected = loads.load_response_files(spark, rough_dir, warehouse.root.path), []
+    for feed, measure in measures.items():
+        stored = loaded.read(f"raw_{feed}").toArrow()
+        assert_rows(warehouse.read(f"raw_{feed}"), stored)
+        totals = [([], "count_all"), (measure, "sum"), ("ingested_at", "max")]
+        by_country = stored.group_by("country_code").aggregate(totals)
+        expected += [(f"load_{feed}", *row) for row in rows_of(by_country)]
+    assert_rows(report, expected)
+    rejects = (each.read("raw_weather_daily_rejects") for each in (warehouse, loaded))
+    assert_rows(*(each.where("reason <> 'empty'").toArrow() for each in rejects))
+
+
+def test_marts_are_built_from_response_files_and_a_failed_load_skips_only_its_own(
+    spark, small_dir, warehouse, tmp_path
+):
+    def offer(table):
+        (inputs / f"{table}.parquet").symlink_to(Path(small_dir, f"{table}.parquet"))
+
+    inputs, landing_dir = tmp_path / "no documents", str(tmp_path / "landing")
+    inputs.mkdir()
+    write_response_files(read_table(spark, small_dir, "landed_documents"), landing_dir)
+    offer("bulk_series")
+    offer("search_frames")
+    folders = str(inputs), warehouse.root.path
+    with pytest.raises(StepsFailed) as failure:
+        build.build_from_loads(spark, *folders, landing_dir)
+    assert {name: type(error) for name, error in failure.value.errors.items()} == {
+        "load_weather_daily": InputError,
+        "stg_weather_daily": build.Skipped,
+        "mart_weather_retail": build.Skipped,
+    }
+    assert_rows(
+        spark.table("stg_ecommerce").select("country_code", "period", "ecommerce_pct"),
+        warehouse.read("raw_ecommerce").select("country_code", "period", "pct_value").toArrow(),
+    )
+
+    offer("cities")
+    loads.run_all_loads(spark, *folders, only=["load_weather_daily"], landing_dir=landing_dir)
+    report = rows_of(build.build_from_loads(spark, *folders, load=False))
+    assert len(report) == 16 and all(n_rows for _, _, n_rows in report)

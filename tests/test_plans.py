@@ -6,12 +6,15 @@ from functools import partial
 import pytest
 
 from statloom.jobs import JOBS
+from statloom.plans import feeds
 from statloom.session import side_by_side
-from statloom.sources.tables import SCHEMAS
+from statloom.sources.tables import SCHEMAS, read_table
+from statloom.sources.warehouse import Warehouse
+from tests.support import physical_plan
 
 
 def plan_of(spark, data_dir, job):
-    return JOBS[job](spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    return physical_plan(JOBS[job](spark, data_dir))
 
 
 @pytest.fixture(autouse=True)
@@ -40,7 +43,6 @@ def test_bodies_are_parsed_once_in_the_jvm_without_a_shuffle(spark, small_dir, a
         ("confidence_with_fallback", 2),
         ("weather_gap_fill", 2),
         ("search_top_regions", 2),
-        ("adjust_retail_calendar_effects", 2),
     ],
 )
 def test_reports_need_few_shuffles_and_no_join(spark, small_dir, job, n_shuffles):
@@ -49,6 +51,48 @@ def test_reports_need_few_shuffles_and_no_join(spark, small_dir, job, n_shuffles
     assert "Join" not in plan and "SinglePartition" not in plan
 
 
+@pytest.mark.parametrize("job", ["adjust_retail_calendar_effects", "detect_level_shifts"])
+def test_the_current_figures_reach_their_series_model_in_one_shuffle(spark, small_dir, job):
+    plan = plan_of(spark, small_dir, job)
+    assert plan.count("Exchange hashpartitioning") == 1 and "SinglePartition" not in plan
+
+
+def test_no_response_passes_a_shuffle_and_only_finland_a_join(spark, small_dir, as_if_large):
+    documents, cities = (read_table(spark, small_dir, t) for t in ("landed_documents", "cities"))
+    retail, weather = feeds.national_retail(documents), feeds.weather_daily(documents, cities)
+    shuffled = set()
+    nodes = [rows._jdf.queryExecution().sparkPlan() for rows in (retail.rows, weather.rows)]
+    while nodes:
+        node = nodes.pop()
+        children = [node.children().apply(n) for n in range(node.children().size())]
+        nodes += children
+        if "Join" in node.nodeName():
+            shuffled.update(*(child.schema().fieldNames() for child in children))
+    assert {"cell_value", "date"} <= shuffled and not {"body", "content"} & shuffled
+    assert "Join" not in physical_plan(retail.rows.where("country_code <> 'FI'"))
+
+
+@pytest.mark.parametrize("job", ["mart_weather_retail", "build_warehouse"])
+def test_the_first_reported_year_reaches_the_files_of_marts(spark, small_dir, monkeypatch, job):
+    plans, replace = {}, Warehouse.replace
+
+    def replace_and_note(warehouse, name, rows):
+        plans[name] = physical_plan(rows)
+        return replace(warehouse, name, rows)
+
+    monkeypatch.setattr(Warehouse, "replace", replace_and_note)
+    JOBS[job](spark, small_dir)
+    assert "GreaterThanOrEqual(date,2014)" in plans["mart_weather_retail"]
+    index = plans["mart_retail_index"]
+    assert index.count("GreaterThanOrEqual(period,2014)") == index.count("FileScan")
+
+
+def test_current_weather_is_found_without_a_sort(spark, small_dir):
+    plan = plan_of(spark, small_dir, "area_weather_retail")
+    assert "HashAggregate(keys=[city" in plan and "SortAggregate(key=[city" not in plan
+    assert plan.count("GreaterThanOrEqual(period,2014)") == 2
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, small_dir):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(spark, small_dir, "search_rising_terms"))
 
@@ -70,6 +114,8 @@ def test_every_job_runs_on_empty_tables(spark, tables):
     assert reports == {
         "run_all_loads": 12,
         "build_warehouse": 18,
+        "build_from_loads": 16,
+        "publish_warehouse_catalog": 136,
         "refresh_all_marts": 7,
         "audit_load_counts": 4,
     }

@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from statloom import session
-from statloom.sources import landing
-from statloom.sources.merges import KeyedTable
+from statloom.sources import files, landing
+from statloom.sources.merges import FAN_IN, KeyedTable
 from statloom.sources.tables import InputError, read_table
 from statloom.sources.warehouse import ROOT_SETTING, Warehouse
 from tests.support import assert_rows, at, document, rows_of
 
-FIGURES = KeyedTable("figures", keys=("key",), partition="key DIV 10", order=("load",))
+FIGURES = KeyedTable("figures", keys=("key",), bucket_by="key", order=("load",))
 
 
 def failing_rows(spark):
@@ -49,11 +49,11 @@ def test_bundles_give_back_every_document_unchanged(spark, tables, tmp_path):
 
 
 def test_response_files_are_read_whole_with_the_tags_in_their_paths(spark, tmp_path):
-    files = {
+    bodies = {
         "run_id=7/dataset=weather/kind=daily/subject=Mo i Rana+1/12.json": "{\r\n} \n",
         "kind=dense/dataset=07129/13.json": "å",
     }
-    for name, body in files.items():
+    for name, body in bodies.items():
         (tmp_path / name).parent.mkdir(parents=True)
         (tmp_path / name).write_bytes(body.encode())
     assert_rows(
@@ -65,6 +65,20 @@ def test_response_files_are_read_whole_with_the_tags_in_their_paths(spark, tmp_p
     )
 
 
+def test_response_files_hold_exactly_their_bodies_and_give_back_every_tag(spark, tables, tmp_path):
+    subjects = [None, "", " Oslo ", "Malmö", "a/b,kind=c%20+.json", "å" * 300]
+    bodies = [" \n", "a\r\nb", "\ufeff😀\0", "{}", "{}", "x" * 2_000_000]
+    documents = [
+        document(n - 1, "daily", body, "07129", subject=subject, fetched_at=at("1969-01-01 00:00:00.5"))
+        for n, (subject, body) in enumerate(zip(subjects, bodies, strict=True))
+    ]
+    data_dir = tables(landed_documents=[*documents, document(8, "x", ""), document(9, "x", None)])
+    stored, folder = read_table(spark, data_dir, "landed_documents"), tmp_path / "saved 100%"
+    assert landing.write_response_files(stored, str(folder)) == len(bodies)
+    assert sorted(file.read_bytes().decode() for file in folder.rglob("*.json")) == sorted(bodies)
+    assert_rows(landing.scan_response_files(spark, str(folder)), rows_of(stored.where("body <> ''")))
+
+
 def test_scratch_data_goes_to_the_shared_folder(spark):
     (file,) = session.materialize(spark.range(1).coalesce(1), "test").inputFiles()
     assert session.shared_folder(spark).removeprefix("file:") in file
@@ -114,7 +128,20 @@ def test_a_version_is_never_written_twice(warehouse):
     assert warehouse.root.read_text("note") == "first"
 
 
-def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, warehouse, as_if_large):
+def test_freeing_spares_the_rows_in_use_and_the_folders_of_other_runs(spark, warehouse, monkeypatch):
+    warehouse.replace("t", spark.range(1))
+    of_an_earlier_run = warehouse.folders("t")
+    monkeypatch.setattr(files, "_MADE_IN_THIS_RUN", set())
+    warehouse.replace("t", spark.range(2))
+    (superseded,) = warehouse.folders("t")
+    warehouse.write_partitions("t", spark.range(3), F.col("id"))
+    warehouse.write_partitions("t", spark.range(1), F.col("id"))
+    assert warehouse.free_superseded("t") == of_an_earlier_run
+    assert Path(*of_an_earlier_run).exists() and not Path(superseded).exists()
+    assert_rows(warehouse.read("t"), [(0,), (1,), (2,)])
+
+
+def test_an_upsert_leaves_the_stored_files_alone_and_may_be_repeated(spark, warehouse):
     FIGURES.upsert(warehouse, figures(spark, (1, 5, "kept"), (2, 5, "old"), (11, 5, "apart")))
     before = set(warehouse.folders(FIGURES.name))
     batch = figures(spark, (1, 4, "late"), (2, 6, "revised"), (21, 1, "new"))
@@ -122,8 +149,7 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, warehouse
         FIGURES.upsert(warehouse, batch)
     expected = [(1, 5, "kept"), (2, 6, "revised"), (11, 5, "apart"), (21, 1, "new")]
     assert_rows(warehouse.read(FIGURES.name), expected)
-    unchanged = before & set(warehouse.folders(FIGURES.name))
-    assert [Path(folder).name for folder in unchanged] == ["part=1"]
+    assert before < set(warehouse.folders(FIGURES.name))
 
 
 @pytest.mark.parametrize(
@@ -135,13 +161,16 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, warehouse
     ],
     ids=["upsert", "overwrite", "append_new"],
 )
-def test_a_table_keeps_its_rows_when_it_grows_into_partitions(
+def test_a_table_keeps_its_rows_and_buckets_when_its_writes_are_folded(
     spark, warehouse, configure, merge, winner
 ):
     merge(warehouse, figures(spark, (1, 5, "first"), (11, 5, "apart")))
-    assert not warehouse.is_partitioned(FIGURES.name)
-    configure({session.PARTITION_MIN_BYTES: 0})
+    configure({session.MERGE_BUCKETS: 3})
     merge(warehouse, figures(spark, (1, 4, "second")))
-    assert warehouse.is_partitioned(FIGURES.name)
-    merge(warehouse, figures(spark, (2, 1, "third")))
-    assert_rows(warehouse.read(FIGURES.name), [winner, (11, 5, "apart"), (2, 1, "third")])
+    expected = [winner, (11, 5, "apart")]
+    for key in range(2, FAN_IN):
+        assert_rows(warehouse.read(FIGURES.name).select("key", "load", "value"), expected)
+        expected.append((key, 1, "later"))
+        merge(warehouse, figures(spark, expected[-1]))
+    assert len(warehouse.writes(FIGURES.name)) == 1
+    assert_rows(warehouse.read(FIGURES.name).select("key", "load", "value"), expected)
