@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statloom.functions.variants import bind
 from statloom.llm.examples import bounded_sample
 from statloom.session import cached
 
@@ -138,9 +139,12 @@ def _feature_value(buckets: Column) -> Column:
 
 
 def _chance(buckets: Column, model: UrlModel) -> Column:
-    # As JSON, the weights reach the plan as one constant instead of an expression each.
-    weights = F.from_json(F.lit(json.dumps(model.weights)), "array<double>")
-    total = F.aggregate(buckets, F.lit(0.0), lambda so_far, bucket: so_far + weights[bucket])
+    # As JSON, the weights reach the plan as one constant instead of an expression each. They are
+    # read outside the loop, because over local rows Spark evaluates before it folds constants.
+    total = bind(
+        F.from_json(F.lit(json.dumps(model.weights)), "array<double>"),
+        lambda weights: F.aggregate(buckets, F.lit(0.0), lambda so_far, at: so_far + weights[at]),
+    )
     return 1 / (1 + F.exp(-(model.intercept + total * _feature_value(buckets))))
 
 
