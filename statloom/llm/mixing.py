@@ -91,7 +91,7 @@ def fit_domain_model(
     totals = counted.groupBy("domain", "id").sum("n").toArrow()
     domain, ids, n = (column.to_numpy() for column in totals.columns)
 
-    # The last column stands for all ids above those seen. Unseen ids favour no domain.
+    # The last column stands for all ids above those seen. It favours no domain that has examples.
     counts = np.zeros((len(domains), ids.max(initial=0) + 2))
     counts[domain, ids] = n
     is_seen, is_known = counts.any(axis=0), counts.any(axis=1)
@@ -205,6 +205,7 @@ def _classify(texts: pa.Array, model: DomainModel) -> Columns:
     scores = [run_sums(row.take(ids, mode="clip"), offsets, float) for row in model.log_likelihoods]
     # Tokens aren't independent, so a text's evidence is taken to grow with the root of its length.
     scores = np.column_stack(scores) / np.sqrt(np.maximum(np.diff(offsets), 1))[:, None]
+    scores += model.log_likelihoods[:, -1]
     odds = np.exp(scores - scores.max(axis=1, keepdims=True))
     return {
         "n_tokens": np.diff(offsets),
