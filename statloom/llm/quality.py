@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from statloom.llm.batches import rows_as_lists, with_text_columns
 from statloom.llm.examples import labelled_texts
-from statloom.llm.words import Words, byte_set, find_repeats, offsets_of, run_sums, within_text
+from statloom.llm.words import Words, byte_set, find_repeats, run_sums, within_text
 
 STATISTICS = (
     *("log_words", "log_word_length", "log_length_spread", "log_line_words"),

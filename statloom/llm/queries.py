@@ -88,7 +88,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut all repeats of 20 words or more, and give a checksum of the words each document keeps."""
     cut = remove_repeated_passages(_texts(spark, data_dir), min_words=20)
     single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    checksum = F.sha2(single_spaced, 256).alias("kept_sha256")
+    checksum = F.sha2(F.coalesce(single_spaced, F.lit("")), 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", checksum, "removed")
 
 

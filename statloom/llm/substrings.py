@@ -28,15 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from statloom.llm.batches import (
-    ROW_BYTES,
-    as_batch,
-    as_binary,
-    as_lists,
-    other_columns,
-    share_package,
-)
+from statloom.llm.batches import ROW_BYTES, as_batch, as_binary, as_lists, other_columns
 from statloom.llm.words import MULTIPLIERS, RollingHash, Words, covered, offsets_of, run_sums
+from statloom.session import share_package
 
 SHARD_BYTES = 6 << 20
 
@@ -120,6 +114,8 @@ class _Search:
 
     def extend(self, shard: pa.Table, hits: pa.Table) -> pa.Table:
         """The passages of ``min_words`` around the hits, each only at its first place here."""
+        if not len(hits):
+            return _as_packets([])
         shard, words = _in_order(shard)
         rolling, blocks = RollingHash(words.hashes), words.window_starts(self.block_words)
         found = [keys | np.uint64(bucket << 32) for _, bucket, keys in _unpack(hits, _UINT32)]
