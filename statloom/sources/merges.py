@@ -26,22 +26,23 @@ REVISION = "revision"
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A warehouse table with one row per key. Null is a key like any other."""
+    """A warehouse table with one row per key, kept by one of three merges. Null is a key too."""
 
     name: str
     keys: tuple[str, ...]
     bucket_by: str
     """SQL expressions on the keys, whose hash gives a row's partition."""
-    order: tuple[str, ...] = (REVISION,)
-    """The columns that decide which of a key's rows is the latest."""
+    order: tuple[str, ...] = ()
+    """The columns by which ``upsert`` tells which of a key's rows is the latest."""
 
     def upsert(self, warehouse: Warehouse, batch: DataFrame) -> None:
         """Let each key's latest row count, whether it is stored or in the batch."""
-        self._append(warehouse, keep_latest(batch, self.keys, self.order))
+        self._append(warehouse, keep_latest(batch, self.keys, self.order), self.order)
 
     def overwrite(self, warehouse: Warehouse, batch: DataFrame) -> None:
         """Put the batch's rows, one per key, in place of whatever is stored for their keys."""
-        self._append(warehouse, batch.withColumn(REVISION, F.lit(self.n_merges(warehouse) + 1)))
+        revised = batch.withColumn(REVISION, F.lit(self.n_merges(warehouse) + 1))
+        self._append(warehouse, revised, (REVISION,))
 
     def append_new(
         self, warehouse: Warehouse, keys: DataFrame, complete: Callable[[DataFrame], DataFrame]
@@ -49,7 +50,7 @@ class KeyedTable:
         """Append the ``keys`` that aren't stored yet, made into whole rows by ``complete``."""
         stored = self.stored_beside(warehouse, complete(keys)).select(*self.keys)
         new = join_on(keys.distinct(), stored, self.keys, "left_anti", nulls_match=True)
-        self._append(warehouse, complete(new), has_rivals=False)
+        self._append(warehouse, complete(new), order=())
 
     def stored_beside(self, warehouse: Warehouse, batch: DataFrame) -> DataFrame:
         """The stored rows in the buckets that the batch falls into."""
@@ -62,11 +63,11 @@ class KeyedTable:
         """How many batches the table has taken."""
         return warehouse.notes(self.name).get("n_merges", 0)
 
-    def _append(self, warehouse: Warehouse, rows: DataFrame, has_rivals: bool = True) -> None:
+    def _append(self, warehouse: Warehouse, rows: DataFrame, order: tuple[str, ...]) -> None:
         n_merges, bucket = self.n_merges(warehouse) + 1, self._bucket(warehouse)
         notes = {"n_merges": n_merges, "n_buckets": self._n_buckets(warehouse)}
-        if has_rivals:
-            notes[LATEST_BY] = [self.keys, self.order]
+        if order:
+            notes[LATEST_BY] = [self.keys, order]
         warehouse.write_partitions(self.name, rows, bucket, append=True, notes=notes)
 
         n_folded = 1

@@ -75,7 +75,8 @@ def test_response_files_hold_exactly_their_bodies_and_give_back_every_tag(spark,
     data_dir = tables(landed_documents=[*documents, document(8, "x", ""), document(9, "x", None)])
     stored, folder = read_table(spark, data_dir, "landed_documents"), tmp_path / "saved 100%"
     assert landing.write_response_files(stored, str(folder)) == len(bodies)
-    assert sorted(file.read_bytes().decode() for file in folder.rglob("*.json")) == sorted(bodies)
+    saved = [file.read_bytes().decode() for file in folder.rglob("*") if file.is_file()]
+    assert sorted(saved) == sorted(bodies)
     assert_rows(landing.scan_response_files(spark, str(folder)), rows_of(stored.where("body <> ''")))
 
 
