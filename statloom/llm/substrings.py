@@ -11,13 +11,12 @@ the first occurrence of any such repeat holds a whole block, its *anchor*.
 3. **Cut.** Overlapping repeats join into maximal spans, which are cut from the text.
 
 Documents are dealt once into *shards* of bounded size, and hashes into as many *buckets*. A shard
-reduces its hashes first, and sends each bucket one packed array: about three bytes per word for the
-probes. However frequent a passage is, its bucket gets no more than two entries from a shard.
-Probes may collide, which costs only an idle extension. Extensions are compared by 96 bits of hash
-within their bucket.
+reduces its hashes first, and sends each bucket one packed array. A probe takes four bytes, since the
+shard can find its place again from the hash. However frequent a passage is, its bucket gets no more
+than two entries from a shard. Probes may collide, which costs only an idle extension. Extensions
+are compared by 96 bits of hash within their bucket.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,13 +28,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from statloom.llm.batches import ROW_BYTES, as_batch, as_binary, as_lists, other_columns
+from statloom.llm.packets import PACKETS, pack, unpack
 from statloom.llm.words import MULTIPLIERS, RollingHash, Words, covered, offsets_of, run_sums
 from statloom.session import share_package
 
 SHARD_BYTES = 6 << 20
 
-_PACKETS = "shard int, bucket int, packed binary"
-_RESULTS = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
+_RESULTS = "text string, n_words long, n_removed long, removed array<struct<start long, end long>>"
 _EXTENSION = np.dtype([("high", "<u8"), ("low", "<u4"), ("doc_id", "<i8"), ("start", "<u4")])
 _UINT32 = np.dtype("<u4")
 _LAST_ID = 2**63 - 1
@@ -75,12 +74,12 @@ def remove_repeated_passages(
 
     output = StructType([rows.schema["row"], *results])
     search = _Search(min_words, n_shards, to_arrow_schema(output))
-    probes = shards.applyInArrow(lambda shard: search.probe(shard), _PACKETS)
-    hits = probes.groupBy("bucket").applyInArrow(_match_anchors, _PACKETS)
+    probes = shards.applyInArrow(lambda shard: search.probe(shard), PACKETS)
+    hits = probes.groupBy("bucket").applyInArrow(_match_anchors, PACKETS)
     extensions = shards.cogroup(hits.groupBy("shard")).applyInArrow(
-        lambda shard, found: search.extend(shard, found), _PACKETS
+        lambda shard, found: search.extend(shard, found), PACKETS
     )
-    repeats = extensions.groupBy("bucket").applyInArrow(_match_extensions, _PACKETS)
+    repeats = extensions.groupBy("bucket").applyInArrow(_match_extensions, PACKETS)
     cut = shards.cogroup(repeats.groupBy("shard")).applyInArrow(
         lambda shard, found: search.cut(shard, found), output
     )
@@ -106,22 +105,20 @@ class _Search:
         keys = self._block_keys(RollingHash(words.hashes), starts)
         keys |= (starts - words.offsets[words.owners[starts]]) % self.block_words == 0
         keys.sort()
-        # The last two of a key tell all that matters: whether it recurs, and whether it is an anchor.
+        # A key's last two entries tell whether it recurs, and whether it is an anchor.
         is_needed = np.ones(len(keys), bool)
         is_needed[:-2] = keys[:-2] >> 1 != keys[2:] >> 1
         keys = keys[is_needed]
-        return _as_packets(_by_bucket(_number(shard), keys >> 32, keys.astype(_UINT32)))
+        return pack(_number(shard), keys >> 32, keys.astype(_UINT32))
 
     def extend(self, shard: pa.Table, hits: pa.Table) -> pa.Table:
         """The passages of ``min_words`` around the hits, each only at its first place here."""
-        if not len(hits):
-            return _as_packets([])
         shard, words = _in_order(shard)
         rolling, blocks = RollingHash(words.hashes), words.window_starts(self.block_words)
-        found = [keys | np.uint64(bucket << 32) for _, bucket, keys in _unpack(hits, _UINT32)]
-        is_hit = pc.is_in(self._block_keys(rolling, blocks), pa.array(np.concatenate(found)))
+        _, buckets, keys = unpack(hits, _UINT32)
+        is_hit = _is_in(self._block_keys(rolling, blocks), buckets.astype(np.uint64) << 32 | keys)
         # A passage's first anchor begins within one block of the passage's own start.
-        leftmost = blocks[is_hit.to_numpy(zero_copy_only=False)] - self.block_words + 1
+        leftmost = blocks[is_hit] - self.block_words + 1
         starts = words.window_starts(self.min_words)
         starts = starts[covered(leftmost, self.block_words, len(words))[starts]]
 
@@ -135,14 +132,14 @@ class _Search:
         firsts, buckets = passages[~is_later], self._bucket(second[~is_later])
         order = np.argsort(buckets, kind="stable")
         # Repeats within the shard are settled. They come back through a bucket of their own.
-        settled = (number, -1 - number, passages["start"][is_later])
-        return _as_packets([*_by_bucket(number, buckets[order], firsts[order]), settled])
+        settled = pack(number, -1 - number, passages["start"][is_later])
+        return pa.concat_tables([pack(number, buckets[order], firsts[order]), settled])
 
     def cut(self, shard: pa.Table, repeats: pa.Table) -> pa.Table:
         """The shard's rows, less the words of the repeated passages."""
         shard, words = _in_order(shard)
-        starts = [np.empty(0, np.int64), *(found for _, _, found in _unpack(repeats, _UINT32))]
-        is_removed = covered(np.concatenate(starts), self.min_words, len(words))
+        _, _, starts = unpack(repeats, _UINT32)
+        is_removed = covered(starts.astype(np.int64), self.min_words, len(words))
         firsts, lasts = _runs_within_texts(is_removed, words)
         owners = words.owners[firsts]
         spans = [firsts - words.offsets[owners], lasts + 1 - words.offsets[owners]]
@@ -169,28 +166,23 @@ class _Search:
 
 def _match_anchors(bucket: pa.Table) -> pa.Table:
     """Tell each shard which of its keys are those of an anchor and occur in two places or more."""
-    packets = list(_unpack(bucket, _UINT32))
-    keys = np.sort(np.concatenate([keys for _, _, keys in packets]))
-    met = np.unique(keys[1:][keys[1:] == keys[:-1] | 1])
-    if not len(met):
-        return _as_packets([])
-    replies = []
-    for shard, number, keys in packets:
-        own = met[np.minimum(np.searchsorted(met, keys), len(met) - 1)] == keys | 1
-        replies.append((shard, number, np.unique(keys[own] & 0xFFFFFFFE)))
-    return _as_packets(replies)
+    shards, buckets, keys = unpack(bucket, _UINT32)
+    ordered = np.sort(keys)
+    is_hit = _is_in(keys | 1, ordered[1:][ordered[1:] == ordered[:-1] | 1])
+    return pack(shards[is_hit], buckets[is_hit], keys[is_hit] & 0xFFFFFFFE)
 
 
 def _match_extensions(bucket: pa.Table) -> pa.Table:
     """Tell each shard where those of its passages start that an earlier document holds too."""
     if bucket["bucket"][0].as_py() < 0:
         return bucket
-    packets = list(_unpack(bucket.sort_by("shard"), _EXTENSION))
-    is_later = _has_earlier_twin(np.concatenate([passages for _, _, passages in packets]))
-    verdicts = np.split(is_later, np.cumsum([len(passages) for _, _, passages in packets]))
-    return _as_packets(
-        [(*route, passages["start"][later]) for (*route, passages), later in zip(packets, verdicts)]
-    )
+    shards, buckets, passages = unpack(bucket.sort_by("shard"), _EXTENSION)
+    is_later = _has_earlier_twin(passages)
+    return pack(shards[is_later], buckets[is_later], passages["start"][is_later])
+
+
+def _is_in(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return pc.is_in(keys, pa.array(wanted)).to_numpy(zero_copy_only=False)
 
 
 def _has_earlier_twin(passages: np.ndarray) -> np.ndarray:
@@ -231,34 +223,3 @@ def _in_order(shard: pa.Table) -> tuple[pa.Table, Words]:
 
 def _number(shard: pa.Table) -> int:
     return shard["shard"][0].as_py()
-
-
-def _by_bucket(shard: int, buckets: np.ndarray, entries: np.ndarray) -> list[tuple]:
-    """Part entries that are in order of their buckets."""
-    firsts = np.flatnonzero(np.diff(buckets.view(np.int64), prepend=-1))
-    parts = zip(buckets[firsts].tolist(), np.split(entries, firsts[1:]))
-    return [(shard, bucket, part) for bucket, part in parts]
-
-
-def _as_packets(packets: list[tuple]) -> pa.Table:
-    """Rows for (shard, bucket, entries), but for empty ones.
-
-    All first bytes of the entries come first, then all second bytes, and so on. Sorted and small
-    numbers so become runs, which the shuffle's own codec compresses.
-    """
-    packets = [packet for packet in packets if len(packet[2])]
-    planes = (entries.view(np.uint8).reshape(len(entries), -1).T for _, _, entries in packets)
-    return pa.table(
-        {
-            "shard": pa.array([shard for shard, _, _ in packets], pa.int32()),
-            "bucket": pa.array([bucket for _, bucket, _ in packets], pa.int32()),
-            "packed": pa.array([each.tobytes() for each in planes], pa.binary()),
-        }
-    )
-
-
-def _unpack(packets: pa.Table, kind: np.dtype) -> Iterator[tuple[int, int, np.ndarray]]:
-    columns = (packets[name].to_pylist() for name in ("shard", "bucket", "packed"))
-    for shard, bucket, packed in zip(*columns):
-        planes = np.frombuffer(packed, np.uint8).reshape(kind.itemsize, -1)
-        yield shard, bucket, planes.T.flatten().view(kind)

@@ -1,4 +1,4 @@
-"""Words, hashes and token ids, without Spark."""
+"""Words, hashes, packets and token ids, without Spark."""
 
 import os
 from pathlib import Path
@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from statloom.llm import encoder
 from statloom.llm.batches import SLICE_BYTES, slices
+from statloom.llm.packets import pack, unpack
 from statloom.llm.words import RollingHash, Words, find_repeats
 from tests.llm.corpus import ODD_TEXTS, token_ids, words_of
 
@@ -47,6 +48,13 @@ def test_repeats_are_told_from_first_occurrences(keys):
     assert is_later.tolist() == [key in keys[:n] for n, key in enumerate(keys)]
 
 
+@given(st.lists(st.tuples(st.integers(-1, 1), st.integers(0, 1), st.integers(0, 2**64 - 1))))
+@settings(deadline=None)
+def test_packed_entries_come_back_with_their_routes(rows):
+    columns = [np.array([row[n] for row in rows], kind) for n, kind in enumerate(["i4", "i4", "u8"])]
+    assert list(zip(*unpack(pack(*columns), np.dtype("u8")))) == rows
+
+
 def test_slices_cover_all_rows_and_stay_small():
     texts = pa.array(["x" * 1000] * 3000 + ["x" * 3 * SLICE_BYTES] + [None] * 9000)
     parts = list(slices(texts))
