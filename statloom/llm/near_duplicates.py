@@ -37,10 +37,11 @@ from statloom.llm.words import (
 from statloom.operators.skew import measured_join
 from statloom.session import materialize
 
-# A block holds about this many shingles. Each document counts for a few more than it has, which
-# bounds the documents in a block as well.
+# A block holds about this many shingles. A document counts for some more than it has, and a
+# repetitive one by its length, which bounds a block's documents and bytes as well.
 BLOCK_SHINGLES = 1 << 18
 _DOCUMENT_SHINGLES = 512
+_SHINGLE_BYTES = 8
 
 _EMPTY_BIN = np.uint64(2**64 - 1)
 _ROUND_SHIFT = 48
@@ -88,6 +89,8 @@ def find_near_duplicates(
         lambda texts: _sketch_texts(texts, similarity),
         "n_shingles long, digest struct<high: long, low: long>, bands array<long>",
     )
+    length = F.greatest("n_shingles", F.expr(f"octet_length(text) DIV {_SHINGLE_BYTES}"))
+    sketches = sketches.withColumn("weight", length + _DOCUMENT_SHINGLES)
     sketches = materialize(sketches.drop("text"), "sketches")
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     copies = _copies(linkable)
@@ -175,8 +178,7 @@ def _copies(sketches: DataFrame) -> DataFrame:
 
 def _neighbourhoods(originals: DataFrame) -> DataFrame:
     """Each ``pivot`` with every other ``doc_id`` that shares a bucket of which it is the least."""
-    weight = (F.col("n_shingles") + _DOCUMENT_SHINGLES).alias("weight")
-    buckets = originals.select("doc_id", weight, F.explode("bands").alias("band"))
+    buckets = originals.select("doc_id", "weight", F.explode("bands").alias("band"))
     members = _with_smallest_id(buckets, "band", "pivot").where("doc_id != pivot")
     return materialize(members.drop("band").distinct(), "neighbourhoods")
 
