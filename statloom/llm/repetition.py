@@ -41,10 +41,10 @@ class RepetitionRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     """Of words that lie in a three-word window found twice or more, the first time included."""
-    max_line_share: float = 0.30
+    max_line_share: float = 0.20
     """In lines that repeat an earlier line."""
     max_ngram_shares: Mapping[int, float] = field(
-        default_factory=lambda: {2: 0.50, 3: 0.40, 5: 0.35, 7: 0.32, 10: 0.30}
+        default_factory=lambda: {2: 0.30, 3: 0.25, 5: 0.20, 7: 0.17, 10: 0.15}
     )
     """By n: in n-grams that repeat an earlier n-gram."""
 

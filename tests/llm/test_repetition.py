@@ -62,7 +62,7 @@ def test_each_rule_rejects_its_kind_of_text_and_a_limit_itself_passes(spark):
         ([*words[:55], *["\n", *words[90:95]] * 9], ["dup_lines", "dup_5grams", "dup_7grams"]),
         ([part for word in words[:30] for part in (word, "same", "pair")], ["dup_2grams"]),
     ]
-    rules = RepetitionRules(max_ngram_shares={2: 0.5, 5: 0.35, 7: 0.32})
+    rules = RepetitionRules(max_line_share=0.3, max_ngram_shares={2: 0.5, 5: 0.35, 7: 0.32})
     docs = documents(spark, [(n, " ".join(text)) for n, (text, _) in enumerate(cases)])
     expected = [(n, failed) for n, (_, failed) in enumerate(cases)]
     assert_rows(check_repetition(docs, rules).select("doc_id", "failed_rules"), expected)
