@@ -63,7 +63,8 @@ class RatePath:
 
         @F.arrow_udf("double")
         def rate(posteriors: pa.Array) -> pa.Array:
-            return pa.array(self.rates(posteriors.flatten().to_numpy().reshape(len(posteriors), -1)))
+            rows = posteriors.flatten().to_numpy().reshape(len(posteriors), -1)
+            return pa.array(self.rates(rows))
 
         return rate("posteriors")
 
@@ -117,7 +118,7 @@ def mix_domains(
     """Decide how often to draw each document so that the domains' tokens follow ``weights``.
 
     The mix is to hold ``budget`` times the corpus's tokens. Adds these columns, in place of any
-    with the same names: ``n_tokens``, ``posteriors`` (in the order of ``model.domains``), ``domain``
+    with the same names: ``n_tokens``, ``posteriors`` (ordered as ``model.domains``), ``domain``
     (the likeliest; in a tie the first), ``rate`` and ``n_copies``. That is the rate, rounded up or
     down by a draw on ``doc_id``, ``n_tokens`` and ``seed``, so repeated rows fare alike.
 

@@ -35,7 +35,8 @@ def pack(shards: np.ndarray | int, buckets: np.ndarray | int, entries: np.ndarra
 
 def unpack(packets: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The shard, the bucket and the value of every entry."""
-    data, byte_offsets = utf8(packets["packed"].combine_chunks().cast(pa.binary()).view(pa.string()))
+    packed = packets["packed"].combine_chunks().cast(pa.binary())
+    data, byte_offsets = utf8(packed.view(pa.string()))
     offsets = byte_offsets // kind.itemsize
     entries, (places, strides) = np.empty(offsets[-1], kind), _first_bytes(offsets, kind.itemsize)
     for plane in entries.view(np.uint8).reshape(len(entries), kind.itemsize).T:

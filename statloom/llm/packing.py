@@ -59,9 +59,9 @@ def pack_documents(
     )
     pieces = materialize(pieces, "pieces", compression="zstd")
 
-    before = Window.partitionBy("length").orderBy("task")
+    n_before = F.sum("n").over(Window.partitionBy("length").orderBy("task")) - F.col("n")
     counts = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
-    counts = materialize(counts.withColumn("n_before", F.sum("n").over(before) - F.col("n")), "ranks")
+    counts = materialize(counts.withColumn("n_before", n_before), "ranks")
     histogram = np.zeros(window + 1, np.int64)
     for length, n_pieces in counts.groupBy("length").sum("n").collect():
         histogram[length] = n_pieces

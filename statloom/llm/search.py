@@ -6,8 +6,8 @@ sum (Hwang, Han and Ahn, 2012). A pair is tested from coarse to fine, and only o
 rules out is scored exactly. An inner product is ``(|q|² + |x|² - distance²) / 2``, so the same
 bounds serve it.
 
-Queries and candidates are hashed into blocks of bounded size, and a task searches one block of each.
-It returns ``k`` rows per query, which a last ranking merges. Neither side is collected or broadcast.
+Queries and candidates are hashed into blocks of bounded size, and a task searches one of each. It
+returns ``k`` rows per query, which a last ranking merges. Neither side is collected or broadcast.
 """
 
 from collections.abc import Iterator
@@ -137,7 +137,9 @@ def _tiled(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int):
     return copied.groupBy("down", "across")
 
 
-def _search_tile(query_rows: pa.Table, candidate_rows: pa.Table, k: int, metric: Metric) -> pa.Table:
+def _search_tile(
+    query_rows: pa.Table, candidate_rows: pa.Table, k: int, metric: Metric
+) -> pa.Table:
     found = [np.empty((3, 0), np.int64)]
     if len(query_rows) and len(candidate_rows):
         lengths = (pc.list_value_length(rows["embedding"]) for rows in (query_rows, candidate_rows))

@@ -11,7 +11,7 @@ the first occurrence of any such repeat holds a whole block, its *anchor*.
 3. **Cut.** Overlapping repeats join into maximal spans, which are cut from the text.
 
 Documents are dealt once into *shards* of bounded size, and hashes into as many *buckets*. A shard
-reduces its hashes first, and sends each bucket one packed array. A probe takes four bytes, since the
+reduces its hashes first, and sends each bucket one packed array. A probe takes four bytes, as the
 shard can find its place again from the hash. However frequent a passage is, its bucket gets no more
 than two entries from a shard. Probes may collide, which costs only an idle extension. Extensions
 are compared by 96 bits of hash within their bucket.

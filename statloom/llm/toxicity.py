@@ -144,7 +144,8 @@ def fit_toxicity_model(
     and stems that can score: at most ``max_entries`` of each, the commonest first. Without examples
     of both labels no word scores, and every text gets about the smoothed share of label 1.
     """
-    examples = _distinct_examples(labelled_texts(docs, labels.where("label IN (0, 1)"), max_labelled))
+    labels = labels.where("label IN (0, 1)")
+    examples = _distinct_examples(labelled_texts(docs, labels, max_labelled))
     lexicon = _fit_lexicon(examples, max_entries)
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
@@ -217,9 +218,10 @@ def _score(texts: pa.Array, model: ToxicityModel) -> Columns:
         [starts - origins, ends - origins, scores[shown], p_values[shown]],
         ["start", "end", "score", "p_value"],
     )
+    n_passages = np.bincount(owners[shown], minlength=len(texts))
     return {
         "score": _logistic(model.intercept + model.slope * np.log1p(evidence)),
-        "passages": as_lists(passages, offsets_of(np.bincount(owners[shown], minlength=len(texts)))),
+        "passages": as_lists(passages, offsets_of(n_passages)),
     }
 
 
@@ -262,7 +264,9 @@ def _count_words(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for part in parts:
         words = _words(part["text"])
         once = np.flatnonzero(~find_repeats(within_text(words.hashes, words.owners))[1])
-        hashes, firsts, alike = np.unique(words.hashes[once], return_index=True, return_inverse=True)
+        hashes, firsts, alike = np.unique(
+            words.hashes[once], return_index=True, return_inverse=True
+        )
         is_toxic = part["label"].to_numpy()[words.owners[once]] == 1
         yield {
             "word": hashes.view(np.int64),
@@ -289,9 +293,11 @@ def _fit_lexicon(examples: DataFrame, max_entries: int) -> Lexicon:
     stems = words.groupBy("stem").agg(*sums).where("toxic > 0").withColumn("prior", at_best(share))
     stems = materialize(stems, "stem-counts")
     words = measured_join(words, stems.select("stem", "prior"), ["stem"], "inner")
-    words = materialize(words.where(F.greatest("prior", at_best(F.col("prior"))) > needed), "lexicon")
+    matters = F.greatest("prior", at_best(F.col("prior"))) > needed
+    words = materialize(words.where(matters), "lexicon")
     stems = stems.join(words.select("stem"), "stem", "left_semi")
-    return Lexicon(_collect(words, "word", max_entries), _collect(stems, "stem", max_entries), share)
+    counts = _collect(words, "word", max_entries), _collect(stems, "stem", max_entries)
+    return Lexicon(*counts, share)
 
 
 def _collect(entries: DataFrame, key: str, max_entries: int) -> Counts:

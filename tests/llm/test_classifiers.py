@@ -58,8 +58,8 @@ def test_held_out_labels_are_predicted_well_and_never_seen(
         assert held_out == is_held_out(doc_id) and 0 <= score <= 1
         assert predicted == (score >= threshold)
     predictions = {doc_id: predicted for doc_id, _, _, predicted in rows_of(found)}
-    tested = [(row[column], predictions[row["doc_id"]]) for row in labels if is_held_out(row["doc_id"])]
-    assert np.mean([label == predicted for label, predicted in tested]) > 0.95
+    tested = [row for row in labels if is_held_out(row["doc_id"])]
+    assert np.mean([row[column] == predictions[row["doc_id"]] for row in tested]) > 0.95
 
     for row in labels:
         row[column] ^= is_held_out(row["doc_id"])
@@ -75,7 +75,8 @@ def test_the_linear_scan_finds_all_maximal_segments(scores):
 
 
 def test_every_passage_is_located_even_in_a_very_long_text_or_newly_inflected(spark, insult_model):
-    first, second, filler = "Zorquish ab ZORQUARD, cd zorquard", "zorquesque zorquish", very_long_text()
+    first, second = "Zorquish ab ZORQUARD, cd zorquard", "zorquesque zorquish"
+    filler = very_long_text()
     texts = [f"İ é 😀 {first}! {filler} {second}", f"é {second}", filler]
     scored = score_toxicity(documents(spark, enumerate(texts)), insult_model)
     found = [
@@ -104,7 +105,8 @@ def test_quality_scores_are_the_posterior_of_two_shrunk_gaussians(spark, small_d
         own = points[[label == wanted for _, label in labels]]
         covariance, apart = 0.7 * np.cov(own.T, bias=True) + 0.3 * target, points - own.mean(axis=0)
         distances = np.einsum("ij,ji->i", apart, np.linalg.solve(covariance, apart.T))
-        log_weights.append(np.log(len(own) + 1) - (np.linalg.slogdet(covariance)[1] + distances) / 2)
+        _, log_volume = np.linalg.slogdet(covariance)
+        log_weights.append(np.log(len(own) + 1) - (log_volume + distances) / 2)
 
     docs = documents(spark, [(doc_id, texts[doc_id]) for doc_id, _ in labels])
     model = fit_quality_model(docs, local_table(spark, LABELS, labels), shrinkage=0.3)
@@ -119,7 +121,8 @@ def test_odd_texts_null_ids_repeated_rows_clashing_columns_and_no_rows(spark, fi
     rows = [*enumerate(ODD_TEXTS), (None, "one"), (3, "one"), (99, very_long_text())]
     docs = with_clashes(documents(spark, rows), "score", "label", "x", "family")
     labels = [*((n, n % 2) for n in range(8)), (8, None), (9, 7), (None, 1), (3, 1), (99, 0)]
-    scored = rows_of(score(docs, fit(docs, local_table(spark, LABELS, labels))).select("text", "score"))
+    model = fit(docs, local_table(spark, LABELS, labels))
+    scored = rows_of(score(docs, model).select("text", "score"))
     assert len(scored) == len(rows) and all(0 <= value <= 1 for _, value in scored)
     assert dict(scored)[None] == pytest.approx(dict(scored)[""])
 

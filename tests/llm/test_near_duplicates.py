@@ -59,10 +59,10 @@ def edited(dice, words, n_edits):
 
 def test_the_groups_match_all_pairs(spark, sample_dir, tmp_path):
     words, long = [f"w{n}" for n in range(100)], very_long_text()
-    at_and_below_threshold = [" ".join(words[a:b]) for a, b in ((0, 11), (0, 9), (20, 30), (20, 28))]
+    around_threshold = [" ".join(words[a:b]) for a, b in ((0, 11), (0, 9), (20, 30), (20, 28))]
     chain = [" ".join(words[n : n + 20]) for n in range(40, 80, 2)]
     samples = [row["text"] for row in read_rows(sample_dir, "documents")[:500]]
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "É", "é", *at_and_below_threshold, *chain, *samples]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "É", "é", *around_threshold, *chain, *samples]
     texts += [long, long[100_000:]]
     assert_rows(near_duplicate_groups(spark, write_texts(tmp_path, texts)), plain_groups(texts, 2))
 

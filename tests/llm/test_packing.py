@@ -4,7 +4,6 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -81,7 +80,8 @@ def test_least_squares_finds_a_perfect_packing_where_there_is_one():
 
 
 def test_null_ids_repeated_rows_clashing_columns_and_no_rows(spark):
-    docs = with_clashes(documents(spark, [(None, None), (1, "a"), (1, "a")]), "length", "rank", "task")
+    rows = [(None, None), (1, "a"), (1, "a")]
+    docs = with_clashes(documents(spark, rows), "length", "rank", "task")
     pieces = pack_documents(docs).select("doc_id", "length", "sequence_id")
     assert_rows(pieces, [(None, 1, 0), (1, 2, 0), (1, 2, 0)])
     assert pack_documents(documents(spark, [])).isEmpty()

@@ -47,7 +47,8 @@ def test_an_edit_of_a_very_long_text_encodes_only_its_surroundings(spark):
     trees = build_token_trees(documents(spark, [(1, text)]))
     edited = apply_edits(with_edits(spark, trees, [(1, [(700_000, 5, "changed")])]))
     ((n_tokens, n_recoded),) = rows_of(edited.select("n_tokens", "n_recoded_chars"))
-    assert n_tokens == len(token_ids(f"{text[:700_000]}changed{text[700_005:]}")) and n_recoded < 500
+    assert n_tokens == len(token_ids(f"{text[:700_000]}changed{text[700_005:]}"))
+    assert n_recoded < 500
 
 
 def test_odd_edits_null_ids_repeated_rows_clashing_columns_and_no_rows(spark):

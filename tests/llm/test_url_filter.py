@@ -41,7 +41,7 @@ def test_the_model_judges_unseen_hosts_and_paths_in_the_jvm_without_a_shuffle(sp
     def example(dice):
         host, folder, page = prose(dice, 3)
         in_host, in_path = dice.choice([("casino", ""), ("", "free-pills"), *[("", "")] * 8])
-        return f"https://{in_host}{host}.test/{folder}{in_path}/{page}", int(bool(in_host or in_path))
+        return f"https://{in_host}{host}.test/{folder}{in_path}/{page}", int(in_host != in_path)
 
     dice = random.Random(1)
     seen, unseen = (local_table(spark, LABELLED, [example(dice) for _ in range(400)]) for _ in "ab")
@@ -56,7 +56,8 @@ def test_tied_rules_repeated_rows_clashing_columns_and_no_rows(spark):
     rules = [UrlRule(BLOCK, "a.test", "/"), UrlRule(ALLOW, "test", "/xy")]
     pages = local_table(spark, "url string", [("x://a.test/xy",)] * 2 + [("x://b.test/",)])
     nothing = local_table(spark, LABELLED, [])
-    judged = filter_urls(with_clashes(pages, "HOST", "rule", "verdict"), fit_url_model(nothing), rules)
+    pages = with_clashes(pages, "HOST", "rule", "verdict")
+    judged = filter_urls(pages, fit_url_model(nothing), rules)
     assert_rows(judged.select("rule", "verdict"), [("a.test/", BLOCK)] * 2 + [(None, ALLOW)])
     assert filter_urls(nothing, UrlModel((0.0,), 0.0), rules).isEmpty()
     with pytest.raises(ValueError, match="maybe"):

@@ -51,7 +51,8 @@ def test_repeats_are_told_from_first_occurrences(keys):
 @given(st.lists(st.tuples(st.integers(-1, 1), st.integers(0, 1), st.integers(0, 2**64 - 1))))
 @settings(deadline=None)
 def test_packed_entries_come_back_with_their_routes(rows):
-    columns = [np.array([row[n] for row in rows], kind) for n, kind in enumerate(["i4", "i4", "u8"])]
+    kinds = ["i4", "i4", "u8"]
+    columns = [np.array([row[n] for row in rows], kind) for n, kind in enumerate(kinds)]
     assert list(zip(*unpack(pack(*columns), np.dtype("u8")))) == rows
 
 
