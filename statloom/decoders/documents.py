@@ -25,7 +25,7 @@ WRONG_SHAPE = "wrong_shape"
 TOO_LARGE = "too_large"
 
 # Spark's parser refuses a string of over 20 million characters and a value of over 128 MiB, just as
-# it refuses bad JSON. Only a body of up to this size is therefore known to be malformed if it fails.
+# it refuses bad JSON. So only a body of up to this size is known to be malformed if it fails.
 MAX_JUDGED_BYTES = 20_000_000
 
 
@@ -95,7 +95,7 @@ def rejected_documents(checked: DataFrame) -> DataFrame:
 
 
 def _allow_repeated_keys(spark: SparkSession) -> None:
-    """``build_session`` has the setting on. Another session gets it, unless its owner has chosen."""
+    """``build_session`` sets this. Another session gets it too, unless its owner has chosen."""
     chosen = spark.conf.get(REPEATED_KEYS_SETTING, None)
     if chosen is None:
         log.info("Turning on %s in this session", REPEATED_KEYS_SETTING)

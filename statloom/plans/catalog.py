@@ -37,7 +37,7 @@ def publish_warehouse_catalog(
     """Publish all staging views and marts under lasting names, and list every column of each.
 
     The list comes from a new session, which finds the entries by name alone. A model that fails
-    leaves its previous entry readable; the others are published, and then ``StepsFailed`` is raised.
+    leaves its previous entry readable; the rest is published, and then ``StepsFailed`` is raised.
 
     With ``free_superseded``, a mart's older folders are deleted once its entry has moved, if this
     run wrote them. Those of earlier runs are only logged.

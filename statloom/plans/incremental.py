@@ -53,7 +53,8 @@ def upsert_weather_daily(
         reason = F.expr("if(date IS NULL, 'no_date', 'malformed_date') AS reason")
         rejects = raw.where(valid_date("date").isNull()).select("*", reason)
         # A run that is repeated after a stop has the same number, and replaces its own rejects.
-        warehouse.write_partitions(CITY_DAY_REJECTS, rejects, F.lit(MERGED_FILES.n_merges(warehouse)))
+        run_no = MERGED_FILES.n_merges(warehouse)
+        warehouse.write_partitions(CITY_DAY_REJECTS, rejects, F.lit(run_no))
         for start, end in pairwise([None, *sorted(batch_starts), None]):
             merge_weather(warehouse, _loaded_between(raw, start, end))
         MERGED_FILES.overwrite(warehouse, files)
@@ -81,7 +82,8 @@ def refresh_weather_months(
     if not warehouse.has(CITY_MONTHS.name):
         earlier = _city_months(dated_weather(_loaded_between(raw, None, since), MONTHLY_INPUTS))
         CITY_MONTHS.overwrite(warehouse, earlier.withColumn("refreshed", F.lit(False)))
-    CITY_MONTHS.overwrite(warehouse, touched_months(raw, since).withColumn("refreshed", F.lit(True)))
+    touched = touched_months(raw, since)
+    CITY_MONTHS.overwrite(warehouse, touched.withColumn("refreshed", F.lit(True)))
     return warehouse.register(CITY_MONTHS.name).drop(REVISION)
 
 

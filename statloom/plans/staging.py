@@ -27,7 +27,7 @@ class StagingModel:
     malformed: str | None = None
     """Which of the wanted rows are rejected. It must be true or false, never null."""
     dated_by: str | None = None
-    """The raw text column that starts with the year, if no mart needs the years before reporting."""
+    """The raw text column that starts with the year, if marts need only the reported years."""
 
     def clean(self, raw: DataFrame) -> DataFrame:
         """The model applied to any table with the source's columns, batch or streaming."""

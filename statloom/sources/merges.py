@@ -78,7 +78,8 @@ class KeyedTable:
             warehouse.write_partitions(self.name, folded, bucket, append=True, superseding=recent)
 
     def _n_buckets(self, warehouse: Warehouse) -> int:
-        return warehouse.notes(self.name).get("n_buckets") or setting(warehouse.spark, MERGE_BUCKETS)
+        started_with = warehouse.notes(self.name).get("n_buckets")
+        return started_with or setting(warehouse.spark, MERGE_BUCKETS)
 
     def _bucket(self, warehouse: Warehouse) -> Column:
         return F.expr(f"pmod(xxhash64({self.bucket_by}), {self._n_buckets(warehouse)})")

@@ -137,7 +137,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def list_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The ``path``, ``length`` and ``modified_at`` of a table's files, without reading their rows."""
+    """The ``path``, ``length`` and ``modified_at`` of a table's files, without reading them."""
     _open(spark.read, data_dir, name, required=SCHEMAS[name])
     files = spark.read.format("binaryFile").load(table_path(data_dir, name))
     return files.selectExpr("path", "length", "modificationTime AS modified_at")

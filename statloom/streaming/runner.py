@@ -19,8 +19,8 @@ from statloom.sources.files import Folder
 from statloom.sources.tables import InputError, declared_schema, read_table, table_path
 from statloom.sources.warehouse import Warehouse
 
-# Unless a job is given its files per batch, a batch holds at most ``BATCH_BYTES``, and a table makes
-# at least about this many, so that a stop loses only part of the work.
+# Unless a job is given its files per batch, a batch holds at most ``BATCH_BYTES``, and a table
+# makes at least about this many, so that a stop loses only part of the work.
 DEFAULT_BATCHES = 3
 
 
@@ -57,7 +57,8 @@ class StreamJob:
             reader = reader.option("maxFilesPerTrigger", self._files_per_batch)
         else:
             share = input_bytes(rows) // DEFAULT_BATCHES + 1
-            reader = reader.option("maxBytesPerTrigger", min(share, setting(self._spark, BATCH_BYTES)))
+            n_bytes = min(share, setting(self._spark, BATCH_BYTES))
+            reader = reader.option("maxBytesPerTrigger", n_bytes)
         # By default Spark ignores files that are a week older than the newest it has seen.
         return reader.option("maxFileAge", "36500d").parquet(folder)
 

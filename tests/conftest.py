@@ -38,7 +38,7 @@ def spark(tmp_path_factory):
 
 def _samples(size: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the tables in {size}", pytrace=False)
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {size}", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], size))
 
 

@@ -21,8 +21,8 @@ def schemas():
 
 
 def test_the_report_lists_every_column_of_every_model(spark, rough_dir, warehouse_dir, schemas):
-    expected = []
-    for layer, kind, models in (("staging", "view", staging.MODELS), ("marts", "table", marts.MARTS)):
+    layers, expected = [("staging", "view", staging.MODELS), ("marts", "table", marts.MARTS)], []
+    for layer, kind, models in layers:
         for model in models:
             rows = duck(rough_dir, crosscheck_sql(model.name))
             for position, (name, column) in enumerate(zip(rows.column_names, rows.columns)):
@@ -33,10 +33,10 @@ def test_the_report_lists_every_column_of_every_model(spark, rough_dir, warehous
 
 
 def test_a_rebuild_moves_the_entries_and_a_failed_one_leaves_them(
-    spark, tables, warehouse, schemas, tmp_path
+    spark, tables, warehouse, warehouse_dir, schemas, tmp_path
 ):
     def publish(folder):
-        publish_warehouse_catalog(spark, folder, warehouse.root.path, *schemas, free_superseded=True)
+        publish_warehouse_catalog(spark, folder, warehouse_dir, *schemas, free_superseded=True)
 
     def counts():
         names = f"{schemas[0]}.stg_national_retail", f"{schemas[1]}.mart_retail_index"
@@ -56,7 +56,7 @@ def test_a_rebuild_moves_the_entries_and_a_failed_one_leaves_them(
     assert counts() == [2, 2]
 
 
-def test_an_entry_follows_a_new_schema_but_never_replaces_a_managed_table(spark, warehouse, schemas):
+def test_an_entry_follows_a_new_schema_but_spares_a_managed_table(spark, warehouse, schemas):
     spark.sql(f"CREATE SCHEMA {schemas[1]}")
     for query in ("SELECT 1 AS n", "SELECT 'x' AS text"):
         warehouse.replace("t", spark.sql(query))

@@ -200,7 +200,8 @@ def test_both_layouts_of_a_cube_give_back_its_values_exactly(spark, axes, values
 
 def test_a_body_beyond_the_parsers_limits_is_not_called_malformed(spark, tables, caplog):
     bodies = [{"daily": {"time": []}, "note": "x" * size} for size in (1_000, 21_000_000)]
-    data_dir = tables(landed_documents=[document(n, "daily", body) for n, body in enumerate(bodies)])
+    documents = [document(n, "daily", body) for n, body in enumerate(bodies)]
+    data_dir = tables(landed_documents=documents)
     statuses = landed.validate_documents(spark, data_dir).select("doc_id", "status")
     assert_rows(statuses, [(0, "sound"), (1, "too_large")])
     assert "1 documents are too large" in caplog.text

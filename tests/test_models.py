@@ -203,7 +203,8 @@ def test_weather_codes_are_learned_from_earlier_years_only(spark, rough_dir, tab
 
 def test_the_rarest_of_over_a_hundred_weather_codes_is_learned_too(spark, tables):
     def day(city, year, code, rain):
-        return {"city": city, "date": f"{year}-01-01", "weathercode": code, "precipitation_sum": rain}
+        weather = {"weathercode": code, "precipitation_sum": rain}
+        return {"city": city, "date": f"{year}-01-01", **weather}
 
     dry = [day(f"city {code}", year, code, 0.0) for code in range(100) for year in (2020, 2021)]
     data_dir = tables(weather_daily=[*dry, day("wet", 2020, 100, 9.0), day("wet", 2025, None, 9.0)])
@@ -296,9 +297,9 @@ def test_planted_calendar_effects_outliers_and_drift_are_removed(spark, tables):
 
 
 @pytest.mark.parametrize("has_second_source", [False, True])
-def test_recent_close_and_short_series_shifts_get_their_own_months(spark, tables, has_second_source):
+def test_recent_close_and_short_series_shifts_get_their_months(spark, tables, has_second_source):
     months = np.arange(168)
-    economy = {code: plain_logs(seed) for seed, code in enumerate(["recent", "last", "close", "short"])}
+    economy = {code: plain_logs(n) for n, code in enumerate(["recent", "last", "close", "short"])}
     national = {
         "recent": economy["recent"] + np.log(1.5) * (months >= 166),
         "last": economy["last"] + np.log(0.7) * (months >= 167),
@@ -307,8 +308,8 @@ def test_recent_close_and_short_series_shifts_get_their_own_months(spark, tables
     }
     data_dir = retail_tables(tables, national, economy if has_second_source else {})
     shifts = detect_level_shifts(spark, data_dir).where("origin <> 'merged'")
-    found = rows_of(shifts.select("origin", "country_code", "period", "is_provisional", "shift_pct"))
-    assert sorted(found) == [
+    found = shifts.select("origin", "country_code", "period", "is_provisional", "shift_pct")
+    assert sorted(rows_of(found)) == [
         ("national", "close", "2018-09", False, pytest.approx(30, abs=2)),
         ("national", "close", "2019-02", False, pytest.approx(30, abs=2)),
         ("national", "last", "2025-12", True, pytest.approx(-30, abs=2)),

@@ -68,8 +68,9 @@ def test_response_files_are_read_whole_with_the_tags_in_their_paths(spark, tmp_p
 def test_response_files_hold_exactly_their_bodies_and_give_back_every_tag(spark, tables, tmp_path):
     subjects = [None, "", " Oslo ", "Malmö", "a/b,kind=c%20+.json", "å" * 300]
     bodies = [" \n", "a\r\nb", "\ufeff😀\0", "{}", "{}", "x" * 2_000_000]
+    fetched_at = at("1969-01-01 00:00:00.5")
     documents = [
-        document(n - 1, "daily", body, "07129", subject=subject, fetched_at=at("1969-01-01 00:00:00.5"))
+        document(n - 1, "daily", body, "07129", subject=subject, fetched_at=fetched_at)
         for n, (subject, body) in enumerate(zip(subjects, bodies, strict=True))
     ]
     data_dir = tables(landed_documents=[*documents, document(8, "x", ""), document(9, "x", None)])
@@ -77,7 +78,8 @@ def test_response_files_hold_exactly_their_bodies_and_give_back_every_tag(spark,
     assert landing.write_response_files(stored, str(folder)) == len(bodies)
     saved = [file.read_bytes().decode() for file in folder.rglob("*") if file.is_file()]
     assert sorted(saved) == sorted(bodies)
-    assert_rows(landing.scan_response_files(spark, str(folder)), rows_of(stored.where("body <> ''")))
+    scanned = landing.scan_response_files(spark, str(folder))
+    assert_rows(scanned, rows_of(stored.where("body <> ''")))
 
 
 def test_scratch_data_goes_to_the_shared_folder(spark):
@@ -129,7 +131,7 @@ def test_a_version_is_never_written_twice(warehouse):
     assert warehouse.root.read_text("note") == "first"
 
 
-def test_freeing_spares_the_rows_in_use_and_the_folders_of_other_runs(spark, warehouse, monkeypatch):
+def test_freeing_spares_rows_in_use_and_folders_of_other_runs(spark, warehouse, monkeypatch):
     warehouse.replace("t", spark.range(1))
     of_an_earlier_run = warehouse.folders("t")
     monkeypatch.setattr(files, "_MADE_IN_THIS_RUN", set())

@@ -127,7 +127,7 @@ def test_a_batch_is_bounded_by_its_bytes(spark, tables, configure, warehouse):
     assert marts.SEARCH_MART.n_merges(warehouse) == 4
 
 
-def test_a_stream_refuses_a_single_file_that_has_changed(spark, small_dir, sample_dir, warehouse_dir):
+def test_a_stream_refuses_a_changed_single_file(spark, small_dir, sample_dir, warehouse_dir):
     StreamJob("job", spark, small_dir, warehouse_dir).read("national_retail")
     with pytest.raises(InputError, match="no longer the file"):
         StreamJob("job", spark, sample_dir, warehouse_dir).read("national_retail")
