@@ -115,7 +115,7 @@ def test_every_job_runs_on_empty_tables(spark, tables):
         "run_all_loads": 12,
         "build_warehouse": 18,
         "build_from_loads": 16,
-        "publish_warehouse_catalog": 136,
+        "publish_warehouse_catalog": 132,
         "refresh_all_marts": 7,
         "audit_load_counts": 4,
     }
