@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from statloom.functions import variants as V
 from statloom.functions.charset import shield, unshield
-from statloom.session import REPEATED_KEYS_SETTING
+from statloom.session import DECODE_TASKS, REPEATED_KEYS_SETTING, setting
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +46,8 @@ def with_json(documents: DataFrame) -> DataFrame:
     Text that is read from it must go through ``charset.unshield``.
     """
     _allow_repeated_keys(documents.sparkSession)
+    if n_tasks := setting(documents.sparkSession, DECODE_TASKS):
+        documents = documents.repartition(n_tasks)
     json = V.bind(shield("body"), V.parse_json_strictly)
     return _computed_once(documents, "json", json)
 

@@ -22,6 +22,9 @@ MAX_CONCURRENT_STEPS = 6
 ROWS_PER_TASK = "spark.statloom.skew.rowsPerTask"
 # Input smaller than this would fit into one task anyway, and isn't searched for hot keys.
 SKEW_MIN_BYTES = "spark.statloom.skew.minBytes"
+# If positive, documents are dealt to this many tasks before they are parsed. That costs a shuffle
+# of their bodies, and pays only if they lie in too few files or row groups to keep the cores busy.
+DECODE_TASKS = "spark.statloom.decode.tasks"
 # The hash buckets of a merged table. A table keeps the number that it was started with.
 MERGE_BUCKETS = "spark.statloom.merge.buckets"
 # The most input that a stream takes in one batch.
@@ -30,6 +33,7 @@ BATCH_BYTES = "spark.statloom.stream.batchBytes"
 SETTINGS = {
     ROWS_PER_TASK: 1_000_000,
     SKEW_MIN_BYTES: 64 << 20,
+    DECODE_TASKS: 0,
     MERGE_BUCKETS: 8,
     BATCH_BYTES: 64 << 30,
 }
