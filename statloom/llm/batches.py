@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,10 @@ from statloom.session import share_package
 SLICE_BYTES = 1 << 20
 # What a row counts for besides its text, so that many empty texts fill a slice too.
 ROW_BYTES = 256
+# By default Spark hands Python up to 64 MiB of text at once, of which the JVM and the worker each
+# hold several copies. It has no limit per function, so this one is set in a session that has none.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * SLICE_BYTES
 
 Columns = dict[str, object]
 """Equally long numpy arrays, Arrow arrays or lists, by column name."""
@@ -70,7 +74,7 @@ def with_text_columns(
 
     They replace columns of the same names. No other column leaves the JVM.
     """
-    share_package(docs.sparkSession)
+    _prepare(docs.sparkSession)
     schema = arrow_schema(ddl)
 
     @F.arrow_udf(ddl)
@@ -87,7 +91,7 @@ def map_text_slices(
     docs: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], ddl: str
 ) -> DataFrame:
     """Turn each partition, given as slices of its rows, into any number of rows."""
-    share_package(docs.sparkSession)
+    _prepare(docs.sparkSession)
     schema = arrow_schema(ddl)
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,5 +101,11 @@ def map_text_slices(
     return docs.withColumn("text", F.col("text").cast("string")).mapInArrow(mapped, ddl)
 
 
+def _prepare(spark: SparkSession) -> None:
+    share_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def _as_array(values: object, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
