@@ -9,7 +9,7 @@ chunks recur, so each worker remembers their ids and asks the tokenizer only abo
 import json
 import os
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, partial
 from itertools import chain
 from pathlib import Path
 
@@ -59,11 +59,10 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        vocabulary = self._tokenizer.get_vocab()
-        self.n_ids = max(vocabulary.values()) + 1
+        self.n_ids = self._tokenizer.get_vocab_size()
         # A byte-level vocabulary spells each byte as one character.
-        self._bytes_of = np.zeros(self.n_ids, np.int64)
-        self._bytes_of[list(vocabulary.values())] = list(map(len, vocabulary))
+        spellings = map(self._tokenizer.id_to_token, range(self.n_ids))
+        self._bytes_of = np.fromiter(map(len, spellings), np.int64)
         self._forget(_REMEMBERED_IDS)
 
     def encode(self, texts: pa.Array) -> Encoded:
@@ -89,12 +88,13 @@ class Encoder:
         return Encoded(data, ids, bounds, offsets_of(sizes), np.searchsorted(bounds, text_offsets))
 
     def _learn(self, chunks: pa.Array, n_bytes: np.ndarray) -> np.ndarray:
-        texts = chunks.cast(pa.large_string()).to_pylist()
-        calls = [texts[n : n + _CHUNKS_PER_CALL] for n in range(0, len(texts), _CHUNKS_PER_CALL)]
-        encodings = self._tokenizer.encode_batch_fast(
-            calls, is_pretokenized=True, add_special_tokens=False
+        texts = chunks.cast(pa.large_string())
+        encode = partial(
+            self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False
         )
-        ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), self._ids.dtype)
+        calls = (texts[n : n + _CHUNKS_PER_CALL] for n in range(0, len(texts), _CHUNKS_PER_CALL))
+        ids = chain.from_iterable(encode([call.to_pylist()])[0].ids for call in calls)
+        ids = np.fromiter(ids, self._ids.dtype)
         starts = np.searchsorted(offsets_of(self._bytes_of[ids]), offsets_of(n_bytes))
 
         learnt = np.empty(len(texts), self._slots.dtype)
@@ -108,6 +108,15 @@ class Encoder:
         self._ids, self._used = np.empty(room, np.min_scalar_type(self.n_ids)), 0
 
 
+@dataclass(frozen=True)
+class _Definition:
+    text: str
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        return Encoder(self.text)
+
+
 @dataclass(frozen=True)
 class SharedTokenizer:
     """A tokenizer's definition, sent to the executors so that they need no file of their own."""
@@ -117,11 +126,11 @@ class SharedTokenizer:
     @classmethod
     def read(cls, spark: SparkSession, file: str | None = None) -> "SharedTokenizer":
         """Read a ``tokenizers`` JSON file; by default ``DEFAULT_FILE`` in ``$TOKENIZER_DIR``."""
-        return cls(spark.sparkContext.broadcast(read_definition(file)))
+        return cls(spark.sparkContext.broadcast(_Definition(read_definition(file))))
 
     def encoder(self) -> Encoder:
-        """This process's encoder, which outlives the task."""
-        return _encoder(self.definition.value)
+        """This worker's encoder. Like the broadcast, it lasts until a task has no use for it."""
+        return self.definition.value.encoder
 
 
 def read_definition(file: str | None = None) -> str:
@@ -142,11 +151,6 @@ def read_definition(file: str | None = None) -> str:
     return definition
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    return Encoder(definition)
-
-
 def _chunk_bounds(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """The ends of the texts, and each space or line feed that surely follows no white space."""
     gaps = np.flatnonzero(((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)) + 1

@@ -59,14 +59,14 @@ class RatePath:
         return rates
 
     def column(self) -> Column:
-        """The same as an expression on ``posteriors``."""
+        """The same from ``posteriors``, as a generator so that later filters don't repeat it."""
 
         @F.arrow_udf("double")
         def rate(posteriors: pa.Array) -> pa.Array:
             rows = posteriors.flatten().to_numpy().reshape(len(posteriors), -1)
             return pa.array(self.rates(rows))
 
-        return rate("posteriors")
+        return F.explode(F.array(rate("posteriors")))
 
 
 def fit_domain_model(
@@ -187,7 +187,7 @@ def _fit_rates(
 
 
 def _domain_totals(scored: DataFrame, rate: Column, n_domains: int) -> np.ndarray:
-    drawn = scored.select((rate * F.col("n_tokens")).alias("tokens"), "posteriors")
+    drawn = scored.withColumn("rate", rate).selectExpr("rate * n_tokens AS tokens", "posteriors")
     totals = drawn.selectExpr(*(f"sum(tokens * posteriors[{n}])" for n in range(n_domains)))
     return np.array([total or 0.0 for total in totals.first()])
 
