@@ -61,20 +61,20 @@ def fit_url_model(
     URL is allowed. Each step is one aggregation, of which at most ``n_buckets`` sums are collected.
     """
     usable = labelled.select("url", "label").where("url IS NOT NULL AND label IN (0, 1)").distinct()
-    sample = _with_parts(bounded_sample(usable, "url", max_labelled))
-    sample = sample.repartition(math.ceil(max_labelled / _EXAMPLES_PER_TASK))
-    with cached(sample.select("label", _buckets(n_buckets).alias("buckets"))) as examples:
+    sample = bounded_sample(usable, "url", max_labelled)
+    sample = sample.withColumn("example", F.xxhash64("url", "label"))
+    sample = sample.repartition(math.ceil(max_labelled / _EXAMPLES_PER_TASK), "example")
+    with cached(_features(sample, n_buckets)) as features:
+        examples = features.where(F.col("bucket") == n_buckets)
         n_rows, n_blocked = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if n_blocked in (0, n_rows):
             return UrlModel((0.0,), 1.0 if n_blocked else -1.0)
         share = F.when(F.col("label") == 1, 0.5 / n_blocked).otherwise(0.5 / (n_rows - n_blocked))
 
-        # Adagrad, which lets the n-grams of a rare host move as fast as those of a common one. The
-        # intercept is one more weight, which every example has.
+        # Adagrad, which lets the n-grams of a rare host move as fast as those of a common one.
         weights, squares = [0.0] * (n_buckets + 1), [1e-8] * (n_buckets + 1)
         for _ in range(n_steps):
-            model = UrlModel(tuple(weights[:-1]), weights[-1])
-            for bucket, slope in _gradient(examples, share, model).collect():
+            for bucket, slope in _gradient(features, share, weights).collect():
                 slope += penalty * weights[bucket]
                 squares[bucket] += slope**2
                 weights[bucket] -= 0.5 * slope / math.sqrt(squares[bucket])
@@ -148,14 +148,23 @@ def _chance(buckets: Column, model: UrlModel) -> Column:
     return 1 / (1 + F.exp(-(model.intercept + total * _feature_value(buckets))))
 
 
-def _gradient(examples: DataFrame, share: Column, model: UrlModel) -> DataFrame:
-    """The slope of the log loss along each bucket's weight. The intercept's follows the last."""
+def _features(examples: DataFrame, n_buckets: int) -> DataFrame:
+    """A ``bucket`` and ``value`` per example and n-gram, and one more for the intercept."""
     buckets = F.col("buckets")
-    errors = examples.withColumn("error", share * (_chance(buckets, model) - F.col("label")))
-    terms = errors.select(
-        F.explode(F.array_append(buckets, len(model.weights))).alias("bucket"),
-        "error",
-        _feature_value(buckets).alias("value"),
+    listed = _with_parts(examples).select("example", "label", _buckets(n_buckets).alias("buckets"))
+    features = listed.withColumn("value", _feature_value(buckets)).select(
+        "example", "label", "value", F.explode(F.array_append(buckets, n_buckets)).alias("bucket")
     )
-    value = F.when(F.col("bucket") == len(model.weights), 1.0).otherwise(F.col("value"))
-    return terms.groupBy("bucket").agg(F.sum(F.col("error") * value))
+    return features.withColumn("value", F.expr(f"if(bucket = {n_buckets}, 1, value)"))
+
+
+def _gradient(features: DataFrame, share: Column, weights: Sequence[float]) -> DataFrame:
+    """The slope of the log loss along each bucket's weight."""
+    # As a table of one row, the weights stay out of the text of the plans that Spark remembers.
+    table = features.sparkSession.sql("VALUES (?) AS t (weights)", [json.dumps(weights)])
+    weight = table.select(F.from_json("weights", "array<double>")).scalar()[F.col("bucket")]
+    margins = features.withColumn("weight", weight).selectExpr(
+        "*", "sum(weight * value) OVER (PARTITION BY example) AS margin"
+    )
+    slope = share * F.expr("(1 / (1 + exp(-margin)) - label) * value")
+    return margins.groupBy("bucket").agg(F.sum(slope))
