@@ -1,15 +1,18 @@
 """Token ids of a byte-level BPE tokenizer, for many texts at once.
 
 Such a tokenizer first splits a text into pre-tokens, and never merges across them. White space that
-follows another character always starts a pre-token. The text between two such places, a *chunk*, is
-usually one word with the space before it, and its ids don't depend on what surrounds it. Most
-chunks recur, so each worker remembers their ids and asks the tokenizer only about new ones.
+follows another character always starts a pre-token, and so does a stop or comma after a letter. The
+text between two such places, a *chunk*, is usually one word with the space before it, and its ids
+don't depend on what surrounds it. Most chunks recur, so each worker remembers their ids and asks
+the tokenizer only about new ones.
 """
 
 import json
 import os
+import re
+import string
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -20,7 +23,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from statloom.llm.batches import as_binary
-from statloom.llm.words import hash_spans, offsets_of, ranges, utf8
+from statloom.llm.words import byte_set, hash_spans, offsets_of, ranges, utf8
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.json"
@@ -28,7 +31,13 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 # What a worker remembers: 64 MiB of slots, and this many ids.
 _SLOT_BITS = 22
 _REMEMBERED_IDS = 1 << 24
-_CHUNKS_PER_CALL = 256
+
+_LETTERS = byte_set(string.ascii_letters)
+# Latin letters, perhaps after a space, are a single pre-token.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# A byte-level vocabulary spells a visible byte as itself, and the others from U+0100 on.
+_HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = [0x100 + _HIDDEN_BYTES.index(n) if n in _HIDDEN_BYTES else n for n in range(256)]
 
 
 @dataclass(frozen=True)
@@ -54,13 +63,11 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, in bounded memory."""
 
     def __init__(self, definition: str):
-        # Spark gives a task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self.n_ids = self._tokenizer.get_vocab_size()
-        # A byte-level vocabulary spells each byte as one character.
         spellings = map(self._tokenizer.id_to_token, range(self.n_ids))
         self._bytes_of = np.fromiter(map(len, spellings), np.int64)
         self._forget(_REMEMBERED_IDS)
@@ -88,13 +95,8 @@ class Encoder:
         return Encoded(data, ids, bounds, offsets_of(sizes), np.searchsorted(bounds, text_offsets))
 
     def _learn(self, chunks: pa.Array, n_bytes: np.ndarray) -> np.ndarray:
-        texts = chunks.cast(pa.large_string())
-        encode = partial(
-            self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False
-        )
-        calls = (texts[n : n + _CHUNKS_PER_CALL] for n in range(0, len(texts), _CHUNKS_PER_CALL))
-        ids = chain.from_iterable(encode([call.to_pylist()])[0].ids for call in calls)
-        ids = np.fromiter(ids, self._ids.dtype)
+        texts = chunks.cast(pa.large_string()).to_pylist()
+        ids = np.fromiter(chain.from_iterable(map(self._ids_of, texts)), self._ids.dtype)
         starts = np.searchsorted(offsets_of(self._bytes_of[ids]), offsets_of(n_bytes))
 
         learnt = np.empty(len(texts), self._slots.dtype)
@@ -103,6 +105,12 @@ class Encoder:
         self._used += len(ids)
         return learnt
 
+    def _ids_of(self, chunk: str) -> list[int]:
+        if _PLAIN_WORD.fullmatch(chunk):
+            spelt = chunk.encode().decode("latin-1").translate(_SPELLING)
+            return [token.id for token in self._model.tokenize(spelt)]
+        return self._tokenizer.encode(chunk, add_special_tokens=False).ids
+
     def _forget(self, room: int) -> None:
         self._slots = np.zeros(1 << _SLOT_BITS, [("hash", "u8"), ("start", "u4"), ("size", "u4")])
         self._ids, self._used = np.empty(room, np.min_scalar_type(self.n_ids)), 0
@@ -145,18 +153,20 @@ def read_definition(file: str | None = None) -> str:
     if splitter.get("type") != "ByteLevel" or not splits_plainly or parts.get("normalizer"):
         raise ValueError(f"{path} isn't a plain byte-level BPE tokenizer")
     for token in parts.get("added_tokens", []):
-        is_visible_ascii = all("!" <= character <= "~" for character in token["content"])
-        if token["lstrip"] or token["rstrip"] or not is_visible_ascii:
-            raise ValueError(f"The added token {token['content']!r} may span two chunks")
+        is_marker = re.fullmatch(r"[<\[][\w|/]+[>\]]", token["content"], re.ASCII)
+        if token["lstrip"] or token["rstrip"] or not is_marker:
+            raise ValueError(f"The added token {token['content']!r} isn't a plain marker")
     return definition
 
 
 def _chunk_bounds(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and each space or line feed that surely follows no white space."""
+    """The ends of the texts, white space that surely follows none, and stops after a letter."""
     gaps = np.flatnonzero(((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)) + 1
     # White space beyond ASCII takes two bytes that start with C2, or three with E1 to E3.
     two_back, three_back = data[np.maximum(gaps - 2, 0)], data[np.maximum(gaps - 3, 0)]
     is_bound = np.zeros(len(data) + 1, bool)
     is_bound[gaps[(two_back != 0xC2) & ((three_back < 0xE1) | (three_back > 0xE3))]] = True
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    is_bound[stops[_LETTERS[data[stops - 1]]]] = True
     is_bound[text_offsets] = True
     return np.flatnonzero(is_bound)

@@ -70,6 +70,11 @@ def test_encoding_by_chunks_gives_the_tokenizers_ids(fast_encoder, texts):
     assert ids_by_text(encoded) == list(map(token_ids, texts))
 
 
+def test_every_latin_character_is_encoded_as_the_tokenizer_does(fast_encoder):
+    texts = [f"{each} a{each}b, {each}. x" for each in map(chr, range(0x300))]
+    assert ids_by_text(fast_encoder.encode(pa.array(texts))) == list(map(token_ids, texts))
+
+
 def test_ids_stay_right_when_the_encoders_memory_overflows(monkeypatch):
     monkeypatch.setattr(encoder, "_SLOT_BITS", 3)
     monkeypatch.setattr(encoder, "_REMEMBERED_IDS", 300)
