@@ -135,14 +135,16 @@ def fit_toxicity_model(
     labels: DataFrame,
     max_p_value: float = 0.01,
     max_labelled: int = 100_000,
-    max_entries: int = 500_000,
+    max_entries: int = 2_000_000,
 ) -> ToxicityModel:
     """Fit the model on at most ``max_labelled`` of the ``labels`` (``doc_id``, ``label``).
 
     Label 1 is toxic and 0 is clean; others are passed over. Of copies and near copies with one
-    label only one counts, or their rare words would look like evidence. The lexicon keeps the words
-    and stems that can score: at most ``max_entries`` of each, the commonest first. Without examples
-    of both labels no word scores, and every text gets about the smoothed share of label 1.
+    label only one counts, or their rare words would look like evidence. Without examples of both
+    labels no word scores, and every text gets about the smoothed share of label 1.
+
+    The lexicon keeps every word that can score, and its stem. It is broadcast, at up to 48 bytes a
+    word, so examples that give more than ``max_entries`` such words raise a ``ValueError``.
     """
     labels = labels.where("label IN (0, 1)")
     examples = _distinct_examples(labelled_texts(docs, labels, max_labelled))
@@ -295,13 +297,14 @@ def _fit_lexicon(examples: DataFrame, max_entries: int) -> Lexicon:
     words = measured_join(words, stems.select("stem", "prior"), ["stem"], "inner")
     matters = F.greatest("prior", at_best(F.col("prior"))) > needed
     words = materialize(words.where(matters), "lexicon")
+    if (n_entries := words.count()) > max_entries:
+        raise ValueError(f"{n_entries} words can score; raise max_entries or lower max_labelled")
     stems = stems.join(words.select("stem"), "stem", "left_semi")
-    counts = _collect(words, "word", max_entries), _collect(stems, "stem", max_entries)
-    return Lexicon(*counts, share)
+    return Lexicon(_collect(words, "word"), _collect(stems, "stem"), share)
 
 
-def _collect(entries: DataFrame, key: str, max_entries: int) -> Counts:
-    table = entries.select(key, "toxic", "n").orderBy(F.desc("n"), key).limit(max_entries).toArrow()
+def _collect(entries: DataFrame, key: str) -> Counts:
+    table = entries.select(key, "toxic", "n").toArrow()
     hashes = table[key].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     return Counts(hashes[order], np.stack([table[n].to_numpy()[order] for n in ("toxic", "n")]))

@@ -36,12 +36,16 @@ def plain_segments(scores, first, end):
 
 
 @pytest.fixture(scope="module")
-def insult_model(spark):
+def insult_examples(spark):
     dice = random.Random(1)
     texts = [prose(dice, 80) + dice.choices(INSULTS, k=3 * (n % 8 == 0)) for n in range(400)]
     docs = documents(spark, enumerate(map(" ".join, texts)))
-    labels = local_table(spark, LABELS, [(n, int(n % 8 == 0)) for n in range(400)])
-    return fit_toxicity_model(docs, labels)
+    return docs, local_table(spark, LABELS, [(n, int(n % 8 == 0)) for n in range(400)])
+
+
+@pytest.fixture(scope="module")
+def insult_model(insult_examples):
+    return fit_toxicity_model(*insult_examples)
 
 
 @pytest.mark.parametrize(
@@ -96,6 +100,12 @@ def test_the_words_of_one_much_copied_toxic_text_are_no_evidence(spark):
     assert score_toxicity(innocent, fit_toxicity_model(docs, labels)).first().score < 0.5
 
 
+def test_a_lexicon_too_large_to_broadcast_is_refused_and_never_cut(insult_examples, insult_model):
+    n_entries = len(insult_model.lexicon.words.hashes)
+    with pytest.raises(ValueError, match=f"{n_entries} words can score"):
+        fit_toxicity_model(*insult_examples, max_entries=n_entries - 1)
+
+
 def test_quality_scores_are_the_posterior_of_two_shrunk_gaussians(spark, small_dir):
     texts = {row["doc_id"]: row["text"] for row in read_rows(small_dir, "documents")}
     labels = sorted((row["doc_id"], row["quality"]) for row in read_rows(small_dir, "labels"))
