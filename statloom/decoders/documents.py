@@ -56,9 +56,9 @@ def parse_documents(documents: DataFrame, form: Format) -> DataFrame:
     """The documents of one format, with ``status`` and ``content`` in place of the body."""
     parsed = with_json(documents.where(F.col("kind").isin(*form.kinds)))
     read = _computed_once(parsed, "_read", _content(form.read))
-    checked = read.withColumn("status", _status("_read")).drop("body", "json")
-    content = unshield("_read", checked.schema["_read"].dataType)
-    return _computed_once(checked, "content", content).drop("_read")
+    checked = read.withColumn("status", _status("_read")).drop("json")
+    content = unshield("_read", checked.schema["_read"].dataType, source="body")
+    return _computed_once(checked, "content", content).drop("_read", "body")
 
 
 def check_documents(documents: DataFrame, forms: Sequence[Format]) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Spark 4.1 decodes a variant's keys and strings with the JVM's default charset. Java 17 takes that
 from the locale, so on an executor without a UTF-8 locale ``Ålder`` silently turns into junk. There,
-and only there, JSON is respelt in ASCII before it is parsed, and what was read is spelt back.
+and only there, JSON is respelt in ASCII before it is parsed, and what was read is spelt back. Most
+responses are plain ASCII as they are, and skip both steps.
 """
 
 from pyspark.sql import Column
@@ -22,10 +23,17 @@ def shield(column: str) -> Column:
     # After this, every backslash starts an escape of its own.
     unambiguous = rf"replace({encoded}, r'\\', r'\u005c')"
     shielded = f"regexp_replace({unambiguous}, r'{_UNSAFE_ESCAPE}', '%u')"
-    return F.expr(f"if({GARBLES_TEXT}, {shielded}, {column})")
+    return F.expr(f"if({_needs_shield(column)}, {shielded}, {column})")
 
 
-def unshield(column: str, kind: DataType) -> Column:
-    """The named content, read from shielded JSON in the same task, with its text restored."""
+def unshield(column: str, kind: DataType, source: str) -> Column:
+    """The named content, read from ``shield(source)`` in the same task, with its text restored."""
     restored = F.expr(rf"url_decode(replace(replace(to_json({column}), '%u', r'\u'), '+', '%2B'))")
-    return F.when(F.expr(GARBLES_TEXT), F.from_json(restored, kind)).otherwise(F.col(column))
+    was_shielded = F.expr(_needs_shield(source))
+    return F.when(was_shielded, F.from_json(restored, kind)).otherwise(F.col(column))
+
+
+def _needs_shield(column: str) -> str:
+    """Whether this JVM could garble the named JSON: it holds more than ASCII, or may escape it."""
+    at_risk = rf"octet_length({column}) > length({column}) OR contains({column}, r'\u')"
+    return f"({GARBLES_TEXT}) AND ({at_risk})"

@@ -166,6 +166,16 @@ def test_text_is_the_same_whether_or_not_it_is_shielded(spark, monkeypatch, is_s
     assert_rows(cube_cells(cubes).select("coordinates", "cell_value"), expected * 2)
 
 
+def test_plain_ascii_skips_the_shield_and_keeps_its_percent_signs(spark, monkeypatch):
+    monkeypatch.setattr(charset, "GARBLES_TEXT", "true")
+    codes = ["5 % + %25", "%u00e5", "%C3%A5", "a\\b"]
+    body = json.dumps(cube({"unit": codes}, [1] * len(codes)))
+    given = local_table(spark, "body string", [(body,)])
+    assert rows_of(given.select(charset.shield("body"))) == [(body,)]
+    cells = cube_cells(parsed_cubes(spark, [document(1, "dense", body)]))
+    assert_rows(cells.select("coordinates"), [(f"unit={code}",) for code in codes])
+
+
 def test_documents_of_several_megabytes_are_decoded_whole(spark, tables):
     codes = [str(n) for n in range(150_000)]
     values = list(range(len(codes)))
