@@ -98,6 +98,16 @@ def test_a_key_that_is_hot_only_by_its_pairs_is_spread_too(spark, as_if_large, c
     assert max(per_task) < 22_500
 
 
+def test_the_pairs_of_a_small_input_are_spread_under_adaptive_execution(spark, configure):
+    configure({session.ROWS_PER_TASK: 1000})
+    rows = spark.range(0, 300, numPartitions=1)
+    left, right = (rows.selectExpr("id DIV 300 AS key", f"id AS {c}") for c in "ab")
+    joined = many_to_many_join(left, right, ["key"])
+    per_task = [n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == joined.distinct().count() == 90_000
+    assert max(per_task) < 22_500
+
+
 def test_priority_merge_keeps_repeats_and_fallback_rows_without_a_key(table):
     schema = "key string, value int"
     primary = table(schema, [("a", 1), ("a", 1), (None, 2)])
