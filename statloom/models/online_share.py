@@ -1,22 +1,19 @@
 """Turning yearly figures into a smooth monthly path (Boot, Feibes and Lisman, 1967)."""
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions.periods import month_of, year_of
+from statloom.functions.variants import bind
 from statloom.plans.figures import PLACE, online_shares
 from statloom.sources.tables import read_table
 
-# The helpers travel with the tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # The share of a year that lies before each of the eleven steps between its months.
-_ELAPSED = np.arange(1, 12) / 12
+_ELAPSED = [step / 12 for step in range(1, 12)]
+# What the slope between two known years adds, within them, to the difference of their means; and
+# what each of the neighbouring slopes adds.
+_OWN = 2 * sum(share**2 for share in _ELAPSED)
+_SHARED = sum(share * (1 - share) for share in _ELAPSED)
 
 
 def disaggregate_online_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,42 +21,65 @@ def disaggregate_online_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The path runs through years without a share, and isn't clipped to 0 to 100.
     """
-    paths = F.pandas_udf(_smooth_paths, "array<double>")
+    # How far a change of slope has moved the path by each step, less the mean of that in the year.
+    bend = "if(step < 12, step * (step + 1) / 24, step - 5.5D) - 143 / 72"
     return (
         online_shares(read_table(spark, data_dir, "consumer_surveys"))
         .groupBy(*PLACE)
-        .agg(F.expr("sort_array(collect_list(struct(year, ecommerce_pct))) AS known"))
+        .agg(F.expr("sort_array(collect_list(struct(year, ecommerce_pct AS share))) AS known"))
+        .select(*PLACE, F.inline(_stretches(F.col("known"))))
+        .selectExpr("*", "explode(sequence(0, n_months - 1)) AS step")
+        .selectExpr("*", "start + step AS month_no")
         .select(
             *PLACE,
-            F.expr("known[0].year * 12 AS start"),
-            F.map_from_entries("known").alias("shares"),
-            paths("known.year", "known.ecommerce_pct").alias("path"),
+            year_of(),
+            month_of(),
+            F.expr("if(step < 12, share, NULL) AS yearly_pct"),
+            F.expr(f"share + before * (step - 5.5D) + (after - before) * ({bend}) AS monthly_pct"),
         )
-        .selectExpr("*", "posexplode(path) AS (step, monthly_pct)")
-        .selectExpr("*", "start + step AS month_no")
-        .select(*PLACE, year_of(), month_of(), "shares", "monthly_pct")
-        .selectExpr(*PLACE, "year", "month", "shares[year] AS yearly_pct", "monthly_pct")
     )
 
 
-def _smooth_paths(years: pd.Series, means: pd.Series) -> pd.Series:
-    return pd.Series(list(map(_smooth_path, years, means)))
+def _stretches(known: Column) -> Column:
+    """Each known year with its months up to the next one, and the slopes before and after it."""
+
+    def stretch(slopes: Column, own: Column, at: Column) -> Column:
+        n_years = F.coalesce(F.get(known, at + 1)["year"] - own["year"], F.lit(1))
+        return F.struct(
+            (12 * own["year"]).alias("start"),
+            (12 * n_years).alias("n_months"),
+            own["share"].alias("share"),
+            slopes[at].alias("before"),
+            slopes[at + 1].alias("after"),
+        )
+
+    return bind(
+        _slopes(known), lambda slopes: F.transform(known, lambda own, at: stretch(slopes, own, at))
+    )
 
 
-def _smooth_path(years: np.ndarray, means: np.ndarray) -> np.ndarray:
-    """The monthly path with the least sum of squared steps whose years have the given means.
+def _slopes(known: Column) -> Column:
+    """The slopes around the known years of the path with the least sum of squared steps.
 
     At that minimum the path has one slope between two known years, and is flat outside them all.
     Within a known year, the slope changes linearly from the one before it to the one after. The
-    differences between the means then fix the slopes, through a tridiagonal system.
+    differences between the means then fix the slopes, through a tridiagonal system. One sweep
+    states each slope in terms of the next, and a second one fills them in from the end.
     """
-    steps_between = 12 * (np.diff(years) - 1) + 1
-    own, shared = 2 * _ELAPSED @ _ELAPSED, _ELAPSED @ (1 - _ELAPSED)
-    neighbours = np.eye(len(steps_between), k=1) + np.eye(len(steps_between), k=-1)
-    system = np.diag(steps_between + own) + shared * neighbours
-    slopes = np.concatenate([[0], np.linalg.solve(system, np.diff(means)), [0]])
-
-    starts = 12 * (years - years[0])
-    edges = np.column_stack([starts, starts + 12]).ravel()
-    path = np.cumsum(np.interp(np.arange(edges[-1]), edges, np.repeat(slopes, 2)[1:-1]))
-    return path - path[:12].mean() + means[0]
+
+    def in_terms_of_next(base: Column, pull: Column) -> Column:
+        return F.array(F.struct(base.alias("base"), pull.alias("pull")))
+
+    def eliminate(done: Column, own: Column) -> Column:
+        last, earlier = done[0], known[F.size(done) - 1]
+        steps_between = 12 * (own["year"] - earlier["year"] - 1) + 1
+        weight = steps_between + _OWN - _SHARED * last["pull"]
+        rise = own["share"] - earlier["share"] - _SHARED * last["base"]
+        return F.concat(in_terms_of_next(rise / weight, _SHARED / weight), done)
+
+    def fill_in(slopes: Column, own: Column) -> Column:
+        return F.concat(F.array(own["base"] - own["pull"] * slopes[0]), slopes)
+
+    flat, later = F.lit(0.0), F.slice(known, 2, F.size(known))
+    backwards = F.aggregate(later, in_terms_of_next(flat, flat), eliminate)
+    return F.aggregate(backwards, F.array(flat), fill_in)
