@@ -17,6 +17,7 @@ from statloom.functions.periods import january, month_of_date, valid_date, valid
 from statloom.operators.panel import roll_up
 from statloom.operators.revisions import keep_latest
 from statloom.operators.series import current_figures, monthly_rows
+from statloom.session import dealt_by_size
 from statloom.sources.tables import read_table
 
 PLACE = ("country_code",)
@@ -123,7 +124,11 @@ def latest_days(days: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Rows of one city, day and load are copies, so each column may be picked on its own. For numbers
     that takes a hash aggregate, where picking whole rows would sort the table twice.
+
+    Most days are loaded once, so reducing them before the shuffle would only hold a whole file in
+    memory. The days of a much reloaded city go to different tasks.
     """
+    days = dealt_by_size(days, "city", "date")
     latest = (F.max_by(name, "ingested_at").alias(name) for name in columns)
     return days.groupBy("city", "date").agg(*latest, F.max("ingested_at").alias("ingested_at"))
 
