@@ -19,7 +19,7 @@ from statloom.operators.series import monthly_rows
 from statloom.operators.skew import find_hot_keys, lookup_join
 from statloom.operators.timeline import Timeline, along_timelines
 from statloom.plans import figures
-from statloom.session import materialize
+from statloom.session import dealt_by_size, materialize
 from statloom.sources.tables import BULK_DIMENSIONS, read_bulk_series, read_table
 
 log = logging.getLogger(__name__)
@@ -134,8 +134,9 @@ def audit_weather_plausibility(
         "temperature_spike": f"before * after > 0 AND least(abs(before), abs(after)) > {spike_c}",
     }
     listed = ", ".join(f"'{problem}', {holds}" for problem, holds in problems.items())
+    raw = read_table(spark, data_dir, "weather_daily")
     return (
-        figures.current_weather(read_table(spark, data_dir, "weather_daily"), WEATHER_MEASURES)
+        dealt_by_size(figures.current_weather(raw, WEATHER_MEASURES), "city")
         .withColumns({"before": rise_over(-1), "after": rise_over(1)})
         .selectExpr("*", f"stack({len(problems)}, {listed}) AS (problem, holds)")
         .where("holds")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statloom import session
+from statloom.plans.audits import audit_weather_plausibility
 from statloom.plans.figures import current_weather
 from statloom.sources.tables import read_table
 from tests.support import assert_rows, at, rows_of
@@ -43,3 +44,9 @@ def test_current_days_are_picked_in_tasks_sized_by_the_input(spark, weather_dir,
     days = current_weather(read_table(spark, weather_dir, "weather_daily"), ["precipitation_sum"])
     assert_rows(days.drop("ingested_at"), [(city, day, -1.0) for city in cities for day in DAYS])
     assert most_in_a_task(days) < 250
+
+
+def test_days_are_audited_in_tasks_sized_by_the_input(spark, weather_dir, cities):
+    problems = audit_weather_plausibility(spark, weather_dir).select("city", "date", "problem")
+    assert_rows(problems, [(city, day, "negative_amount") for city in cities for day in DAYS])
+    assert most_in_a_task(problems) < 400
