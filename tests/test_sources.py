@@ -1,5 +1,7 @@
 """Input tables, landing folders and the warehouse."""
 
+import gzip
+import os
 from pathlib import Path
 
 import pytest
@@ -82,6 +84,32 @@ def test_response_files_hold_exactly_their_bodies_and_give_back_every_tag(spark,
     assert_rows(scanned, rows_of(stored.where("body <> ''")))
 
 
+def test_many_response_files_are_listed_and_read_by_few_tasks(spark, tmp_path):
+    n_tasks = spark.sparkContext.defaultParallelism
+    expected = [(n, str(n % 50), f"[{n}]") for n in range(100 * n_tasks)]
+    for doc_id, subject, body in expected:
+        (tmp_path / f"subject={subject}").mkdir(exist_ok=True)
+        (tmp_path / f"subject={subject}/{doc_id}.json").write_text(body)
+    scanned = landing.scan_response_files(spark, str(tmp_path))
+    assert_rows(scanned.select("doc_id", "subject", "body"), expected)
+    assert scanned.rdd.getNumPartitions() <= n_tasks and not scanned.inputFiles()
+
+
+@pytest.mark.parametrize("folder", ["landing", "land*"])
+def test_hidden_and_empty_response_files_are_skipped_and_packed_ones_read(spark, tmp_path, folder):
+    hidden = ["_SUCCESS", ".4.json.crc", "5.json._COPYING_", "_tmp/6.json", "a/b/c/d/_tmp/7.json"]
+    contents = {"1.json": b"[1]", "a/b/c/d/e/2.gz": gzip.compress(b"[2]"), "3.json": b""}
+    saved_at = at("2025-01-01 00:00:01")
+    for name, content in (contents | dict.fromkeys(hidden, b"{}")).items():
+        file = tmp_path / "landing" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(content)
+        os.utime(file, (saved_at.timestamp(),) * 2)
+    scanned = landing.scan_response_files(spark, f"{tmp_path}/{folder}")
+    expected = [(1, saved_at, "[1]"), (2, saved_at, "[2]")]
+    assert_rows(scanned.select("doc_id", "fetched_at", "body"), expected)
+
+
 def test_scratch_data_goes_to_the_shared_folder(spark):
     (file,) = session.materialize(spark.range(1).coalesce(1), "test").inputFiles()
     assert session.shared_folder(spark).removeprefix("file:") in file
